@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelens import layout
 from farelens.drift import monthly, raw_features, remedies, rolling
 from farelens.drift.decision import DROP_FEATURES, REWEIGHT_RETRAIN, Thresholds, decide, score_columns
+from farelens.drift.monthly import REFERENCE_MONTH
 from farelens.evaluation.prediction_log import CHAMPION, logged_errors
 from farelens.evaluation.summaries import compare_periods
 from farelens.features import sets
@@ -45,8 +46,9 @@ def _scaled_scores(train: DataFrame, adapt: DataFrame, thresholds: Thresholds =
     return score_columns(scaler.transform(train), scaler.transform(adapt), ENGINEERED_FEATURES, thresholds)
 
 
-def _monthly_analysis(spark: SparkSession, data_dir: str) -> monthly.MonthlyAnalysis:
-    return monthly.MonthlyAnalysis.run(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "predictions"))
+def _monthly_analysis(spark: SparkSession, data_dir: str, reference_month: str) -> monthly.MonthlyAnalysis:
+    trips, predictions = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "predictions")
+    return monthly.MonthlyAnalysis.run(trips, predictions, reference_month)
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the distribution of the fare itself moved from training to test."""
-    return raw_features.label_report(raw_features.measure_drift(*_train_and_test(spark, data_dir), [raw_features.LABEL]))
+    tests = raw_features.measure_drift(*_train_and_test(spark, data_dir), [raw_features.LABEL])
+    return raw_features.label_report(tests)
 
 
 def distance_drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +80,21 @@ def approx_zone_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketched_ks(*sides, [DISTANCE, raw_features.LABEL], [PICKUP_ZONE])
 
 
-def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_feature_drift(spark: SparkSession, data_dir: str, reference_month: str = REFERENCE_MONTH) -> DataFrame:
     """Give the full feature drift report of every pickup month against the first training month."""
-    sides = monthly.month_sides(read_table(spark, data_dir, "trips"))
+    sides = monthly.month_sides(read_table(spark, data_dir, "trips"), reference_month)
     tests = raw_features.measure_drift(*sides, raw_features.WATCHED_FEATURES, month="month_num")
     return raw_features.feature_report(tests, ["month_num"])
 
 
-def monthly_drift_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_drift_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reference_month: str = REFERENCE_MONTH
+) -> DataFrame:
     """Compare every pickup month with the first training month: logged error, drifted features and label drift.
 
     Also stores each month's feature report and histograms of the worst month's first two drifted features.
     """
-    analysis = _monthly_analysis(spark, data_dir)
+    analysis = _monthly_analysis(spark, data_dir, reference_month)
     Workspace(spark, output_dir).write_all(
         {
             layout.report("monthly", "feature_drift"): analysis.features,
@@ -99,14 +104,16 @@ def monthly_drift_analysis(spark: SparkSession, data_dir: str, output_dir: str |
     return analysis.summary()
 
 
-def monthly_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_error_curve(spark: SparkSession, data_dir: str, reference_month: str = REFERENCE_MONTH) -> DataFrame:
     """Trace the champion's logged error through the months against January, with the worst month's drift."""
-    return _monthly_analysis(spark, data_dir).error_curve()
+    return _monthly_analysis(spark, data_dir, reference_month).error_curve()
 
 
-def monthly_drift_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_drift_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reference_month: str = REFERENCE_MONTH
+) -> DataFrame:
     """Log one flat tracking record per monthly file, with each feature's drift in columns of its own."""
-    records = monthly.file_records(read_table(spark, data_dir, "trips"))
+    records = monthly.file_records(read_table(spark, data_dir, "trips"), reference_month)
     months = records.collect()
     log_runs(Workspace(spark, output_dir), [monthly.record_as_run(record) for record in months])
     return local_frame(spark, months, records.schema)
@@ -168,8 +175,9 @@ def reweight_retrain(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     retrained.save(workspace, remedies.remedy_location(DEFAULT_FAMILY, REWEIGHT_RETRAIN))
     before = Predictor(original, sets.load_scaler(workspace)).predict(evaluate, "predicted_before")
+    after = retrained.predict(before, "predicted_after")
     sizes = (f"{retrained.scaler.n_rows}L AS n_fit", f"{weight_sum}L AS weight_sum")
-    return retrained.predict(before, "predicted_after").selectExpr(ROW_ID, _ACTUAL, "predicted_before", "predicted_after", *sizes)
+    return after.selectExpr(ROW_ID, _ACTUAL, "predicted_before", "predicted_after", *sizes)
 
 
 def drop_drifted_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -185,7 +193,7 @@ def drop_drifted_retrain(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def rolling_drift_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check a ridge model month after month, retrain it with recency weights when its error grows, and save each version."""
+    """Check a ridge model month after month, and save a recency-weighted new version whenever its error grows."""
     workspace, trips = Workspace(spark, output_dir), read_table(spark, data_dir, "trips")
     features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     rows = sets.learnable(features.derive(clean_for_training(trips, keep=[FILE_MONTH]), keep=[FILE_MONTH]))

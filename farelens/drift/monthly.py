@@ -3,15 +3,20 @@
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farelens.drift.raw_features import WATCHED_FEATURES, feature_report, label_report, measure_drift
+from farelens.drift.raw_features import (
+    WATCHED_FEATURES,
+    count_sides,
+    feature_report,
+    judge_drift,
+    label_report,
+    measure_drift,
+)
 from farelens.evaluation.prediction_log import CHAMPION, logged_errors
 from farelens.functions.numeric import double, percent_of
-from farelens.operators.distributions import column_counts
 from farelens.operators.histograms import histogram
-from farelens.operators.stacking import stack_tables
 from farelens.quality.cleaning import clean_for_monitoring, clean_train
 from farelens.schema import FILE_MONTH, PICKUP
 from farelens.scratch import checkpoint
@@ -24,6 +29,7 @@ RECORDED_MEASURES = ("psi", "ks_pvalue", "drifted")
 
 # The month number under which the reference's own error is computed along with the months'.
 _REFERENCE = 0
+_COUNT_DRIFTED = "CAST(count_if(drifted) AS INT) AS n_drifted_features"
 
 
 def _reference_trips(trips: DataFrame, reference_month: str) -> DataFrame:
@@ -32,7 +38,8 @@ def _reference_trips(trips: DataFrame, reference_month: str) -> DataFrame:
 
 def month_sides(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> tuple[DataFrame, DataFrame]:
     """The reference trips, and all monitored trips with the `month_num` of their pickup; years merge."""
-    return _reference_trips(trips, reference_month), clean_for_monitoring(trips).withColumn("month_num", F.month(PICKUP))
+    current = clean_for_monitoring(trips).withColumn("month_num", F.month(PICKUP))
+    return _reference_trips(trips, reference_month), current
 
 
 def _champion_errors(reference: DataFrame, current: DataFrame, predictions: DataFrame) -> dict[int, float]:
@@ -42,10 +49,9 @@ def _champion_errors(reference: DataFrame, current: DataFrame, predictions: Data
 
 @dataclass(frozen=True)
 class MonthlyAnalysis:
-    """Drift tests and the champion's logged error for each of the twelve month numbers."""
+    """Value counts, drift tests and the champion's logged error for each of the twelve month numbers."""
 
-    reference: DataFrame
-    current: DataFrame
+    counts: DataFrame
     tests: DataFrame
     reference_mae: float | None
     maes: dict[int, float]
@@ -53,14 +59,15 @@ class MonthlyAnalysis:
     @classmethod
     def run(cls, trips: DataFrame, predictions: DataFrame, reference_month: str = REFERENCE_MONTH) -> "MonthlyAnalysis":
         reference, current = month_sides(trips, reference_month)
-        tests, maes = run_concurrently(
+        counts, maes = run_concurrently(
             trips.sparkSession,
             [
-                lambda: checkpoint(measure_drift(reference, current, month="month_num")),
+                partial(count_sides, reference, current, month="month_num"),
                 partial(_champion_errors, reference, current, predictions),
             ],
         )
-        return cls(reference, current, tests, maes.pop(_REFERENCE, None), maes)
+        reference_mae = maes.pop(_REFERENCE, None)
+        return cls(counts, checkpoint(judge_drift(counts, "month_num")), reference_mae, maes)
 
     @property
     def worst_month(self) -> int | None:
@@ -69,7 +76,7 @@ class MonthlyAnalysis:
     @cached_property
     def worst_features(self) -> list[str]:
         """The two drifted features with the highest index in the month with the largest error."""
-        drifted = self.features().where((F.col("month_num") == F.lit(self.worst_month)) & F.col("drifted"))
+        drifted = self.features().where(self._is_worst() & F.col("drifted"))
         return [row.feature for row in drifted.orderBy("psi_rank").take(2)]
 
     def features(self) -> DataFrame:
@@ -79,7 +86,7 @@ class MonthlyAnalysis:
     def summary(self) -> DataFrame:
         """One row per month: the error against the reference's, the drifted features and label drift."""
         errors = local_frame(self.tests.sparkSession, self.maes.items(), "month_num int, mae double")
-        drifted = self.features().groupBy("month_num").agg(F.expr("CAST(count_if(drifted) AS INT) AS n_drifted_features"))
+        drifted = self.features().groupBy("month_num").agg(F.expr(_COUNT_DRIFTED))
         reference_mae = double(self.reference_mae)
         delta = F.col("mae") - reference_mae
         return (
@@ -95,29 +102,37 @@ class MonthlyAnalysis:
                 delta.alias("mae_delta"),
                 percent_of(delta, reference_mae).alias("mae_pct_increase"),
                 "n_drifted_features",
-                *(F.expr(f"{name} AS label_{name}") for name in ("psi", "ks_pvalue", "drifted", "ref_mean", "cur_mean")),
+                *(F.expr(f"{name} AS label_{name}") for name in (*RECORDED_MEASURES, "ref_mean", "cur_mean")),
             )
         )
 
     def error_curve(self) -> DataFrame:
         """The months' errors against January's, with the worst month's drifted features."""
-        baseline = double(self.maes.get(JANUARY))
-        is_worst = F.col("month_num").eqNullSafe(self.worst_month)
-        first, second, *_ = (F.when(is_worst, F.lit(name).cast("string")) for name in [*self.worst_features, None, None])
-        return (
-            self.summary()
-            .select("month_num", "month_label", "mae", "n_drifted_features")
-            .withColumns({"baseline_mae": baseline, "mae_vs_baseline": F.col("mae") - baseline})
-            .withColumns({"is_worst": is_worst, "first_drifted": first, "second_drifted": second})
+        baseline, is_worst = double(self.maes.get(JANUARY)), self._is_worst()
+        names = F.when(is_worst, F.lit(self.worst_features).cast("array<string>"))
+        return self.summary().select(
+            "month_num",
+            "month_label",
+            "mae",
+            "n_drifted_features",
+            baseline.alias("baseline_mae"),
+            (F.col("mae") - baseline).alias("mae_vs_baseline"),
+            is_worst.alias("is_worst"),
+            F.get(names, 0).alias("first_drifted"),
+            F.get(names, 1).alias("second_drifted"),
         )
 
     def worst_month_histograms(self, bins: int = 40) -> DataFrame:
-        """Histograms of the worst month's drifted features next to the reference's."""
-        worst = self.current.where(F.col("month_num") == F.lit(self.worst_month))
-        sides = stack_tables({"reference": self.reference, "current": worst}, "side")
-        counts = column_counts(sides, WATCHED_FEATURES, ["side"]).where(F.col("feature").isin(self.worst_features))
-        binned = histogram(checkpoint(counts), bins, ["feature", "side"])
-        return binned.select(F.lit(self.worst_month).cast("int").alias("month_num"), "*")
+        """Histograms of the worst month's drifted features next to the reference's, without another scan."""
+        sides = (
+            self.counts.where(self._is_worst() & F.col("feature").isin(self.worst_features))
+            .withColumnsRenamed({"n_ref": "reference", "n_cur": "current"})
+            .unpivot(["month_num", "feature", "value"], ["reference", "current"], "side", "n")
+        )
+        return histogram(sides.where("n > 0"), bins, ["month_num", "feature", "side"])
+
+    def _is_worst(self) -> Column:
+        return F.col("month_num").eqNullSafe(self.worst_month)
 
 
 def file_records(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> DataFrame:
@@ -133,7 +148,7 @@ def file_records(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> Da
             for feature in WATCHED_FEATURES
             for measure in RECORDED_MEASURES
         ),
-        "CAST(count_if(drifted) AS INT) AS n_drifted_features",
+        _COUNT_DRIFTED,
     ]
     return feature_report(tests, [FILE_MONTH]).groupBy(FILE_MONTH).agg(*map(F.expr, columns))
 

@@ -1,8 +1,9 @@
 """Replaying the monthly cycle of checking a model and retraining it when its error has grown."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,31 +27,39 @@ class MonthOutcome:
     retrained: bool
 
 
-def replay(rows: DataFrame, features: Sequence[str], months: Sequence[str]) -> tuple[list[MonthOutcome], list[LinearModel]]:
+def _possible_versions(monthly_products: Iterable[np.ndarray], features: Sequence[str]) -> list[LinearModel]:
+    """For each month in order, the ridge model fitted on it and, with less weight, on the months before it."""
+    spec, models, history = ModelSpec.of("ridge"), [], 0.0
+    for products in monthly_products:
+        weighted = history + RECENCY_WEIGHT * products if models else products
+        models.append(LinearModel(spec, tuple(features), solve(weighted, spec["alpha"])))
+        history = history + products
+    return models
+
+
+def replay(
+    rows: DataFrame, features: Sequence[str], months: Sequence[str]
+) -> tuple[list[MonthOutcome], list[LinearModel]]:
     """Walk through the sorted `months` with a ridge model. Returns each later month's outcome and the versions.
 
     The model that a month would retrain doesn't depend on earlier decisions. So one pass collects what all
     possible versions need, a second scores them all on every month, and the decisions follow from that table
     instead of from two passes per month.
     """
-    spec, month_number = ModelSpec.of("ridge"), F.array_position(F.lit(list(months)).cast("array<string>"), F.col(FILE_MONTH))
-    by_month = dict(sorted(cross_products(rows, features, group=month_number).items()))
+    month_index = F.array_position(F.lit(list(months)).cast("array<string>"), F.col(FILE_MONTH)) - 1
+    by_month = dict(sorted(cross_products(rows, features, group=month_index).items()))
     if not by_month:
         return [], []
-    candidates, history = [], 0.0
-    for products in by_month.values():
-        weighted = history + RECENCY_WEIGHT * products if candidates else products
-        candidates.append(LinearModel(spec, tuple(features), solve(weighted, spec["alpha"])))
-        history = history + products
-    scores = score_by_group(candidates, rows, month_number)
+    possible = _possible_versions(by_month.values(), features)
+    scores = score_by_group(possible, rows, month_index)
 
     first, *later = by_month
     adopted, ref_mae, outcomes = [0], scores[first][0].mae, []
-    for own, number in enumerate(later, 1):
-        observed = scores[number][adopted[-1]]
+    for own_model, month in enumerate(later, 1):
+        version, observed = len(adopted) - 1, scores[month][adopted[-1]]
         retrained = observed.mae > TOLERATED_GROWTH * ref_mae
-        outcomes.append(MonthOutcome(months[number - 1], observed.n_trips, len(adopted) - 1, ref_mae, observed.mae, retrained))
+        outcomes.append(MonthOutcome(months[month], observed.n_trips, version, ref_mae, observed.mae, retrained))
         if retrained:
-            adopted.append(own)
-            ref_mae = scores[number][own].mae
-    return outcomes, [candidates[place] for place in adopted]
+            adopted.append(own_model)
+            ref_mae = scores[month][own_model].mae
+    return outcomes, [possible[place] for place in adopted]

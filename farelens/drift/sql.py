@@ -54,7 +54,8 @@ SELECT month_num, month_label, mae, n_drifted_features, max(if(month_num = 1, ma
        mae IS NOT NULL AND row_number() OVER (ORDER BY mae DESC NULLS LAST, month_num) = 1 AS is_worst,
        if(is_worst, features[1], NULL) AS first_drifted, if(is_worst, features[2], NULL) AS second_drifted
 FROM ({MONTHLY_DRIFT}) LEFT JOIN (
-    SELECT month_num, list(feature ORDER BY psi_rank) AS features FROM ({MONTHLY_FEATURE_DRIFT}) WHERE drifted GROUP BY ALL
+    SELECT month_num, list(feature ORDER BY psi_rank) AS features
+    FROM ({MONTHLY_FEATURE_DRIFT}) WHERE drifted GROUP BY ALL
 ) USING (month_num)
 """
 

@@ -34,7 +34,8 @@ def largest_errors(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
     """List each released model's worst test trips for inspection."""
     errors = _test_errors(spark, data_dir)
     worst = top_per_group(errors, ["model_name"], [F.desc("abs_error"), ROW_ID], count, "error_rank")
-    return worst.select("model_name", "error_rank", ROW_ID, "actual", "predicted", "abs_error", PICKUP_ZONE, DROPOFF_ZONE)
+    shown = (ROW_ID, "actual", "predicted", "abs_error", PICKUP_ZONE, DROPOFF_ZONE)
+    return worst.select("model_name", "error_rank", *shown)
 
 
 def per_trip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +64,10 @@ def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare logged error distributions before drift, under drift and after retraining."""
     trips, predictions = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "predictions")
-    newest = drift_slices(trips)[1]
-    by_model = {
-        CHAMPION: {"champion_test": clean_test(trips), "champion_drift": newest},
-        "retrained": {"retrained_drift": newest},
-    }
-    champion, retrained = (
-        logged_errors(stack_tables(variants, "variant_name"), predictions, model) for model, variants in by_model.items()
-    )
+    _, newest = drift_slices(trips)
+    both_periods = stack_tables({"champion_test": clean_test(trips), "champion_drift": newest}, "variant_name")
+    champion = logged_errors(both_periods, predictions, CHAMPION)
+    retrained = logged_errors(newest.withColumn("variant_name", F.lit("retrained_drift")), predictions, "retrained")
     return summaries.compare_variants(champion.unionByName(retrained), first="champion_test")
 
 

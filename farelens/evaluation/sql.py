@@ -7,7 +7,8 @@ from farelens.quality.sql import CLEAN_TEST, CLEAN_TRAIN, EVAL_SLICE
 
 def logged_errors(trips: str, condition: str = "true") -> str:
     return f"""(
-    SELECT *, fare AS actual, abs(fare - predicted) AS abs_error, if(fare >= 1, 100 * abs_error / fare, NULL) AS pct_error
+    SELECT *, fare AS actual, abs(fare - predicted) AS abs_error,
+           if(fare >= 1, 100 * abs_error / fare, NULL) AS pct_error
     FROM {trips} JOIN (
         SELECT * FROM predictions WHERE NOT isnan(predicted)
         QUALIFY row_number() OVER (PARTITION BY row_id, model_name ORDER BY scored_at DESC, predicted DESC) = 1
@@ -62,16 +63,10 @@ SELECT segment, label, count(*) AS n_trips, avg(abs_error) AS mae,
 FROM {_BY_SEGMENT} GROUP BY segment, label
 """
 
+_CAPPED_BY_SEGMENT = f"SELECT [segment, label] AS g, least(abs_error, 100) AS x FROM {_BY_SEGMENT}"
 ERROR_HISTOGRAMS_BY_SEGMENT = f"""
 SELECT g[1] AS segment, g[2] AS label, bin_no, bin_left, n_trips, density
-FROM {
-    histogram(
-        f"SELECT [segment, label] AS g, least(abs_error, 100) AS x FROM {_BY_SEGMENT}",
-        40,
-        low="min(x) OVER ()",
-        high="max(x) OVER ()",
-    )
-}
+FROM {histogram(_CAPPED_BY_SEGMENT, 40, low="min(x) OVER ()", high="max(x) OVER ()")}
 """
 
 _PERIODS = " UNION ALL ".join(

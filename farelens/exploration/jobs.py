@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens import layout
-from farelens.drift.raw_features import clipped_fares
+from farelens.drift.raw_features import clip_fares, fares_by_side
 from farelens.exploration import reports
-from farelens.operators.distributions import value_counts
 from farelens.operators.histograms import kernel_density
-from farelens.operators.stacking import stack_tables
+from farelens.operators.stacking import union_all
 from farelens.quality.cleaning import clean_test, clean_train
-from farelens.scratch import checkpoint
+from farelens.schema import ROW_ID
+from farelens.scratch import scratch_table
 from farelens.session import run_concurrently
 from farelens.sources.tables import read_table
 from farelens.workspace import Workspace
@@ -79,21 +79,25 @@ def fare_by_pickup_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth densities of training fares and distances, and of the clipped fares of both splits."""
     train, test = _trips(spark, data_dir), clean_test(read_table(spark, data_dir, "trips"))
-    fares, (distances, _), (clipped, _) = run_concurrently(
-        spark,
-        [
-            lambda: checkpoint(value_counts(train, "fare")),
-            lambda: reports.trimmed_distances(train),
-            lambda: clipped_fares(train, test),
-        ],
+    fares, (distances, _) = run_concurrently(
+        spark, [partial(fares_by_side, train, test), partial(reports.trimmed_distances, train)]
     )
-    curves = stack_tables({"train_fare": fares, "train_distance": distances}, "curve")
-    return kernel_density(curves.unionByName(clipped.selectExpr("side || '_fare' AS curve", "value", "n")), ["curve"])
+    clipped, _ = clip_fares(fares)
+    curves = [
+        fares.where("side = 'reference'").selectExpr("'train_fare' AS curve", "value", "n"),
+        distances.selectExpr("'train_distance' AS curve", "value", "n"),
+        clipped.selectExpr("side || '_fare' AS curve", "value", "n"),
+    ]
+    return kernel_density(union_all(curves), ["curve"])
 
 
 def exploratory_fare_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every table of the exploratory report, and return volume and mean fare by hour and day."""
-    trips, zones = _trips(spark, data_dir), read_table(spark, data_dir, "zones")
+    """Store every table of the exploratory report, and return volume and mean fare by hour and day.
+
+    The trips are cleaned once; each table then reads only the two or three columns that it needs.
+    """
+    trips = scratch_table(_trips(spark, data_dir).drop(ROW_ID, "fare_amount", "total_amount"))
+    zones = read_table(spark, data_dir, "zones")
     from_trips = (
         reports.fare_by_ride_condition,
         reports.fare_by_distance_bucket,

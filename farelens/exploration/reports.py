@@ -40,13 +40,17 @@ def _volume_and_fare() -> list[Column]:
     return [F.expr("count(*) AS n_trips"), F.expr("avg(fare) AS mean_fare")]
 
 
+def _totals() -> list[Column]:
+    return [F.expr("count(*) AS n"), F.expr("sum(fare) AS fares")]
+
+
 def _code_name(code: str, names: dict[int, str]) -> Column:
     cases = " ".join(f"WHEN {number} THEN {name!r}" for number, name in names.items())
     return F.expr(f"CASE {code} {cases} ELSE CAST({code} AS STRING) END")
 
 
 def _regroup(totals: DataFrame, labels: dict[str, Column], kind: str, label: str) -> DataFrame:
-    """Volume and mean fare under several labellings of pre-aggregated `n` and `fares`, without null labels."""
+    """Volume and mean fare under several labellings of groups with `_totals`, without null labels."""
     return (
         totals.withColumns(labels)
         .unpivot(["n", "fares"], list(labels), kind, label)
@@ -67,9 +71,7 @@ def dataset_sizes(raw_trips: DataFrame) -> DataFrame:
 
 def fare_by_time(trips: DataFrame) -> DataFrame:
     """Volume and mean fare by hour, weekday, day type and overall, rolled up from the 168 hours of the week."""
-    week = trips.groupBy(F.hour(PICKUP), F.weekday(PICKUP)).agg(
-        F.min(PICKUP).alias(PICKUP), F.expr("count(*) AS n"), F.expr("sum(fare) AS fares")
-    )
+    week = trips.groupBy(F.hour(PICKUP), F.weekday(PICKUP)).agg(F.min(PICKUP).alias(PICKUP), *_totals())
     labels = {
         "hour": F.hour(PICKUP).cast("string"),
         "weekday": clock.day_name(PICKUP),
@@ -81,7 +83,7 @@ def fare_by_time(trips: DataFrame) -> DataFrame:
 
 def fare_by_pickup_area(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips collapse to one row per zone before the join, so a busy zone can't skew it."""
-    per_zone = trips.groupBy(F.col(PICKUP_ZONE).alias("locationid")).agg(F.expr("count(*) AS n"), F.expr("sum(fare) AS fares"))
+    per_zone = trips.groupBy(F.col(PICKUP_ZONE).alias("locationid")).agg(*_totals())
     labels = {kind: text_or_null(kind) for kind in ("borough", "service_zone")}
     return _regroup(per_zone.join(zones, "locationid"), labels, "area_kind", "area_name")
 

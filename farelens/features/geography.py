@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelens.features.steps import Step
 from farelens.functions.geo import haversine_miles
-from farelens.functions.missing import UNKNOWN, text_or_unknown
+from farelens.functions.missing import UNKNOWN, text_or_null
 from farelens.functions.numeric import double
 from farelens.operators.joins import broadcast_if_small, look_up
 from farelens.schema import DROPOFF_ZONE, PICKUP_ZONE
@@ -19,45 +19,46 @@ VOCABULARIES = {
     "boro": ("Manhattan", "Brooklyn", "Queens", "Bronx", "Staten Island", "EWR", UNKNOWN),
     "sz": ("Yellow Zone", "Boro Zone", "Airports", "EWR", UNKNOWN),
 }
+_SOURCES = {"boro": "borough", "sz": "service_zone"}
+# A zone's areas travel as one number, with a bit for each of these.
+_AREAS = [(kind, word) for kind, words in VOCABULARIES.items() for word in words]
 
 
-def is_in_area(end: str, kind: str, word: str) -> str:
-    """SQL over the columns of `area_step`: whether a trip end has this word. An unlisted zone is Unknown."""
-    words = VOCABULARIES[kind]
-    return f"coalesce({end}_{kind}, {words.index(UNKNOWN) + 1}) = {words.index(word) + 1}"
+def area_bit(end: str, kind: str, word: str) -> str:
+    """SQL over the columns of `area_step`: 1 if a trip end has this word, else 0."""
+    return f"bit_get({end}_areas, {_AREAS.index((kind, word))})"
 
 
 INDICATORS = {
-    f"{end}_{kind}_{word.lower().replace(' ', '_')}": is_in_area(end, kind, word)
+    f"{end}_{kind}_{word.lower().replace(' ', '_')}": area_bit(end, kind, word)
     for end in TRIP_ENDS
-    for kind, words in VOCABULARIES.items()
-    for word in words
+    for kind, word in _AREAS
 }
 
 
 def area_step(zones: DataFrame) -> Step:
-    """A step that adds each end's borough and service zone, for the indicators and the tariff.
+    """A step that adds each end's areas, for the indicators and the tariff. An unlisted zone is Unknown.
 
-    Texts become their place in the vocabulary, or 0, before the join: trips then compare small numbers.
+    Texts are compared once per zone, before the join; trips only test bits.
     """
-    sources = {"boro": "borough", "sz": "service_zone"}
-    places = (
-        F.array_position(F.expr(f"array{VOCABULARIES[kind]}"), text_or_unknown(column)).cast("int").alias(kind)
-        for kind, column in sources.items()
+    bits = (
+        f"IF(coalesce({kind}, '{UNKNOWN}') = '{word}', {1 << place}, 0)" for place, (kind, word) in enumerate(_AREAS)
     )
-    areas = broadcast_if_small(zones.select("locationid", *places))
+    named = zones.select("locationid", *(text_or_null(column).alias(kind) for kind, column in _SOURCES.items()))
+    areas = broadcast_if_small(named.selectExpr("locationid", f"{' + '.join(bits)} AS areas"))
+    unlisted = sum(1 << _AREAS.index((kind, UNKNOWN)) for kind in VOCABULARIES)
 
     def add_areas(trips: DataFrame) -> DataFrame:
         for end, zone in TRIP_ENDS.items():
             trips = look_up(trips, F.col(zone), areas, end)
-        return trips
+        return trips.fillna({f"{end}_areas": unlisted for end in TRIP_ENDS})
 
     return add_areas
 
 
 def add_area_indicators(trips: DataFrame) -> DataFrame:
     """24 indicators whose names never depend on the data. A word outside the vocabulary sets none."""
-    return trips.selectExpr("*", *(f"CAST({condition} AS TINYINT) AS {name}" for name, condition in INDICATORS.items()))
+    return trips.selectExpr("*", *(f"{bit} AS {name}" for name, bit in INDICATORS.items()))
 
 
 def zone_positions(tables: ZoneTables) -> DataFrame:

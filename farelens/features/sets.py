@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from farelens import layout
 from farelens.features.geography import INDICATORS, add_area_indicators, area_step, position_step
-from farelens.features.steps import Step, add_calendar, add_target, apply_steps
+from farelens.features.steps import Step, add_calendar, add_target, apply_steps, end_compiled_stage
 from farelens.features.tariff import ESTIMATE, add_tariff
 from farelens.operators.scaling import Scaler
 from farelens.schema import DISTANCE, DROPOFF_ZONE, PICKUP_ZONE, ROW_ID, TARGET
@@ -55,7 +55,9 @@ def baseline_set() -> FeatureSet:
 
 
 def engineered_set(tables: ZoneTables) -> FeatureSet:
-    steps = (position_step(tables), area_step(tables.zones), add_calendar, add_tariff, add_area_indicators)
+    spark = tables.zones.sparkSession
+    lookups = run_concurrently(spark, [lambda: position_step(tables), lambda: area_step(tables.zones)])
+    steps = (*lookups, add_calendar, end_compiled_stage, add_tariff, add_area_indicators)
     return FeatureSet(layout.ENGINEERED, ENGINEERED_FEATURES, steps)
 
 
@@ -92,15 +94,21 @@ def stored_or_fitted_scaler(workspace: Workspace, location: str, train_rows: Dat
     return Scaler.load(workspace, location)
 
 
+def _on_all_cores(trips: DataFrame) -> DataFrame:
+    """Spread a scan of few files before it becomes a much wider table. A large scan is left unshuffled."""
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    return trips.repartition(cores, ROW_ID) if trips.rdd.getNumPartitions() <= cores else trips
+
+
 def store_train_features(workspace: Workspace, feature_set: FeatureSet, clean_train: DataFrame) -> DataFrame:
     """Store the learnable training rows under the stored scaler."""
-    rows = load_scaler(workspace, feature_set.name).transform(learnable(feature_set.derive(clean_train)))
+    rows = load_scaler(workspace, feature_set.name).transform(learnable(feature_set.derive(_on_all_cores(clean_train))))
     return workspace.write(layout.feature_table(feature_set.name, "train"), rows)
 
 
 def store_test_features(workspace: Workspace, feature_set: FeatureSet, clean_test: DataFrame) -> DataFrame:
     """Store all test rows under the stored training scaler, so that they never influence it."""
-    rows = load_scaler(workspace, feature_set.name).transform(feature_set.derive(clean_test))
+    rows = load_scaler(workspace, feature_set.name).transform(feature_set.derive(_on_all_cores(clean_test)))
     return workspace.write(layout.feature_table(feature_set.name, "test"), rows)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.features.geography import TRIP_ENDS, is_in_area
+from farelens.features.geography import TRIP_ENDS, area_bit
 from farelens.functions import clock
 from farelens.schema import DISTANCE, DROPOFF_ZONE, JFK, LAGUARDIA, NEWARK, PICKUP, PICKUP_ZONE
 
@@ -26,9 +26,9 @@ TRANSIT_TAX = 0.5
 
 def add_tariff(trips: DataFrame) -> DataFrame:
     """Add the six estimated charges and their sum. Needs the areas of `area_step`."""
-    in_manhattan = {end: is_in_area(end, "boro", "Manhattan") for end in TRIP_ENDS}
+    in_manhattan = {end: f"{area_bit(end, 'boro', 'Manhattan')} = 1" for end in TRIP_ENDS}
     flat = f"{PICKUP_ZONE} = {JFK} AND {in_manhattan['dropoff']} OR {DROPOFF_ZONE} = {JFK} AND {in_manhattan['pickup']}"
-    congested = " OR ".join(f"{in_manhattan[end]} AND {is_in_area(end, 'sz', 'Yellow Zone')}" for end in TRIP_ENDS)
+    congested = " OR ".join(f"{in_manhattan[end]} AND {area_bit(end, 'sz', 'Yellow Zone')} = 1" for end in TRIP_ENDS)
     airport_fees = {
         f"{PICKUP_ZONE} IN ({JFK}, {LAGUARDIA})": AIRPORT_PICKUP_FEE,
         f"{LAGUARDIA} IN ({PICKUP_ZONE}, {DROPOFF_ZONE})": LAGUARDIA_FEE,

@@ -51,8 +51,7 @@ class Files:
             raise OSError(f"Could not move {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
-        keep_source = (self._fs, self._path(source), self._fs, self._path(target), False, self._conf)
-        self._hadoop.FileUtil.copy(*keep_source)
+        self._hadoop.FileUtil.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._conf)
 
     def make_temporary_folder(self, folder: str) -> None:
         """Make a new folder that goes away, with all that is put into it, when the application ends."""

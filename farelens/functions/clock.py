@@ -32,14 +32,14 @@ def is_weekend(time: str) -> Column:
 
 
 def is_holiday(time: str) -> Column:
-    """Federal holidays of any year, on the day itself and never on an observed day."""
-    month, day = f"month({time})", f"day({time})"
-    rules = [f"{month} = {number} AND {day} = {date}" for number, date in FIXED_HOLIDAYS]
-    rules += [
-        f"{month} = {number} AND weekday({time}) = {weekday:d} AND {day} >= {first} AND {day} < {first + 7}"
-        for number, weekday, first in WEEKDAY_HOLIDAYS
-    ]
-    return F.expr(" OR ".join(rules))
+    """Federal holidays of any year, on the day itself and never on an observed day.
+
+    Month, day and weekday are written as one number, MMDDW, so that each row needs a single set lookup.
+    """
+    days = [(month, day, weekday) for month, day in FIXED_HOLIDAYS for weekday in range(7)]
+    days += [(month, day, weekday) for month, weekday, first in WEEKDAY_HOLIDAYS for day in range(first, first + 7)]
+    codes = tuple(month * 1000 + day * 10 + weekday for month, day, weekday in days)
+    return F.expr(f"month({time}) * 1000 + day({time}) * 10 + weekday({time}) IN {codes}")
 
 
 def is_rush_hour(time: str) -> Column:
@@ -53,11 +53,11 @@ def time_of_day(time: str) -> Column:
 
 
 def in_night_tariff(time: str) -> Column:
-    return F.expr(f"hour({time}) >= 20 OR hour({time}) < 6")
+    return F.expr(f"hour({time}) NOT IN {tuple(range(6, 20))}")
 
 
 def in_peak_tariff(time: str) -> Column:
-    return F.expr(f"weekday({time}) < {SATURDAY:d} AND hour({time}) IN (16, 17, 18, 19)")
+    return F.expr(f"hour({time}) IN (16, 17, 18, 19) AND weekday({time}) < {SATURDAY:d}")
 
 
 def hour_on_circle(time: str, wave: Callable[[float], float]) -> Column:

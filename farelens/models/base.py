@@ -48,6 +48,9 @@ class FareModel(ABC):
     def restore(cls, spec: ModelSpec, features: tuple[str, ...], parameters: dict, folder: str) -> "FareModel":
         """The inverse of `export`."""
 
+    def score(self, rows: DataFrame) -> Scores:
+        return score_models([self], rows)[0]
+
 
 def score_models(models: Sequence[FareModel], rows: DataFrame) -> list[Scores]:
     """Every model's errors against the target, from a single pass over the rows."""

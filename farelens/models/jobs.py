@@ -13,7 +13,7 @@ from farelens.features.sets import BASELINE_FEATURES, ENGINEERED_FEATURES, basel
 from farelens.files import Files
 from farelens.functions.numeric import double
 from farelens.models import importance, tuning
-from farelens.models.base import FareModel, score_models
+from farelens.models.base import FareModel
 from farelens.models.linear import support_vector_objective
 from farelens.models.prerequisites import ensure_default_model, ensure_features
 from farelens.models.specs import CANDIDATES, SEED, ModelSpec
@@ -50,7 +50,7 @@ def fit_linear_regression(spark: SparkSession, data_dir: str, output_dir: str |
         train, test = ensure_features(workspace, data_dir, name=feature_set)
         model = Trainer(train, features).fit(CANDIDATES["linear_regression"])
         save_model(workspace, f"{folder}/{model.spec.family}", model)
-        (fitted,), (tested,) = run_concurrently(spark, [partial(score_models, [model], rows) for rows in (train, scorable(test))])
+        fitted, tested = run_concurrently(spark, [partial(model.score, train), partial(model.score, scorable(test))])
         return feature_set, fitted.n_trips, fitted.mae, fitted.rmse, tested.n_trips, tested.mae, tested.rmse
 
     fits = [
@@ -124,7 +124,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def stratified_tuning_sample(spark: SparkSession, data_dir: str, size: int | None = 2000, seed: int = SEED) -> DataFrame:
+def stratified_tuning_sample(
+    spark: SparkSession, data_dir: str, size: int | None = 2000, seed: int = SEED
+) -> DataFrame:
     """Draw a repeatable tuning sample of an exact size that keeps the mix of hours and weekdays."""
     trips = learnable(baseline_set().derive(clean_train(read_table(spark, data_dir, "trips"))))
     return stratified_sample(trips.select(ROW_ID, *tuning.TUNING_STRATA), tuning.TUNING_STRATA, size, seed, ROW_ID)
@@ -147,4 +149,5 @@ def cross_validate_ridge(
         (number, trial.config["alpha"], trainer.n_rows, *trial.scores.metrics.values(), trial is best)
         for number, trial in enumerate(trials, 1)
     ]
-    return local_frame(spark, rows, "trial int, alpha double, n_rows bigint, mae double, rmse double, mape double, is_best boolean")
+    schema = "trial int, alpha double, n_rows bigint, mae double, rmse double, mape double, is_best boolean"
+    return local_frame(spark, rows, schema)

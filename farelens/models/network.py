@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from farelens.models.base import FareModel
 from farelens.models.specs import SEED, ModelSpec
-from farelens.operators.array_sums import Blocks, sum_over_tasks
+from farelens.operators.array_sums import Blocks, count_wide_columns, sum_over_tasks
+from farelens.operators.distributions import cumulate, percentile
+from farelens.operators.scaling import Scaler
 from farelens.schema import TARGET
 
 # Tasks carry this module's few NumPy functions with them, so executors don't need the package installed.
@@ -90,23 +92,22 @@ class NetworkModel(FareModel):
         return cls(spec, features, np.array(parameters["ranges"]), np.array(parameters["parameters"]))
 
 
-def _measure(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, float, float]:
-    """The features' ranges, and the target's mean and spread. Only continuous features are clipped."""
-    kinds, (low, high) = dict(rows.dtypes), CLIP_PERCENTILES
-    ranges = (
-        f"percentile_approx({name}, array({low}D, 0.5D, {high}D))"
-        if kinds[name] == "double"
-        else f"array(min({name}), avg({name}), max({name}))"
-        for name in features
-    )
-    mean, spread, *measured = rows.selectExpr(f"avg({TARGET})", f"stddev_pop({TARGET})", *ranges).first()
-    return np.array(measured).T, mean, spread or 1.0
+def _input_ranges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Each feature's lower clip, median and upper clip. A rare flag, which clipping would erase, stays whole."""
+    low, high = CLIP_PERCENTILES
+    counts = cumulate(count_wide_columns(rows, features), ["position"])
+    marks = counts.groupBy("position").agg(*map(percentile, (0, low, 0.5, high, 1))).collect()
+    _, smallest, lower, middle, upper, largest = np.array(sorted(marks)).T
+    return np.where(lower < upper, [lower, middle, upper], [smallest, middle, largest])
 
 
-def fit_network(spec: ModelSpec, shuffled: DataFrame, n_rows: int, features: Sequence[str], weight: str) -> NetworkModel:
+def fit_network(
+    spec: ModelSpec, shuffled: DataFrame, n_rows: int, features: Sequence[str], weight: str
+) -> NetworkModel:
     """Train on stored rows that are spread at random over and within partitions."""
     widths, epochs = _widths(spec, features), spec["nn_epochs"]
-    ranges, target_mean, target_spread = _measure(shuffled, features)
+    ranges, target = _input_ranges(shuffled, features), Scaler.fit(shuffled, [TARGET])
+    target_mean, target_spread = target.means[TARGET], target.scales[TARGET]
     batch_size = int(np.clip(n_rows // STEPS_PER_EPOCH, SMALLEST_BATCH, LARGEST_BATCH))
 
     def run_epoch(start: np.ndarray, rate: float) -> np.ndarray:
@@ -129,7 +130,8 @@ def fit_network(spec: ModelSpec, shuffled: DataFrame, n_rows: int, features: Seq
         return sums[:-1] / sums[-1]
 
     random = np.random.default_rng(SEED)
-    parameters = np.concatenate([random.normal(0, n_in**-0.5 / 2, (n_in + 1) * n_out) for n_in, n_out in pairwise(widths)])
+    initial = [random.normal(0, n_in**-0.5 / 2, (n_in + 1) * n_out) for n_in, n_out in pairwise(widths)]
+    parameters = np.concatenate(initial)
     for epoch in range(epochs):
         parameters = run_epoch(parameters, spec["nn_learning_rate"] * (1 - epoch / epochs))
     # The network learned the standardised target; undoing that in its last layer makes it predict dollars.

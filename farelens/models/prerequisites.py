@@ -41,7 +41,8 @@ def ensure_features(
     spark = workspace.spark
     if missing := [_BUILDERS[split] for split in splits if not workspace.has(layout.feature_table(name, split))]:
         trips = read_table(spark, data_dir, "trips")
-        features = sets.baseline_set() if name == layout.BASELINE else sets.engineered_set(ZoneTables.read(spark, data_dir))
+        is_baseline = name == layout.BASELINE
+        features = sets.baseline_set() if is_baseline else sets.engineered_set(ZoneTables.read(spark, data_dir))
         if workspace.read_json(layout.scaler_file(name)) is None:
             sets.store_scaler(workspace, features, clean_train(trips))
         run_concurrently(spark, [partial(store, workspace, features, clean(trips)) for clean, store in missing])

@@ -41,19 +41,23 @@ def load_model(workspace: Workspace, location: str) -> FareModel:
     card = workspace.read_json(f"{location}/{_CARD}")
     if not card:
         raise MissingInputError(f"No saved model at {workspace.path(location)}")
-    spec = ModelSpec.from_config(card["config"])
-    return _MODEL_CLASSES[spec.family].restore(spec, tuple(card["features"]), card["parameters"], workspace.path(location))
+    spec, features = ModelSpec.from_config(card["config"]), tuple(card["features"])
+    return _MODEL_CLASSES[spec.family].restore(spec, features, card["parameters"], workspace.path(location))
 
 
 def saved_models(workspace: Workspace, *folders: str) -> dict[str, str]:
     """The location of every complete model in these folders, by name."""
-    found = {name: f"{folder}/{name}" for folder in folders for name in workspace.files.children(workspace.path(folder))}
-    return {name: location for name, location in found.items() if has_model(workspace, location)}
+    return {
+        name: f"{folder}/{name}"
+        for folder in folders
+        for name in workspace.files.children(workspace.path(folder))
+        if has_model(workspace, f"{folder}/{name}")
+    }
 
 
 def served_model(workspace: Workspace) -> str:
     """The tuned model that the stored config names, else the first tuned one, else the default candidate."""
-    tuned = {name: at for name, at in saved_models(workspace, layout.TUNED_MODELS).items() if name.startswith(TUNED_PREFIX)}
+    tuned = saved_models(workspace, layout.TUNED_MODELS)
     family = (workspace.read_json(layout.BEST_CONFIG) or {}).get("model_type")
     return tuned.get(f"{TUNED_PREFIX}{family}") or min(tuned.values(), default=DEFAULT_MODEL)
 

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.models.base import FareModel, Scores, score_models
+from farelens.models.base import FareModel, Scores
 from farelens.models.linear import fit_linear_models, score_by_group
 from farelens.models.network import fit_network
 from farelens.models.specs import LINEAR_FAMILIES, TREE_FAMILIES, ModelSpec
@@ -75,13 +75,13 @@ class Trainer:
 
     def cross_validate(self, specs: Iterable[ModelSpec]) -> dict[ModelSpec, Scores]:
         """The mean held-out errors of every distinct spec. One that can't be fitted gets empty scores."""
-        distinct = list(dict.fromkeys(specs))
+        # Boosting takes longest, so it starts first.
+        distinct = sorted(dict.fromkeys(specs), key=lambda spec: spec.family != "gradient_boosting")
         if self.n_rows < FOLDS:
             return dict.fromkeys(distinct, Scores())
         fits = [(spec, number) for spec in distinct for number in range(FOLDS)]
-        linear = [fit for fit in fits if fit[0].family in LINEAR_FAMILIES]
-        # Boosting takes longest, so it starts first.
-        others = sorted((fit for fit in fits if fit not in linear), key=lambda fit: fit[0].family != "gradient_boosting")
+        linear = [(spec, number) for spec, number in fits if spec.family in LINEAR_FAMILIES]
+        others = [fit for fit in fits if fit not in linear]
         tasks = [partial(self._hold_out_linear, linear, self.fold), *(partial(self._hold_out, *fit) for fit in others)]
         linear_scores, *other_scores = run_concurrently(self.rows.sparkSession, tasks)
         scores = dict(zip(linear + others, linear_scores + other_scores))
@@ -96,7 +96,7 @@ class Trainer:
     def _hold_out(self, spec: ModelSpec, number: int) -> Scores:
         try:
             model = self._fit_iteratively(spec, self.fold != number, self.n_rows - self.n_rows // FOLDS)
-            return score_models([model], self.rows.where(self.fold == number))[0]
+            return model.score(self.rows.where(self.fold == number))
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Could not fit %s: %s", spec.config, error)
             return Scores()

@@ -1,6 +1,7 @@
-"""Fixed-size NumPy statistics of a table, computed in the tasks and added up by Spark."""
+"""NumPy statistics of wide numeric tables, computed in the tasks and added up by Spark."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 Blocks = Iterable[tuple[int, np.ndarray]]
 
+BATCHES_COUNTED_TOGETHER = 16
+
+
+def _packed(columns: Sequence[str]) -> Column:
+    """The columns as one list per row, which reaches Python several times faster than separate columns."""
+    return F.expr(f"array({', '.join(f'CAST({column} AS DOUBLE)' for column in columns)}) AS cells")
+
 
 def sum_over_tasks(
     rows: DataFrame, columns: Sequence[str], task: Callable[[Blocks], Blocks], group: Column | None = None
@@ -23,25 +31,28 @@ def sum_over_tasks(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
         for batch in batches:
-            groups = batch.column(0).to_numpy()
-            matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]]).T
+            groups = batch["group"].to_numpy()
+            matrix = batch["cells"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(columns))
             present = np.unique(groups)
             for number in present:
                 yield int(number), matrix if len(present) == 1 else matrix[groups == number]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, array in task(blocks(batches)):
-            yield pa.record_batch({"group": np.full(array.size, number), "cell": np.arange(array.size), "total": array.ravel()})
+            places = np.arange(array.size)
+            yield pa.record_batch({"group": np.full_like(places, number), "cell": places, "total": array.ravel()})
 
-    numbered = rows.withColumn("_group", (F.lit(0) if group is None else group).cast("long"))
-    inputs = numbered.selectExpr("_group", *(f"CAST({column} AS DOUBLE) AS c{k}" for k, column in enumerate(columns)))
+    inputs = rows.select((F.lit(0) if group is None else group).cast("long").alias("group"), _packed(columns))
     summed = inputs.mapInArrow(cells, "group long, cell long, total double").groupBy("group", "cell").sum("total")
     groups, _, totals = (column.to_numpy() for column in summed.toArrow().sort_by("cell").columns)
     return {int(number): totals[groups == number] for number in np.unique(groups)}
 
 
 def sum_over_blocks(
-    rows: DataFrame, columns: Sequence[str], statistic: Callable[[int, np.ndarray], np.ndarray], group: Column | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistic: Callable[[int, np.ndarray], np.ndarray],
+    group: Column | None = None,
 ) -> dict[int, np.ndarray]:
     """Add up an additive `statistic(group, matrix)` over all rows, per group, in one pass."""
 
@@ -52,3 +63,22 @@ def sum_over_blocks(
         return totals.items()
 
     return sum_over_tasks(rows, columns, accumulate, group)
+
+
+def count_wide_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The value counts of dozens of columns, as `position`, `value` and `n`, without null and NaN.
+
+    Stacking that many columns would send every cell through a hash table. Sorting a few batches' worth of each
+    column is several times cheaper, and leaves Spark only the distinct values to merge.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for together in batched(batches, BATCHES_COUNTED_TOGETHER):
+            cells = np.concatenate([batch["cells"].flatten().to_numpy(zero_copy_only=False) for batch in together])
+            for position, column in enumerate(cells.reshape(-1, len(columns)).T):
+                values, counts = np.unique(column, return_counts=True)
+                counted = pa.record_batch({"position": np.full(len(values), position), "value": values, "n": counts})
+                yield counted.filter(~np.isnan(values))
+
+    counts = rows.select(_packed(columns)).mapInArrow(count, "position long, value double, n long")
+    return counts.groupBy(F.col("position").cast("int").alias("position"), "value").agg(F.expr("sum(n) AS n"))

@@ -6,7 +6,7 @@ Tables in this form have a `value` column and a count column, `n` by default.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +56,11 @@ def mean(count: str = "n") -> Column:
 def percentile(share: float, count: str = "n") -> Column:
     """Aggregate over cumulated counts: the exact percentile, interpolated at position (n - 1) * share.
 
-    The position is computed in decimals, so that float error never moves it off a whole number.
+    The position is kept as a ratio of whole numbers, so that float error never moves it past a value.
     """
-    position = f"(({count}_total - 1) * {Decimal(str(share))}BD)"
-    lower = f"min(IF({count}_upto > floor({position}), value, NULL))"
-    upper = f"min(IF({count}_upto > ceil({position}), value, NULL))"
-    fraction = f"CAST((max({count}_total) - 1) * {Decimal(str(share))}BD % 1 AS DOUBLE)"
-    return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})")
+    above, below = Fraction(share).limit_denominator().as_integer_ratio()
+    position = f"({count}_total - 1) * {above}"
+    lower = f"min(IF({count}_upto * {below} > {position}, value, NULL))"
+    upper = f"min(IF(({count}_upto - 1) * {below} >= {position}, value, NULL))"
+    fraction = f"((max({count}_total) - 1) * {above} % {below} / {below})"
+    return F.expr(f"{lower} + nanvl(({upper} - {lower}) * {fraction}, 0)")

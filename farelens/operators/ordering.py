@@ -7,22 +7,32 @@ work inside each slice, and add what the earlier slices hold, so a hot group spr
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelens.operators.joins import broadcast_if_small
 from farelens.scratch import checkpoint, scratch_table
 from farelens.session import local_frame
 
-# Inputs counted to have at most this many rows are not worth slicing.
+# Inputs counted to have at most this many rows make a single slice.
 ONE_SLICE_ROWS = 200_000
 ROWS_PER_SLICE = 2_000_000
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_FRAME_ENDS = {"before": -1, "upto": Window.currentRow, "total": Window.unboundedFollowing}
 
 Order = Sequence[str | Column]
 
 
+def _sums(weights: Sequence[str], window: WindowSpec, *frames: str) -> dict[str, Column]:
+    return {
+        f"{weight}_{frame}": F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, _FRAME_ENDS[frame]))
+        for frame in frames
+        for weight in weights
+    }
+
+
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
     """Add, per weight `w`, `w_upto` (its sum over the group up to this row) and `w_total` (over all of it).
 
@@ -30,37 +40,28 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weig
     """
     stored = checkpoint(rows.withColumn("_slice", F.lit(0)))
     n_rows = stored.count()
-    ordered = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     if n_rows <= ONE_SLICE_ROWS:
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {f"{w}_upto": F.sum(w).over(upto) for w in weights}
-        return stored.withColumns(sums | {f"{w}_total": F.sum(w).over(whole) for w in weights}).drop("_slice")
+        # One partition for so few rows spares the window, and the aggregates that follow it, their shuffles.
+        return stored.coalesce(1).withColumns(_sums(weights, in_slice, "upto", "total")).drop("_slice")
 
-    n_slices = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SLICE))
+    n_slices = max(4 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SLICE))
     sliced = checkpoint(stored.repartitionByRange(n_slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
-    local = sliced.withColumns({f"{w}_upto": F.sum(w).over(upto) for w in weights})
-    # Joining on a struct matches null keys too.
-    joined = local.withColumn("_part", F.struct(*keys, "_slice")).join(_slice_offsets(sliced, keys, weights), "_part", "left")
-    return joined.select(
-        *rows.columns,
-        *((F.col(f"{w}_before") + F.col(f"{w}_upto")).alias(f"{w}_upto") for w in weights),
-        *(f"{w}_total" for w in weights),
+    # As a struct, keys match in the join even where they are null. The second window sees one row per slice.
+    part = F.struct(*keys, "_slice")
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .withColumns(_sums(weights, Window.partitionBy(*keys).orderBy("_slice"), "before", "total") | {"_part": part})
+        .drop(*keys, "_slice", *weights)
     )
-
-
-def _slice_offsets(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per group and slice, the weight in earlier slices and in all. The window sees one row per slice."""
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(w).alias(w) for w in weights))
+        sliced.withColumns(_sums(weights, in_slice, "upto") | {"_part": part})
+        .join(broadcast_if_small(offsets), "_part", "left")
         .select(
-            F.struct(*keys, "_slice").alias("_part"),
-            *(F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"{w}_before") for w in weights),
-            *(F.sum(w).over(whole).alias(f"{w}_total") for w in weights),
+            *rows.columns,
+            *(F.expr(f"coalesce({weight}_before, 0) + {weight}_upto AS {weight}_upto") for weight in weights),
+            *(f"{weight}_total" for weight in weights),
         )
     )
 
@@ -73,16 +74,16 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) ->
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number a whole trip-sized table from 1 with a single shuffle. The order must have no ties."""
-    placed = scratch_table(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    ).withColumn("_slice", F.shiftright("_id", _PLACE_BITS))
-    offsets, n_before = [], 0
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = scratch_table(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    placed = stored.withColumn("_slice", F.shiftright("_id", _PLACE_BITS))
+    shifts, n_before = [], 0
+    # One row per shuffle partition, however many rows the table has.
     for number, size in sorted(placed.groupBy("_slice").count().collect()):
-        offsets.append((number, n_before + 1 - (number << _PLACE_BITS)))
+        shifts.append((number, n_before + 1 - (number << _PLACE_BITS)))
         n_before += size
-    # One row of two numbers per shuffle partition, however many rows the table has.
-    shifts = F.broadcast(local_frame(rows.sparkSession, offsets, "_slice bigint, _shift bigint"))
-    return placed.join(shifts, "_slice").select(*rows.columns, F.expr("_id + _shift").alias(name))
+    lookup = broadcast_if_small(local_frame(rows.sparkSession, shifts, "_slice bigint, _shift bigint"))
+    return placed.join(lookup, "_slice").select(*rows.columns, F.expr("_id + _shift").alias(name))
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

@@ -26,7 +26,9 @@ class Scaler:
             for name in columns
         )
         fitted = rows.selectExpr("count(*) AS n_rows", *statistics).first()
-        return cls(fitted.n_rows, {name: fitted[name][0] for name in columns}, {name: fitted[name][1] for name in columns})
+        means = {name: fitted[name][0] for name in columns}
+        scales = {name: fitted[name][1] for name in columns}
+        return cls(fitted.n_rows, means, scales)
 
     @classmethod
     def load(cls, workspace: Workspace, name: str) -> "Scaler":

@@ -29,7 +29,7 @@ def histogram(values: str, bins: int, low: str = "min(x) OVER own", high: str =
 
 
 def distribution_gaps(values: str) -> str:
-    """Per `g` and `x` of the query `values`: the shares `p` of the `is_ref` side and `q` of the other, and their gap."""
+    """Per `g` and `x` of `values`: the shares `p` of the `is_ref` side and `q` of the other, and the running gap."""
     return f"""(
     SELECT g, x, a / sum(a) OVER whole AS p, b / sum(b) OVER whole AS q, lead(x) OVER upto - x AS step,
            abs(sum(a) OVER upto / sum(a) OVER whole - sum(b) OVER upto / sum(b) OVER whole) AS gap

@@ -21,6 +21,7 @@ KEPT_COLUMNS = (
     "total_amount",
     "tip_amount",
 )
+CRITICAL_COLUMNS = (PICKUP, DROPOFF, DISTANCE, PICKUP_ZONE, DROPOFF_ZONE, "total_amount", "tip_amount")
 # What a missing value means in the columns that a trip can do without.
 DEFAULTS = {"ratecodeid": 1, "store_and_fwd_flag": "N", "airport_fee": 0.0}
 # Days of the drift month up to this one adapt a model; the remaining days judge the result.
@@ -37,7 +38,7 @@ def _all_present(names: Iterable[str]) -> str:
 # What a training trip must satisfy, in the order in which a rejection is attributed. The rules test the
 # stored columns directly, so Spark pushes them into the Parquet scan.
 TRAINING_RULES = {
-    "critical_nulls": _all_present((PICKUP, DROPOFF, DISTANCE, PICKUP_ZONE, DROPOFF_ZONE, "total_amount", "tip_amount")),
+    "critical_nulls": _all_present(CRITICAL_COLUMNS),
     "date_floor": f"{PICKUP} >= TIMESTAMP_NTZ '2023-12-01 00:00:00'",
     "remaining_nulls": _all_present(("payment_type", "fare_amount")),
     "temporal": f"{DROPOFF} >= {PICKUP}",
@@ -98,7 +99,8 @@ def waterfall(trips: DataFrame) -> DataFrame:
         steps.append((rule, rows_where(alive), rows_where(f"outcome = '{rule}'"), "0L"))
         alive += f" AND outcome != '{rule}'"
         if rule == _RULE_BEFORE_FILLING:
-            steps += [(f"fill_{name}", rows_where(alive), "0L", rows_where(f"{alive} AND lacks_{name}")) for name in DEFAULTS]
+            for name in DEFAULTS:
+                steps.append((f"fill_{name}", rows_where(alive), "0L", rows_where(f"{alive} AND lacks_{name}")))
     report = ", ".join(
         f"""struct({number} AS step_no, '{name}' AS step_name, {entering} AS rows_in,
                    {dropped} AS rows_dropped, {filled} AS rows_filled)"""

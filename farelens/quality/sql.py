@@ -4,7 +4,8 @@ from farelens.schema import TRIP_COLUMNS
 
 _DATA_COLUMNS = {name: kind for name, kind in TRIP_COLUMNS.items() if name not in ("row_id", "file_month")}
 _NUMBERS = {name: kind for name, kind in _DATA_COLUMNS.items() if kind in ("int", "bigint", "double")}
-_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _NUMBERS if _NUMBERS[name] == "double")
+_DOUBLES = [name for name, kind in _NUMBERS.items() if kind == "double"]
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _DOUBLES)
 
 TRIPS = f"""(
 SELECT *, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff, total_amount - tip_amount AS fare

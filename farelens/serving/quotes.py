@@ -38,7 +38,8 @@ class Quoter:
         checked = look_up(requests, F.col(PICKUP_ZONE), self._listed_zones, "pickup")
         checked = look_up(checked, F.col(DROPOFF_ZONE), self._listed_zones, "dropoff")
         in_range = " AND ".join(f"{name} BETWEEN {low}D AND {high}D" for name, (low, high) in VALID_RANGES.items())
-        return checked.selectExpr(*requests.columns, f"({in_range} AND pickup_listed AND dropoff_listed) IS TRUE AS is_valid")
+        is_valid = f"({in_range} AND pickup_listed AND dropoff_listed) IS TRUE"
+        return checked.selectExpr(*requests.columns, f"{is_valid} AS is_valid")
 
     def quote(self, requests: DataFrame) -> DataFrame:
         """One row per request, with the tariff's and the model's fare. Invalid ones keep their row, unpriced."""

@@ -18,7 +18,8 @@ def zone_markers(tables: ZoneTables) -> DataFrame:
     for seed, (axis, fallback) in enumerate(last_resort_position(tables).items()):
         offset = F.when(F.col("exact"), 0.0).otherwise((2 * uniform_draw(seed, "locationid") - 1) * SCATTER_DEGREES)
         coordinates.append((F.coalesce(axis, double(fallback)) + offset).alias(axis))
-    return zone_positions(tables).select("locationid", text_or_unknown("zone_name").alias("name"), "exact", *coordinates)
+    name = text_or_unknown("zone_name").alias("name")
+    return zone_positions(tables).select("locationid", name, "exact", *coordinates)
 
 
 def route_map(requests: DataFrame, tables: ZoneTables) -> DataFrame:

@@ -25,6 +25,6 @@ def sync_monthly_files(
 
 def load_zone_pick_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the zone lookup as CSV and build from that file the sorted list that riders pick from."""
-    path = Workspace(spark, output_dir).path(layout.ZONE_LOOKUP)
-    write_zone_csv(read_table(spark, data_dir, "zones"), path)
-    return pick_list(read_zone_csv(spark, path))
+    workspace = Workspace(spark, output_dir)
+    write_zone_csv(workspace, read_table(spark, data_dir, "zones"))
+    return pick_list(read_zone_csv(spark, workspace.path(layout.ZONE_LOOKUP)))

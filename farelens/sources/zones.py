@@ -14,7 +14,7 @@ from farelens.session import run_concurrently
 from farelens.sources.tables import read_table
 from farelens.workspace import MissingInputError, Workspace
 
-# Standard CSV in which quotes, commas, line breaks and outer spaces all survive a round trip.
+# Standard CSV in which quotes, commas, line breaks and outer spaces are all read back as they were written.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,8 +27,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_zone_csv(zones: DataFrame, path: str) -> None:
-    zones.select(*TABLES["zones"]).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_zone_csv(workspace: Workspace, zones: DataFrame) -> None:
+    writer = zones.select(*TABLES["zones"]).write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.csv(workspace.path(layout.ZONE_LOOKUP))
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +57,7 @@ class ZoneTables(NamedTuple):
 
     def save(self, workspace: Workspace) -> None:
         writes = [
-            partial(write_zone_csv, self.zones, workspace.path(layout.ZONE_LOOKUP)),
+            partial(write_zone_csv, workspace, self.zones),
             partial(workspace.write, layout.ZONE_POINTS, self.points),
             partial(workspace.write, layout.BOROUGH_CENTROIDS, self.centroids),
         ]

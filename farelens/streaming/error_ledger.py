@@ -13,6 +13,11 @@ from farelens.streaming.runtime import BatchTable, StreamJob
 
 ERRORS = "errors"
 _KEYS = ["model_name", FILE_MONTH]
+_ENTRY_SCHEMA = f"model_name string, {FILE_MONTH} string, size bigint, n bigint, errors double, squares double"
+
+
+def _sum_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_KEYS, "size").agg(*(F.sum(name).alias(name) for name in ("n", "errors", "squares")))
 
 
 class ErrorLedger:
@@ -29,7 +34,7 @@ class ErrorLedger:
         self._job = job
         self._actuals = table("actuals", f"{ROW_ID} bigint, {FILE_MONTH} string, actual double")
         self._predictions = table("predictions", ddl(TABLES["predictions"]))
-        self._entries = table("entries", f"model_name string, {FILE_MONTH} string, size bigint, n bigint, errors double, squares double")
+        self._entries = table("entries", _ENTRY_SCHEMA)
 
     @staticmethod
     def events(trips: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -39,10 +44,11 @@ class ErrorLedger:
     def book(self, events: DataFrame, batch_id: int) -> None:
         """Take up one batch of `events` and publish the error table."""
         workspace = self._job.workspace
+        trips = events.where("model_name IS NULL").select(ROW_ID, FILE_MONTH, "actual")
         new_actuals, new_predictions = run_concurrently(
             workspace.spark,
             [
-                partial(self._actuals.put, batch_id, events.where("model_name IS NULL").select(ROW_ID, FILE_MONTH, "actual")),
+                partial(self._actuals.put, batch_id, trips),
                 partial(self._predictions.put, batch_id, latest_predictions(events)),
             ],
         )
@@ -52,19 +58,22 @@ class ErrorLedger:
             earlier = table.earlier_rows(batch_id, touched).selectExpr("*", "false AS is_new")
             return new.selectExpr("*", "true AS is_new").unionByName(earlier)
 
-        entries = self._changes(with_history(self._actuals, new_actuals), with_history(self._predictions, new_predictions))
-        self._entries.put(batch_id, entries)
+        actuals = with_history(self._actuals, new_actuals)
+        predictions = with_history(self._predictions, new_predictions)
+        self._entries.put(batch_id, self._changes(actuals, predictions))
         workspace.write(self._job.location(ERRORS), self.balance())
 
     def balance(self) -> DataFrame:
         """Per model and month: the number of matched trips, and their mae and rmse."""
         return (
-            self._entries.read()
-            .groupBy(*_KEYS, "size")
-            .agg(*(F.sum(name).alias(name) for name in ("n", "errors", "squares")))
+            _sum_entries(self._entries.read())
             .where("n > 0")
             .groupBy(*_KEYS)
-            .agg(*map(F.expr, ("sum(n) AS n_trips", "sum(errors) / sum(n) AS mae", "sqrt(sum(squares) / sum(n)) AS rmse")))
+            .agg(
+                F.expr("sum(n) AS n_trips"),
+                F.expr("sum(errors) / sum(n) AS mae"),
+                F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
+            )
         )
 
     @staticmethod
@@ -73,12 +82,11 @@ class ErrorLedger:
             F.expr("max(struct(scored_at, predicted)).predicted AS now"),
             F.expr("max(IF(is_new, NULL, struct(scored_at, predicted))).predicted AS before"),
         )
-        return (
+        return _sum_entries(
             standings.join(actuals, ROW_ID)
             .selectExpr(*_KEYS, "actual", "now", "IF(is_new, NULL, before) AS booked")
             .where("now IS DISTINCT FROM booked")
-            .selectExpr(*_KEYS, "stack(2, 1, abs(actual - now), -1, abs(actual - booked)) AS (sign, error)")
+            .selectExpr(*_KEYS, "stack(2, 1, abs(actual - now), -1, abs(actual - booked)) AS (n, error)")
             .where("error IS NOT NULL")
-            .groupBy(*_KEYS, F.expr("floor(log2(error)) AS size"))
-            .agg(*map(F.expr, ("sum(sign) AS n", "sum(sign * error) AS errors", "sum(sign * error * error) AS squares")))
+            .selectExpr("*", "floor(log2(error)) AS size", "n * error AS errors", "n * error * error AS squares")
         )

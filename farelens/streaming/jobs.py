@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens import layout
-from farelens.drift.raw_features import LABEL, WATCHED_FEATURES, with_label
+from farelens.drift.raw_features import WATCHED_COLUMNS, with_label
 from farelens.evaluation.prediction_log import with_actual
 from farelens.features import sets
 from farelens.functions.numeric import double
@@ -28,7 +28,9 @@ QUOTE_SCHEMA = """request_id bigint, requested_at timestamp_ntz, is_valid boolea
                   pickup_at timestamp_ntz, tariff_fare double, quoted_fare double"""
 
 
-def stream_serve_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_serve_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append the model features of arriving trips to a table, under the stored training scaler."""
     job = StreamJob(Workspace(spark, output_dir), data_dir, "serve_features", pace)
     features = sets.engineered_set(ZoneTables.read(spark, data_dir))
@@ -38,7 +40,9 @@ def stream_serve_features(spark: SparkSession, data_dir: str, output_dir: str |
     return job.result("features")
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_clean_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append the arriving trips that pass cleaning to a table, and keep counts of why the others are rejected."""
     job = StreamJob(Workspace(spark, output_dir), data_dir, "clean_trips", pace)
     trips = job.source("trips")
@@ -54,22 +58,30 @@ def stream_daily_label_monitor(
 ) -> DataFrame:
     """Keep each pickup day's trip count and fares current, against the training mean fixed at the first start."""
     job = StreamJob(Workspace(spark, output_dir), data_dir, "daily_label_monitor", pace)
-    baseline = job.fixed_table("baseline", lambda: clean_train(read_table(spark, data_dir, "trips")).selectExpr(f"avg({FARE}) AS mean"))
+    train = clean_train(read_table(spark, data_dir, "trips"))
+    baseline = job.fixed_table("baseline", lambda: train.selectExpr(f"avg({FARE}) AS mean"))
     ref_mean = double(baseline.first()["mean"])
     days = (
         with_actual(job.source("trips").where(F.col(PICKUP).isNotNull()))
         .groupBy(F.col(PICKUP).cast("date").alias("pickup_date"))
-        .agg(F.expr("count(*) AS n_trips"), *(F.expr(f"{name}(actual) AS {name}_fare") for name in ("mean", "min", "max")))
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.avg("actual").alias("mean_fare"),
+            F.min("actual").alias("min_fare"),
+            F.max("actual").alias("max_fare"),
+        )
     )
     comparison = {"ref_mean": ref_mean, "mean_delta": F.col("mean_fare") - ref_mean}
     job.keep_current(days, "days", lambda totals: totals.withColumns(comparison))
     return job.result("days")
 
 
-def stream_monthly_psi(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_monthly_psi(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each monthly file's stability index current, against training bins stored at the first start."""
     job = StreamJob(Workspace(spark, output_dir), data_dir, "monthly_psi", pace)
-    columns, train = (*WATCHED_FEATURES, LABEL), with_label(clean_train(read_table(spark, data_dir, "trips")))
+    columns, train = WATCHED_COLUMNS, with_label(clean_train(read_table(spark, data_dir, "trips")))
     bins = broadcast_if_small(job.fixed_table("reference_bins", partial(stability.reference_bins, train, columns)))
     counts = stability.bin_counts(with_label(job.source("trips")), columns, bins)
     job.keep_current(counts, "stability", partial(stability.stability_report, columns=columns, bins=bins))
@@ -87,7 +99,9 @@ def stream_prediction_errors(
     return job.workspace.read_or_empty(job.location(ERRORS), ledger.balance().schema)
 
 
-def stream_fare_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_fare_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append a quote for every arriving request to a table. A request sent again, however late, gets no second one."""
     job = StreamJob(Workspace(spark, output_dir), data_dir, "fare_quotes", pace)
     quoter = Quoter.from_workspace(job.workspace, data_dir)

@@ -43,12 +43,15 @@ class StreamJob:
     def fixed_table(self, output: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table that is built before the first start and that restarts take over unchanged."""
         location = self.location(output)
-        return self.workspace.read(location) if self.workspace.has(location) else self.workspace.write(location, build())
+        if self.workspace.has(location):
+            return self.workspace.read(location)
+        return self.workspace.write(location, build())
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Append to a Parquet table, whose commit log makes every row visible exactly once."""
         self._schemas[output] = rows.schema
-        self._start(rows.writeStream.format("parquet").option("path", self.workspace.path(self.location(output))), output)
+        path = self.workspace.path(self.location(output))
+        self._start(rows.writeStream.format("parquet").option("path", path), output)
 
     def keep_current(self, totals: DataFrame, output: str, report: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table, after every batch, by a report on a small streaming aggregate."""

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from farelens.drift.raw_features import PSI_MODERATE, PSI_SIGNIFICANT
 from farelens.operators.distributions import cumulate, name_positions, stack_columns, value_counts
 from farelens.operators.joins import broadcast_if_small
-from farelens.operators.two_sample import bin_shares, decile_bin, decile_edges, stability_index
+from farelens.operators.two_sample import PSI_BINS, decile_bin, decile_edges, stability_index
 from farelens.schema import FILE_MONTH
 
+_COUNTS_BY_BIN = "map_from_entries(collect_list(struct(bin_no, n)))"
+_LEVEL = f"""CASE WHEN psi < {PSI_MODERATE}D THEN 'none'
+                  WHEN psi > {PSI_SIGNIFICANT}D THEN 'significant' ELSE 'moderate' END"""
+
 
 def reference_bins(reference: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column `position` with values: its decile `edges` and the `ref_shares` between them."""
+    """One row per column `position` with values: its decile `edges`, and its counts by bin and in total."""
     counts = cumulate(value_counts(stack_columns(reference, columns), "value", ["position"]), ["position"])
     edges = broadcast_if_small(counts.groupBy("position").agg(decile_edges("n").alias("edges")))
-    binned = counts.join(edges, "position").withColumn("bin_no", decile_bin())
-    return binned.groupBy("position", "edges").agg(bin_shares("n").alias("ref_shares"))
+    return (
+        counts.join(edges, "position")
+        .groupBy("position", "edges", decile_bin().alias("bin_no"))
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy("position", "edges")
+        .agg(F.expr(f"{_COUNTS_BY_BIN} AS ref_counts"), F.expr("sum(n) AS n_ref_total"))
+    )
 
 
 def bin_counts(trips: DataFrame, columns: Sequence[str], bins: DataFrame) -> DataFrame:
@@ -29,12 +38,18 @@ def bin_counts(trips: DataFrame, columns: Sequence[str], bins: DataFrame) -> Dat
 
 def stability_report(counts: DataFrame, columns: Sequence[str], bins: DataFrame) -> DataFrame:
     """Per monthly file and feature: its values, those outside the bins, the index and its level."""
-    months = counts.groupBy(FILE_MONTH, "position").agg(
-        F.expr("sum(n) AS n_values"), F.expr("sum(IF(bin_no < 0, n, 0)) AS n_outside"), bin_shares("n").alias("cur_shares")
-    )
-    level = f"CASE WHEN psi < {PSI_MODERATE}D THEN 'none' WHEN psi > {PSI_SIGNIFICANT}D THEN 'significant' ELSE 'moderate' END"
-    return (
-        name_positions(months.join(bins, "position"), columns, "feature")
-        .withColumn("psi", F.round(stability_index(), 6))
-        .selectExpr(FILE_MONTH, "feature", "n_values", "n_outside", "psi", f"{level} AS drift_level")
+    months = (
+        counts.groupBy(FILE_MONTH, "position")
+        .agg(F.expr(f"{_COUNTS_BY_BIN} AS cur_counts"), F.expr("sum(n) AS n_cur_total"))
+        .join(bins, "position")
+        .selectExpr("*", "size(edges) AS n_edges", f"explode(sequence(-1, {PSI_BINS - 1})) AS bin_no")
+        .selectExpr("*", "coalesce(ref_counts[bin_no], 0) AS n_ref", "coalesce(cur_counts[bin_no], 0) AS n_cur")
+        .groupBy(FILE_MONTH, "position")
+        .agg(
+            F.expr("sum(n_cur) AS n_values"),
+            F.expr("sum(IF(bin_no < 0, n_cur, 0)) AS n_outside"),
+            F.round(stability_index(), 6).alias("psi"),
+        )
     )
+    named = name_positions(months, columns, "feature")
+    return named.selectExpr(FILE_MONTH, "feature", "n_values", "n_outside", "psi", f"{_LEVEL} AS drift_level")

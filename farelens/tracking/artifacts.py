@@ -33,11 +33,8 @@ def lineage(artifact_log: DataFrame, runs: DataFrame) -> DataFrame:
     n_steps = F.when(F.col("artifact_type") == "feature", list_length("metadata", "active_steps"))
     numbered = _numbered(artifact_log.select(*_ENTRY, n_steps.alias("n_steps")))
     entry, run = "struct(logged_at, log_id, artifact_name, version_label, n_steps)", ["workspace_id", "run_id"]
-    companions = (
-        numbered.groupBy(*run)
-        .agg(*(F.expr(f"max(IF(artifact_type = '{kind}', {entry}, NULL)) AS {kind}") for kind in ("dataset", "feature")))
-        .join(runs.select("run_id", "run_name"), "run_id", "left")
-    )
+    last = (F.expr(f"max(IF(artifact_type = '{kind}', {entry}, NULL)) AS {kind}") for kind in ("dataset", "feature"))
+    companions = numbered.groupBy(*run).agg(*last).join(runs.select("run_id", "run_name"), "run_id", "left")
     return salted_left_join(numbered.where("artifact_type = 'model'"), companions, run, "log_id").selectExpr(
         "log_id",
         *run,

@@ -14,38 +14,39 @@ from farelens.operators.ordering import top_per_group
 from farelens.scratch import checkpoint
 
 # The largest of these is a metric's final value. As a maximum it ignores order, repeats and batch cuts.
-_RECENCY = "struct(step, logged_at, metric_value)"
+RECENCY = "struct(step, logged_at, metric_value)"
 _USABLE = "metric_value IS NOT NULL AND NOT isnan(metric_value)"
 
 
 def final_values(run_metrics: DataFrame, keys: Sequence[str] = ("run_id", "metric")) -> DataFrame:
     """Per run and metric, the usable value of the highest step, then the latest time, then the largest."""
-    return run_metrics.where(_USABLE).groupBy(*keys).agg(F.expr(f"max({_RECENCY}) AS final")).select(*keys, "final.*")
+    return run_metrics.where(_USABLE).groupBy(*keys).agg(F.expr(f"max({RECENCY}) AS final")).select(*keys, "final.*")
 
 
 def final_columns(run_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per run, with the final value of each of these metrics as a column."""
-    finals = (F.expr(f"max(IF(metric = {name!r}, {_RECENCY}, NULL)).metric_value AS {name}") for name in metrics)
+    finals = (F.expr(f"max(IF(metric = {name!r}, {RECENCY}, NULL)).metric_value AS {name}") for name in metrics)
     return run_metrics.where(F.col("metric").isin(*metrics)).where(_USABLE).groupBy("run_id").agg(*finals)
 
 
 def best_trials(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Per sweep, its trials and the completed one with the lowest mae; ties go to the smaller run id."""
-    trials = runs.where("sweep_id IS NOT NULL").withColumn("model_type", text_field("config", "model_type"))
     return (
-        trials.join(final_columns(run_metrics, ("mae", "mape")), "run_id", "left")
+        runs.where("sweep_id IS NOT NULL")
+        .join(final_columns(run_metrics, ("mae", "mape")), "run_id", "left")
         .groupBy("sweep_id")
         .agg(
             F.expr("count(*) AS n_trials"),
             F.expr("count(mae) AS n_completed"),
-            F.expr("min(struct(mae, run_id, run_name, mape, model_type)) FILTER (WHERE mae IS NOT NULL) AS best"),
+            F.expr("min(struct(mae, run_id, run_name, mape, config)) FILTER (WHERE mae IS NOT NULL) AS best"),
         )
+        .withColumn("model_type", text_field("best.config", "model_type"))
         .selectExpr(
             "sweep_id",
             "n_trials",
             "n_completed",
             *(f"best.{name} AS best_{name}" for name in ("run_id", "run_name", "mae", "mape")),
-            "best.model_type",
+            "model_type",
         )
     )
 
@@ -58,7 +59,8 @@ def compare_feature_sets(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
         .withColumn("model_name", F.expr("substring(run_name, length(run_group) + 2)"))
         .join(final_columns(run_metrics, ("mae", "rmse")).where("mae IS NOT NULL"), "run_id")
     )
-    latest = (f"max(IF(run_group = '{group}', struct(started_at, run_id, mae, rmse), NULL)) AS {group}" for group in groups)
+    evaluation = "struct(started_at, run_id, mae, rmse)"
+    latest = (f"max(IF(run_group = '{group}', {evaluation}, NULL)) AS {group}" for group in groups)
     gain = "try_divide(mae_baseline - mae_engineered, mae_baseline) * 100"
     compared = checkpoint(
         evaluations.groupBy(*keys)

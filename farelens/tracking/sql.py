@@ -63,7 +63,8 @@ ARTIFACT_VERSIONS = f"SELECT * EXCLUDE (metadata, logged_at) FROM {_VERSIONED}"
 ARTIFACT_LINEAGE = f"""
 WITH last_of_type AS (
     SELECT *, json_extract(try_cast(metadata AS JSON), '$.active_steps') AS steps FROM {_VERSIONED}
-    QUALIFY row_number() OVER (PARTITION BY workspace_id, run_id, artifact_type ORDER BY logged_at DESC, log_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, run_id, artifact_type
+                               ORDER BY logged_at DESC, log_id DESC) = 1
 )
 SELECT m.log_id, m.workspace_id, m.run_id, run_name, m.artifact_name AS model_name, m.version_label AS model_version,
        d.artifact_name AS dataset_name, d.version_label AS dataset_version,

@@ -1,5 +1,7 @@
 """A stored summary of every run's final metrics, kept current as log batches arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from farelens import layout
 from farelens.functions.json_fields import text_field
 from farelens.schema import TABLES, ddl
 from farelens.scratch import checkpoint
-from farelens.tracking.metrics import final_values
+from farelens.tracking.metrics import RECENCY, final_values
 from farelens.workspace import Workspace
 
 RUNS = f"{layout.TRACKING}/summary/runs"
@@ -20,6 +22,10 @@ _KEYS = ["run_id", "metric", _PARTITION]
 _SCHEMA = ddl(TABLES["run_metrics"] | {_PARTITION: "date"})
 
 
+def _months_of(rows: DataFrame) -> list[date]:
+    return [row[_PARTITION] for row in rows.select(_PARTITION).distinct().collect()]
+
+
 class SummaryStore:
     """One row per run and metric. Batches may repeat or come in any order, and a merge can be resumed."""
 
@@ -36,21 +42,15 @@ class SummaryStore:
         Changes are appended to a journal first and the months are rebuilt from it, so a stop in the middle of
         the rewrite loses nothing: merging the batch again restores them.
         """
-        months = self.workspace.read(RUNS).select("run_id", F.trunc("started_at", "month").alias(_PARTITION))
-        stored = self.workspace.read_or_empty(FINALS, _SCHEMA).selectExpr(*_KEYS, "struct(step, logged_at, metric_value) AS stored")
-        changes = checkpoint(
-            final_values(batch)
-            .join(months, "run_id")
-            .join(stored, _KEYS, "left")
-            .where("stored IS NULL OR struct(step, logged_at, metric_value) > stored")
-            .drop("stored")
-        )
-        changed_months = [row[_PARTITION] for row in changes.select(_PARTITION).distinct().collect()]
+        started = self.workspace.read(RUNS).select("run_id", F.trunc("started_at", "month").alias(_PARTITION))
+        offered = checkpoint(final_values(batch).join(started, "run_id"))
+        stored = self._read_months(FINALS, _months_of(offered)).selectExpr(*_KEYS, f"{RECENCY} AS stored")
+        changes = offered.join(stored, _KEYS, "left").where(f"stored IS NULL OR {RECENCY} > stored").drop("stored")
+        changed_months = _months_of(changes)
         if not changed_months:
             return
         changes.write.mode("append").partitionBy(_PARTITION).parquet(self.workspace.path(CHANGES))
-        journal = self.workspace.read_or_empty(CHANGES, _SCHEMA)
-        rebuilt = final_values(journal.where(F.col(_PARTITION).isin(changed_months)), _KEYS)
+        rebuilt = final_values(self._read_months(CHANGES, changed_months), _KEYS)
         writer = rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_PARTITION).parquet(self.workspace.path(FINALS))
 
@@ -64,3 +64,6 @@ class SummaryStore:
             text_field("config", "model_type").alias("model_type"),
         )
         return self.workspace.read_or_empty(FINALS, _SCHEMA).drop(_PARTITION).join(runs, "run_id")
+
+    def _read_months(self, table: str, months: list[date]) -> DataFrame:
+        return self.workspace.read_or_empty(table, _SCHEMA).where(F.col(_PARTITION).isin(months))

@@ -11,18 +11,28 @@ from farelens.files import Files
 from farelens.scratch import unused_folder
 from farelens.session import local_frame, run_concurrently
 
+_MARKER = "_FARELENS_WORKSPACE"
+
 
 class MissingInputError(FileNotFoundError):
     """A job needs something that an earlier job should have stored."""
 
 
 class Workspace:
-    """Named outputs below one root. Without a root, a new one is made in `spark.checkpoint.dir`."""
+    """Named outputs below one root. Without a root, a new one is made in `spark.checkpoint.dir`.
+
+    Writing an output replaces its earlier version. So that this can never hit anyone else's files, the root must
+    be new, empty or an earlier workspace.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else unused_folder(spark, "workspace")
         self.files = Files(spark, self.root)
+        if not self.files.exists(self.path(_MARKER)):
+            if self.files.children(self.root):
+                raise FileExistsError(f"{self.root} holds other files; choose a new folder or an earlier workspace")
+            self.files.write_text(self.path(_MARKER), "")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
