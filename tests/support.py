@@ -28,20 +28,22 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
+                connection.read_parquet(files).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:
-    keys = sorted(table.schema, key=lambda field: (pa.types.is_floating(field.type), field.name))
-    return table.select([field.name for field in keys]).sort_by([(field.name, "ascending") for field in keys]).to_pandas()
+    names = sorted(table.column_names, key=lambda name: (pa.types.is_floating(table[name].type), name))
+    return table.select(names).sort_by([(name, "ascending") for name in names]).to_pandas()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types, nulls and rows, in any order; floats within the tolerance."""
     tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
-    left, right = ({name: (table[name].type, table[name].null_count) for name in table.column_names} for table in tables)
+    left, right = (
+        {name: (table[name].type, table[name].null_count) for name in table.column_names} for table in tables
+    )
     assert left == right
     pd.testing.assert_frame_equal(*map(_in_order, tables), rtol=tolerance, atol=tolerance)
 
