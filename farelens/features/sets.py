@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from farelens import layout
 from farelens.features.geography import INDICATORS, add_area_indicators, area_step, position_step
-from farelens.features.steps import Step, add_calendar, add_target, apply_steps, end_compiled_stage
+from farelens.features.steps import Step, add_calendar, add_target, apply_steps
 from farelens.features.tariff import ESTIMATE, add_tariff
+from farelens.functions.codegen import end_compiled_stage
 from farelens.operators.scaling import Scaler
 from farelens.schema import DISTANCE, DROPOFF_ZONE, PICKUP_ZONE, ROW_ID, TARGET
 from farelens.session import run_concurrently

@@ -12,22 +12,11 @@ from farelens.schema import DISTANCE, DROPOFF, FARE, PICKUP, PICKUP_ZONE, TARGET
 
 Step = Callable[[DataFrame], DataFrame]
 
-_MORE_PARTITIONS_THAN_EXIST = 2**31 - 1
-
 
 def apply_steps(trips: DataFrame, steps: Iterable[Step]) -> DataFrame:
     return reduce(lambda rows, step: step(rows), steps, trips)
 
 
-def end_compiled_stage(trips: DataFrame) -> DataFrame:
-    """A step that adds nothing and moves nothing, but ends Spark's fused code here.
-
-    All engineered features together compile to a method of over 8,000 bytes, which the JVM only interprets;
-    two halves run five times faster. Coalescing to more partitions than exist is a boundary without a shuffle.
-    """
-    return trips.coalesce(_MORE_PARTITIONS_THAN_EXIST)
-
-
 def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 

@@ -20,10 +20,13 @@ def percent_of(change: Column, base: Column) -> Column:
     return F.when(base == 0, 0.0).otherwise(100 * change / base)
 
 
-def uniform_draw(seed: int, *keys: str) -> Column:
-    """A number in [0, 1) that depends on the seed and the keys only, so retries and layout can't move it."""
-    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)}, {seed:d}L)"
-    return F.expr(f"shiftrightunsigned({hashed}, 11) / {2**53}D")
+def uniform_draw(seed: int, *keys: str, purpose: str | None = None) -> Column:
+    """A number in [0, 1) that depends on the seed and the keys only, so retries and layout can't move it.
+
+    Draws for different purposes are independent, even on the same rows with the same seed.
+    """
+    hashed = F.xxhash64(*keys, F.lit(seed).cast("long"), F.lit(purpose).cast("string"))
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 
 def kolmogorov_tail(statistic: str) -> Column:

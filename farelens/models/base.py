@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.codegen import end_compiled_stage
 from farelens.functions.errors import absolute_error, error_metrics
 from farelens.models.specs import ModelSpec
 from farelens.schema import TARGET
@@ -57,7 +58,7 @@ def score_models(models: Sequence[FareModel], rows: DataFrame) -> list[Scores]:
     metrics = []
     for number, model in enumerate(models):
         rows = model.predict(rows, "_predicted").withColumn(f"_error_{number}", absolute_error(TARGET, "_predicted"))
-        rows = rows.drop("_predicted")
+        rows = end_compiled_stage(rows.drop("_predicted"))
         metrics.append(F.struct(*error_metrics(TARGET, f"_error_{number}")))
     return [Scores(**scores.asDict()) for scores in rows.agg(*metrics).first()]
 

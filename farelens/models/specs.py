@@ -28,12 +28,14 @@ FAMILY_DEFAULTS = {
     "neural_network": {"nn_hidden_layers": (32,), "nn_epochs": 10, "nn_learning_rate": 0.01},
 }
 _MAY_BE_ZERO = ("alpha", "svm_epsilon")
+# What a setting means when a config sets it to null.
+_UNLIMITED = {"max_depth": DEEPEST_TREE, "max_features": "all"}
 
 
 def _checked(name: str, value, default):
     """The value in the type of the setting's default; raises ValueError if it makes no sense there."""
     if value is None:
-        return default
+        return _UNLIMITED.get(name, default)
     if isinstance(default, str):
         return str(value)
     if isinstance(default, tuple) and isinstance(value, list | tuple):
@@ -57,8 +59,9 @@ class ModelSpec:
     def of(cls, family: str, /, **settings) -> "ModelSpec":
         if not isinstance(family, str) or family not in FAMILY_DEFAULTS:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILY_DEFAULTS)}")
-        defaults = FAMILY_DEFAULTS[family].items()
-        return cls(family, tuple((name, _checked(name, settings.get(name), default)) for name, default in defaults))
+        defaults = FAMILY_DEFAULTS[family]
+        chosen = {name: _checked(name, settings.get(name, default), default) for name, default in defaults.items()}
+        return cls(family, tuple(chosen.items()))
 
     @classmethod
     def from_config(cls, config: Mapping) -> "ModelSpec":

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from farelens import layout
 from farelens.features.sets import load_scaler
+from farelens.functions.codegen import end_compiled_stage
 from farelens.models.base import FareModel
 from farelens.models.linear import LinearModel
 from farelens.models.network import NetworkModel
@@ -88,4 +89,4 @@ class Predictor:
     def predict(self, unscaled: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the predicted fare to rows of unscaled features, which stay unscaled."""
         scaled = self.scaler.transform(unscaled.selectExpr("struct(*) AS _unscaled", *self.model.features))
-        return self.model.predict(scaled, output).select("_unscaled.*", output)
+        return self.model.predict(end_compiled_stage(scaled), output).select("_unscaled.*", output)

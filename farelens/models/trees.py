@@ -36,7 +36,7 @@ def tree_input(rows: DataFrame, features: Sequence[str], weight: str) -> DataFra
         TARGET,
         _vector(features).alias(_VECTOR),
         F.expr(weight).cast("double").alias(_WEIGHT),
-        (uniform_draw(SEED, ROW_ID) < HELD_BACK_SHARE).alias(_HELD_BACK),
+        (uniform_draw(SEED, ROW_ID, purpose="early stopping") < HELD_BACK_SHARE).alias(_HELD_BACK),
     )
 
 

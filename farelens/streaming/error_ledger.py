@@ -12,29 +12,49 @@ from farelens.session import run_concurrently
 from farelens.streaming.runtime import BatchTable, StreamJob
 
 ERRORS = "errors"
-_KEYS = ["model_name", FILE_MONTH]
-_ENTRY_SCHEMA = f"model_name string, {FILE_MONTH} string, size bigint, n bigint, errors double, squares double"
-
+ERRORS_SCHEMA = f"model_name string, {FILE_MONTH} string, n_trips bigint, mae double, rmse double"
 
-def _sum_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_KEYS, "size").agg(*(F.sum(name).alias(name) for name in ("n", "errors", "squares")))
+_KEYS = ["model_name", FILE_MONTH]
+_ACTUALS_SCHEMA = f"{ROW_ID} bigint, {FILE_MONTH} string, actual double"
+_BALANCE_SCHEMA = f"model_name string, {FILE_MONTH} string, size bigint, n bigint, errors double, squares double"
+
+
+def _entries(actuals: DataFrame, predictions: DataFrame) -> DataFrame:
+    """What the rows that are `is_new` change: +1 for a match's present error, -1 for the one it replaces."""
+    standings = predictions.groupBy(ROW_ID, "model_name").agg(
+        F.expr("max(struct(scored_at, predicted)).predicted AS now"),
+        F.expr("max(IF(is_new, NULL, struct(scored_at, predicted))).predicted AS before"),
+    )
+    return (
+        standings.join(actuals, ROW_ID)
+        .selectExpr(*_KEYS, "actual", "now", "IF(is_new, NULL, before) AS booked")
+        .where("now IS DISTINCT FROM booked")
+        .selectExpr(*_KEYS, "stack(2, 1, abs(actual - now), -1, abs(actual - booked)) AS (n, error)")
+        .where("error IS NOT NULL")
+        .selectExpr(*_KEYS, "floor(log2(error)) AS size", "n", "n * error AS errors", "n * error * error AS squares")
+    )
+
+
+def _error_table(balance: DataFrame) -> DataFrame:
+    return balance.groupBy(*_KEYS).agg(
+        F.expr("sum(n) AS n_trips"),
+        F.expr("sum(errors) / sum(n) AS mae"),
+        F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
+    )
 
 
 class ErrorLedger:
     """Books every match's error, and books it out again when a newer prediction replaces it.
 
-    A batch touches only its own trips, so its cost doesn't grow with the month. Entries are summed per power of
+    A batch touches only its own trips, so its cost doesn't grow with the month. The balance is kept per power of
     two of the error: taking a wild prediction out again then can't wipe out the digits of ordinary ones.
     """
 
     def __init__(self, job: StreamJob):
-        def table(name: str, schema: str) -> BatchTable:
-            return BatchTable(job.workspace, job.location(name), schema)
-
         self._job = job
-        self._actuals = table("actuals", f"{ROW_ID} bigint, {FILE_MONTH} string, actual double")
-        self._predictions = table("predictions", ddl(TABLES["predictions"]))
-        self._entries = table("entries", _ENTRY_SCHEMA)
+        self._actuals = BatchTable(job.workspace, job.location("actuals"), _ACTUALS_SCHEMA)
+        self._predictions = BatchTable(job.workspace, job.location("predictions"), ddl(TABLES["predictions"]))
+        self._balances = BatchTable(job.workspace, job.location("balances"), _BALANCE_SCHEMA)
 
     @staticmethod
     def events(trips: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -58,35 +78,11 @@ class ErrorLedger:
             earlier = table.earlier_rows(batch_id, touched).selectExpr("*", "false AS is_new")
             return new.selectExpr("*", "true AS is_new").unionByName(earlier)
 
-        actuals = with_history(self._actuals, new_actuals)
-        predictions = with_history(self._predictions, new_predictions)
-        self._entries.put(batch_id, self._changes(actuals, predictions))
-        workspace.write(self._job.location(ERRORS), self.balance())
-
-    def balance(self) -> DataFrame:
-        """Per model and month: the number of matched trips, and their mae and rmse."""
-        return (
-            _sum_entries(self._entries.read())
+        entries = _entries(with_history(self._actuals, new_actuals), with_history(self._predictions, new_predictions))
+        balance = (
+            entries.unionByName(self._balances.get(batch_id - 1))
+            .groupBy(*_KEYS, "size")
+            .agg(*(F.sum(name).alias(name) for name in ("n", "errors", "squares")))
             .where("n > 0")
-            .groupBy(*_KEYS)
-            .agg(
-                F.expr("sum(n) AS n_trips"),
-                F.expr("sum(errors) / sum(n) AS mae"),
-                F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
-            )
-        )
-
-    @staticmethod
-    def _changes(actuals: DataFrame, predictions: DataFrame) -> DataFrame:
-        standings = predictions.groupBy(ROW_ID, "model_name").agg(
-            F.expr("max(struct(scored_at, predicted)).predicted AS now"),
-            F.expr("max(IF(is_new, NULL, struct(scored_at, predicted))).predicted AS before"),
-        )
-        return _sum_entries(
-            standings.join(actuals, ROW_ID)
-            .selectExpr(*_KEYS, "actual", "now", "IF(is_new, NULL, before) AS booked")
-            .where("now IS DISTINCT FROM booked")
-            .selectExpr(*_KEYS, "stack(2, 1, abs(actual - now), -1, abs(actual - booked)) AS (n, error)")
-            .where("error IS NOT NULL")
-            .selectExpr("*", "floor(log2(error)) AS size", "n * error AS errors", "n * error * error AS squares")
         )
+        workspace.write(self._job.location(ERRORS), _error_table(self._balances.put(batch_id, balance)))

@@ -20,7 +20,7 @@ from farelens.serving.quotes import Quoter
 from farelens.sources.tables import read_table
 from farelens.sources.zones import ZoneTables
 from farelens.streaming import stability
-from farelens.streaming.error_ledger import ERRORS, ErrorLedger
+from farelens.streaming.error_ledger import ERRORS, ERRORS_SCHEMA, ErrorLedger
 from farelens.streaming.runtime import BatchTable, Pace, StreamJob
 from farelens.workspace import Workspace
 
@@ -96,7 +96,7 @@ def stream_prediction_errors(
     ledger = ErrorLedger(job)
     job.for_each_batch(ledger.events(job.source("trips"), job.source("predictions")), ERRORS, ledger.book)
     job.wait()
-    return job.workspace.read_or_empty(job.location(ERRORS), ledger.balance().schema)
+    return job.workspace.read_or_empty(job.location(ERRORS), ERRORS_SCHEMA)
 
 
 def stream_fare_quotes(

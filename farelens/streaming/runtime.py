@@ -57,7 +57,13 @@ class StreamJob:
         """Replace a table, after every batch, by a report on a small streaming aggregate."""
 
         def publish(batch: DataFrame, _: int) -> None:
-            self.workspace.write(self.location(output), report(batch))
+            # Computing the totals first commits the state whatever the report reads, and leaves the old table in
+            # place while the batch is being worked through.
+            try:
+                batch.persist().count()
+                self.workspace.write(self.location(output), report(batch))
+            finally:
+                batch.unpersist()
 
         self._schemas[output] = report(totals).schema
         # A stream copies the session's settings when it starts and keeps them for good.
@@ -108,6 +114,9 @@ class BatchTable:
     def put(self, batch_id: int, rows: DataFrame) -> DataFrame:
         return self.workspace.write(f"{self.location}/batch={batch_id}", rows)
 
+    def get(self, batch_id: int) -> DataFrame:
+        return self.workspace.read_or_empty(f"{self.location}/batch={batch_id}", self.schema)
+
     def read(self) -> DataFrame:
         return self._batches().drop("batch")
 

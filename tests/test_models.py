@@ -12,9 +12,10 @@ from farelens.features.sets import ENGINEERED_FEATURES, scorable
 from farelens.models import importance, jobs, tuning
 from farelens.models.linear import LinearModel
 from farelens.models.prerequisites import ensure_features
-from farelens.models.specs import FAMILY_DEFAULTS, ModelSpec
+from farelens.models.specs import FAMILY_DEFAULTS, SEED, ModelSpec
 from farelens.models.store import DEFAULT_MODEL, load_model, save_model, served_model
 from farelens.models.trainer import Trainer
+from farelens.operators.sampling import exact_sample
 from farelens.schema import TARGET
 from farelens.session import local_frame
 from farelens.workspace import MissingInputError, Workspace
@@ -169,6 +170,12 @@ def test_weights_pull_the_fit(spark, family):
     assert model.predict(rows).first().predicted == pytest.approx(6, abs=0.1)
 
 
+def test_boosting_on_a_small_sample_holds_back_only_a_part_of_it(spark):
+    rows = spark.range(40_000).selectExpr("id AS row_id", "id % 2 / 1 AS x", f"id % 2 * 8D AS {TARGET}")
+    sample = exact_sample(rows, 2000, SEED, "row_id")
+    assert Trainer(sample, ["x"]).fit(ModelSpec.of("gradient_boosting", **QUICK)).score(rows).mae == 0
+
+
 def test_refused_and_failed_trials_do_not_stop_a_search(toy):
     configs = [
         {"model_type": "crystal_ball"},
