@@ -51,6 +51,7 @@ class Files:
             raise OSError(f"Could not move {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
+        """Copy a file or folder; the source stays."""
         self._hadoop.FileUtil.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._conf)
 
     def make_temporary_folder(self, folder: str) -> None:

@@ -1,6 +1,7 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -80,3 +81,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in scratch.scratch_table(spark.range(3)).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(on_cluster)
