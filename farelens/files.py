@@ -14,6 +14,10 @@ class Files:
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -38,9 +42,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
