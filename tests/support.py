@@ -26,10 +26,9 @@ def data_folder(name: str) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
-                connection.read_parquet(files).create_view(name)
+                connection.read_parquet(files).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
