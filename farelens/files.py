@@ -1,10 +1,24 @@
 """Folder and small-file access through Hadoop, so that every file system Spark can use works."""
 
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def locate(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a qualified address, for Python code in tasks, which can't call Hadoop."""
+    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
+
+
+def open_file(address: str) -> pa.NativeFile:
+    system, path = locate(address)
+    return system.open_input_file(path)
+
+
 class Files:
     """The file system that holds `location`."""
 
@@ -28,6 +42,10 @@ class Files:
         """Whether the write that made this folder ran to its end."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def total_bytes(self, path: str) -> int:
+        """The size of a file, or of all files below a folder; 0 if it is missing."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def children(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is missing."""
         if not self.is_folder(folder):

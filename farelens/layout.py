@@ -13,13 +13,18 @@ BOROUGH_CENTROIDS = "lookup/borough_centroids"
 BASELINE, ENGINEERED = "baseline", "engineered"
 
 CANDIDATE_MODELS = "models/engineered"
-BASELINE_MODELS = "models/baseline"
 TUNED_MODELS = "models/tuned"
 MITIGATED_MODELS = "models/mitigated"
 ROLLING_MODELS = "models/rolling"
 BEST_CONFIG = f"{TUNED_MODELS}/best_config.json"
 
 TRACKING = "tracking"
+# A data folder of its own, for the trips that were imported and the predictions that were made.
+DATA = "data"
+
+
+def candidate_models(feature_set: str) -> str:
+    return f"models/{feature_set}"
 
 
 def feature_table(feature_set: str, split: str) -> str:

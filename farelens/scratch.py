@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +34,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for wide, trip-sized rows: Parquet compresses and lets readers skip columns."""
+def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, for wide, trip-sized rows: Parquet compresses and lets readers skip columns and partitions."""
     spark = rows.sparkSession
     folder = unused_folder(spark, "scratch")
     Files(spark, folder).make_temporary_folder(folder)
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows for a while. Their lineage stays, and an endless stream leaves no files behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

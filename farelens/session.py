@@ -33,8 +33,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently(spark: SparkSession, tasks: Iterable[Callable]) -> list:
+def run_concurrently(spark: SparkSession, tasks: Iterable[Callable], at_once: int = MAX_CONCURRENT_TASKS) -> list:
     """Submit independent Spark work side by side and return the results in the order given."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_TASKS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelens.files import Files
 from farelens.schema import FILE_MONTH, TABLES, ddl
+from farelens.workspace import Workspace
 
 DRIFT_MONTH_SETTING = "spark.farelens.driftMonth"
 DEFAULT_DRIFT_MONTH = "2025-12"
@@ -34,6 +35,15 @@ def drift_month(spark: SparkSession) -> str:
     return spark.conf.get(DRIFT_MONTH_SETTING, DEFAULT_DRIFT_MONTH)
 
 
+def open_workspace(
+    spark: SparkSession, data_dir: str, output_dir: str | None, sample_size: int | None = None
+) -> Workspace:
+    """A workspace that knows which trips, split and sample this run works from, and so which outputs are stale."""
+    files, trips = Files(spark, data_dir), table_path(data_dir, "trips")
+    origin = {"trips": files.qualified(trips), "n_bytes": files.total_bytes(trips), "drift_month": drift_month(spark)}
+    return Workspace(spark, output_dir, origin | {"sample_size": sample_size})
+
+
 def train_months(trips: DataFrame) -> DataFrame:
     return trips.where(F.col(FILE_MONTH) < drift_month(trips.sparkSession))
 

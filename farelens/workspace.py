@@ -1,7 +1,7 @@
 """The folder in which jobs keep their tables, scalers, models, reports and logs."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,29 @@ from farelens.scratch import unused_folder
 from farelens.session import local_frame, run_concurrently
 
 _MARKER = "_FARELENS_WORKSPACE"
+_ORIGIN = "_origin.json"
+# The tables that later jobs take over instead of building them again.
+_REUSED = ("processed/", "features/")
 
 
 class MissingInputError(FileNotFoundError):
     """A job needs something that an earlier job should have stored."""
 
 
+class StaleInputError(MissingInputError):
+    """What a job needs is stored, but was made from data that would falsify its result."""
+
+
 class Workspace:
     """Named outputs below one root. Without a root, a new one is made in `spark.checkpoint.dir`.
 
     Writing an output replaces its earlier version. So that this can never hit anyone else's files, the root must
-    be new, empty or an earlier workspace.
+    be new, empty or an earlier workspace. `origin` describes the data that this run works from; it is recorded with
+    the outputs that later runs may take over.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, origin: Mapping | None = None):
+        self.spark, self.origin = spark, dict(origin or {})
         self.root = str(root).rstrip("/") if root else unused_folder(spark, "workspace")
         self.files = Files(spark, self.root)
         if not self.files.exists(self.path(_MARKER)):
@@ -41,6 +49,13 @@ class Workspace:
         """Whether all these tables were written to the end."""
         return all(self.files.is_complete(self.path(name)) for name in names)
 
+    def origin_of(self, name: str) -> dict | None:
+        return self.read_json(f"{name}/{_ORIGIN}")
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table is complete, and was made from the same data as this run works from."""
+        return self.origin_of(name) == self.origin
+
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise MissingInputError(f"No complete table at {self.path(name)}")
@@ -48,13 +63,23 @@ class Workspace:
 
     def read_or_empty(self, name: str, schema: str | StructType) -> DataFrame:
         """A table that grows piece by piece, and has no rows until its first piece is written."""
-        if not self.files.exists(self.path(name)):
+        return self.read_parts([name] if self.files.exists(self.path(name)) else [], schema)
+
+    def read_parts(self, names: Sequence[str], schema: str | StructType) -> DataFrame:
+        """These folders, of which there may be none, as one table."""
+        if not names:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(*map(self.path, names))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def versions(self, folder: str) -> list[int]:
+        """The numbered entries of a folder, newest first."""
+        return sorted((int(name) for name in self.files.children(self.path(folder)) if name.isdigit()), reverse=True)
+
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table in place of its earlier version and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.path(name), partitionBy=partition_by)
+        if name.startswith(_REUSED):
+            self.write_json(f"{name}/{_ORIGIN}", self.origin)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -76,5 +101,9 @@ class Workspace:
             return None
         return content if isinstance(content, dict) else None
 
+    def newest_json(self, folder: str) -> dict | None:
+        """The newest of a folder's numbered JSON files that was written to the end."""
+        return next(filter(None, (self.read_json(f"{folder}/{number}") for number in self.versions(folder))), None)
+
     def write_json(self, name: str, content: Mapping) -> None:
         self.files.write_text(self.path(name), json.dumps(content, indent=2))
