@@ -4,7 +4,6 @@ A plain window sends a whole group to one task. These operators range-partition
 work inside each slice, and add what the earlier slices hold, so a hot group spreads over the cluster.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +15,7 @@ from farelens.session import local_frame
 
 # Inputs counted to have at most this many rows make a single slice.
 ONE_SLICE_ROWS = 200_000
-ROWS_PER_SLICE = 2_000_000
+_HISTOGRAM_BITS = 12
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -36,17 +35,15 @@ def _sums(weights: Sequence[str], window: WindowSpec, *frames: str) -> dict[str,
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
     """Add, per weight `w`, `w_upto` (its sum over the group up to this row) and `w_total` (over all of it).
 
-    The input is computed once; the result can be read repeatedly without going back to the source.
+    The input is stored once, so the result can be read repeatedly without going back to the source.
     """
-    stored = checkpoint(rows.withColumn("_slice", F.lit(0)))
-    n_rows = stored.count()
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    if n_rows <= ONE_SLICE_ROWS:
+    if sliced.count() <= ONE_SLICE_ROWS:
         # One partition for so few rows spares the window, and the aggregates that follow it, their shuffles.
-        return stored.coalesce(1).withColumns(_sums(weights, in_slice, "upto", "total")).drop("_slice")
+        whole = sliced.coalesce(1).withColumn("_slice", F.lit(0))
+        return whole.withColumns(_sums(weights, in_slice, "upto", "total")).drop("_slice")
 
-    n_slices = max(4 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SLICE))
-    sliced = checkpoint(stored.repartitionByRange(n_slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     # As a struct, keys match in the join even where they are null. The second window sees one row per slice.
     part = F.struct(*keys, "_slice")
     offsets = (
@@ -97,3 +94,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     """Each group's first `count` rows with their rank. Spark trims every map task to `count` rows per group."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
+
+
+def value_at_rank(rows: DataFrame, column: str, rank: int) -> int:
+    """The `rank`th smallest value of an integer column, counted from 1, without sorting or shuffling the rows.
+
+    Each pass counts the values per coarse range, and the next reads only the range that holds the rank.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        coarse = F.shiftright(value, max(0, (high - low).bit_length() - _HISTOGRAM_BITS))
+        ranges = rows.where(value.between(low, high)).groupBy(coarse).agg(F.min(value), F.max(value), F.count("*"))
+        for _, low, high, size in sorted(ranges.collect()):
+            if rank <= size:
+                break
+            rank -= size
+    return low
