@@ -4,13 +4,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.codegen import end_compiled_stage
 from farelens.functions.errors import absolute_error, error_metrics
-from farelens.models.specs import ModelSpec
-from farelens.schema import TARGET
+from farelens.functions.numeric import uniform_draw
+from farelens.models.specs import SEED, ModelSpec
+from farelens.schema import ROW_ID, TARGET
+
+HELD_BACK_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,14 @@ class FareModel(ABC):
         return score_models([self], rows)[0]
 
 
+def is_held_back(rows: DataFrame) -> Column:
+    """Marks the training rows on which a fit with `early_stopping` judges its progress, and doesn't learn."""
+    held_back = uniform_draw(SEED, ROW_ID, purpose="early stopping") < HELD_BACK_SHARE
+    if rows.where(held_back).isEmpty() or rows.where(~held_back).isEmpty():
+        raise ValueError("There are too few rows to hold some back for early stopping")
+    return held_back
+
+
 def score_models(models: Sequence[FareModel], rows: DataFrame) -> list[Scores]:
     """Every model's errors against the target, from a single pass over the rows."""
     metrics = []

@@ -70,6 +70,8 @@ def solve(products: np.ndarray, penalty: float = 0.0, intercept_penalty: float |
     penalties = [penalty] * n_features + ([] if intercept_penalty is None else [intercept_penalty])
     size = len(penalties)
     curvature = products[:size, :size] + np.diag(penalties)
+    if not np.isfinite(curvature).all():
+        raise np.linalg.LinAlgError("The penalty or the features are too large to solve for")
     norms = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1.0))
     cutoff = np.finfo(float).eps if penalty else DEPENDENCY_CUTOFF
     scaled, *_ = np.linalg.lstsq(curvature / np.outer(norms, norms), products[:size, -1] / norms, rcond=cutoff)

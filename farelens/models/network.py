@@ -1,11 +1,12 @@
-"""A small rectified neural network, which MLlib lacks for regression, trained by parameter averaging.
+"""A small neural network, which MLlib lacks for regression, trained by parameter averaging.
 
 In every epoch each task starts from the shared parameters and runs Adam through its own shuffled partition;
 Spark then averages the results by the partitions' weights. An epoch is one pass over all rows.
 """
 
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.models.base import FareModel
+from farelens.models.base import FareModel, is_held_back
 from farelens.models.specs import SEED, ModelSpec
 from farelens.operators.array_sums import Blocks, count_wide_columns, sum_over_tasks
 from farelens.operators.distributions import cumulate, percentile
@@ -25,15 +26,22 @@ from farelens.schema import TARGET
 # Tasks carry this module's few NumPy functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Inputs are clipped to these percentiles: a few impossible distances would otherwise flatten all real ones.
-CLIP_PERCENTILES = (0.001, 0.999)
+# Inputs are scaled by the span of these percentiles: a few impossible distances would otherwise flatten all real ones.
+SPAN_PERCENTILES = (0.001, 0.999)
 ADAM_DECAYS = (0.9, 0.999)
-SMALLEST_BATCH, LARGEST_BATCH, STEPS_PER_EPOCH = 32, 1024, 1000
+# With `early_stopping`, training ends after this many epochs in a row without a gain on the held-back rows.
+PATIENCE = 2
+# Each activation, and its derivative in terms of its output.
+ACTIVATIONS = {
+    "relu": (lambda linear: np.maximum(linear, 0), lambda output: output > 0),
+    "tanh": (np.tanh, lambda output: 1 - output**2),
+}
 
 
-def _normalise(inputs: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    low, middle, high = ranges
-    return (np.clip(inputs, low, high) - middle) / np.where(high > low, (high - low) / 2, 1.0)
+def _normalise(inputs: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Nearly linear for usual values and logarithmic beyond, so outliers are tamed but stay in order."""
+    middle, spread = scales
+    return np.arcsinh((inputs - middle) / spread)
 
 
 def _layers(parameters: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
@@ -43,21 +51,23 @@ def _layers(parameters: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
-def _activations(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+def _activations(layers: Sequence[np.ndarray], activation: str, inputs: np.ndarray) -> list[np.ndarray]:
     values = [inputs]
     for depth, layer in enumerate(layers, 1):
         linear = values[-1] @ layer[:-1] + layer[-1]
-        values.append(linear if depth == len(layers) else np.maximum(linear, 0))
+        values.append(linear if depth == len(layers) else ACTIVATIONS[activation][0](linear))
     return values
 
 
-def _gradient(layers: Sequence[np.ndarray], inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _gradient(
+    layers: Sequence[np.ndarray], activation: str, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """The gradient of half the weighted mean squared error, flat like the parameters."""
-    *below, outputs = _activations(layers, inputs)
+    *below, outputs = _activations(layers, activation, inputs)
     slope, parts = (outputs - targets) * weights / weights.sum(), []
     for layer, values in zip(reversed(layers), reversed(below)):
         parts.append(np.append(values.T @ slope, slope.sum(axis=0)))
-        slope = (slope @ layer[:-1].T) * (values > 0)
+        slope = (slope @ layer[:-1].T) * ACTIVATIONS[activation][1](values)
     return np.concatenate(parts[::-1])
 
 
@@ -67,17 +77,18 @@ def _widths(spec: ModelSpec, features: Sequence[str]) -> tuple[int, ...]:
 
 @dataclass(frozen=True, eq=False)
 class NetworkModel(FareModel):
-    """`ranges` holds each feature's lower clip, median and upper clip."""
+    """`scales` holds each feature's median and spread."""
 
-    ranges: np.ndarray
+    scales: np.ndarray
     parameters: np.ndarray
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        layers, ranges = _layers(self.parameters, _widths(self.spec, self.features)), self.ranges
+        layers, scales = _layers(self.parameters, _widths(self.spec, self.features)), self.scales
+        activation = self.spec["nn_activation"]
 
         @F.pandas_udf("double")
         def forward(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(_activations(layers, _normalise(inputs.to_numpy(float), ranges))[-1][:, 0])
+            return pd.Series(_activations(layers, activation, _normalise(inputs.to_numpy(float), scales))[-1][:, 0])
 
         return rows.withColumn(output, forward(F.struct(*self.features)))
 
@@ -85,30 +96,28 @@ class NetworkModel(FareModel):
         return None
 
     def export(self, folder: str) -> dict:
-        return {"ranges": self.ranges.tolist(), "parameters": self.parameters.tolist()}
+        return {"scales": self.scales.tolist(), "parameters": self.parameters.tolist()}
 
     @classmethod
     def restore(cls, spec: ModelSpec, features: tuple[str, ...], parameters: dict, folder: str) -> "NetworkModel":
-        return cls(spec, features, np.array(parameters["ranges"]), np.array(parameters["parameters"]))
+        return cls(spec, features, np.array(parameters["scales"]), np.array(parameters["parameters"]))
 
 
-def _input_ranges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Each feature's lower clip, median and upper clip. A rare flag, which clipping would erase, stays whole."""
-    low, high = CLIP_PERCENTILES
+def _input_scales(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Each feature's median and half its span. A rare flag or a constant, which has no span, is left unscaled."""
+    low, high = SPAN_PERCENTILES
     counts = cumulate(count_wide_columns(rows, features), ["position"])
-    marks = counts.groupBy("position").agg(*map(percentile, (0, low, 0.5, high, 1))).collect()
-    _, smallest, lower, middle, upper, largest = np.array(sorted(marks)).T
-    return np.where(lower < upper, [lower, middle, upper], [smallest, middle, largest])
+    marks = counts.groupBy("position").agg(*map(percentile, (low, 0.5, high))).collect()
+    _, lower, middle, upper = np.array(sorted(marks)).T
+    return np.array([middle, np.where(lower < upper, (upper - lower) / 2, 1.0)])
 
 
-def fit_network(
-    spec: ModelSpec, shuffled: DataFrame, n_rows: int, features: Sequence[str], weight: str
-) -> NetworkModel:
-    """Train on stored rows that are spread at random over and within partitions."""
+def _epochs(spec: ModelSpec, shuffled: DataFrame, features: Sequence[str], weight: str) -> Iterator[NetworkModel]:
+    """The model after each epoch."""
     widths, epochs = _widths(spec, features), spec["nn_epochs"]
-    ranges, target = _input_ranges(shuffled, features), Scaler.fit(shuffled, [TARGET])
+    scales, target = _input_scales(shuffled, features), Scaler.fit(shuffled, [TARGET])
     target_mean, target_spread = target.means[TARGET], target.scales[TARGET]
-    batch_size = int(np.clip(n_rows // STEPS_PER_EPOCH, SMALLEST_BATCH, LARGEST_BATCH))
+    batch_size, activation = spec["nn_batch_size"], spec["nn_activation"]
 
     def run_epoch(start: np.ndarray, rate: float) -> np.ndarray:
         def descend(blocks: Blocks) -> Blocks:
@@ -116,11 +125,11 @@ def fit_network(
             layers, moments = _layers(local, widths), np.zeros((2, len(start)))
             decays = np.array(ADAM_DECAYS)[:, None]
             for _, block in blocks:
-                inputs, targets = _normalise(block[:, :-2], ranges), (block[:, -2:-1] - target_mean) / target_spread
+                inputs, targets = _normalise(block[:, :-2], scales), (block[:, -2:-1] - target_mean) / target_spread
                 total_weight += block[:, -1].sum()
                 for first in range(0, len(block), batch_size):
                     batch, step = slice(first, first + batch_size), step + 1
-                    gradient = _gradient(layers, inputs[batch], targets[batch], block[batch, -1:])
+                    gradient = _gradient(layers, activation, inputs[batch], targets[batch], block[batch, -1:])
                     moments = decays * moments + (1 - decays) * [gradient, gradient**2]
                     mean, square = moments / (1 - decays**step)
                     local -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -134,8 +143,23 @@ def fit_network(
     parameters = np.concatenate(initial)
     for epoch in range(epochs):
         parameters = run_epoch(parameters, spec["nn_learning_rate"] * (1 - epoch / epochs))
-    # The network learned the standardised target; undoing that in its last layer makes it predict dollars.
-    last_layer = _layers(parameters, widths)[-1]
-    last_layer *= target_spread
-    last_layer[-1] += target_mean
-    return NetworkModel(spec, tuple(features), ranges, parameters)
+        # The network learns the standardised target; undoing that in its last layer makes it predict dollars.
+        in_dollars = parameters.copy()
+        last_layer = _layers(in_dollars, widths)[-1]
+        last_layer *= target_spread
+        last_layer[-1] += target_mean
+        yield NetworkModel(spec, tuple(features), scales, in_dollars)
+
+
+def fit_network(spec: ModelSpec, shuffled: DataFrame, features: Sequence[str], weight: str) -> NetworkModel:
+    """Train on stored rows that are spread at random over and within partitions."""
+    if not spec["early_stopping"]:
+        *_, model = _epochs(spec, shuffled, features, weight)
+        return model
+    held_back, best, best_error, best_epoch = is_held_back(shuffled), None, math.inf, 0
+    for epoch, model in enumerate(_epochs(spec, shuffled.where(~held_back), features, weight)):
+        if (error := model.score(shuffled.where(held_back)).rmse) < best_error or best is None:
+            best, best_error, best_epoch = model, error, epoch
+        elif epoch - best_epoch >= PATIENCE:
+            break
+    return best

@@ -1,5 +1,7 @@
 """Model families and their settings."""
 
+import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,27 +25,41 @@ FAMILY_DEFAULTS = {
         "max_depth": 5,
         "learning_rate": 0.1,
         "min_samples_leaf": 50,
-        "early_stopping": True,
+        "early_stopping": False,
+    },
+    "neural_network": {
+        "nn_hidden_layers": (32,),
+        "nn_activation": "relu",
+        "nn_epochs": 10,
+        "nn_batch_size": 32,
+        "nn_learning_rate": 0.01,
+        "early_stopping": False,
     },
-    "neural_network": {"nn_hidden_layers": (32,), "nn_epochs": 10, "nn_learning_rate": 0.01},
 }
+# Settings that a config may name for a family, but that have only this value here.
+_FIXED = {"gradient_boosting": {"l2_regularization": 0}}
+_CHOICES = {"nn_activation": ("relu", "tanh"), "max_features": ("all", "sqrt", "log2", "onethird")}
+_LARGEST = {"max_depth": DEEPEST_TREE, "learning_rate": 2}
 _MAY_BE_ZERO = ("alpha", "svm_epsilon")
 # What a setting means when a config sets it to null.
 _UNLIMITED = {"max_depth": DEEPEST_TREE, "max_features": "all"}
+# A number of features, or a share of them.
+_FEATURE_AMOUNT = re.compile(r"[1-9][0-9]*|0\.[0-9]*[1-9][0-9]*|1\.0")
 
 
 def _checked(name: str, value, default):
     """The value in the type of the setting's default; raises ValueError if it makes no sense there."""
     if value is None:
         return _UNLIMITED.get(name, default)
-    if isinstance(default, str):
+    if value in _CHOICES.get(name, ()) or (name == "max_features" and _FEATURE_AMOUNT.fullmatch(str(value))):
         return str(value)
     if isinstance(default, tuple) and isinstance(value, list | tuple):
         return tuple(_checked(name, item, default[0]) for item in value)
     if isinstance(default, bool) and isinstance(value, bool):
         return value
     is_number = type(default) in (int, float) and type(value) in (int, float)
-    if is_number and type(default)(value) == value and (value > 0 or (value == 0 and name in _MAY_BE_ZERO)):
+    in_range = is_number and math.isfinite(value) and 0 <= value <= _LARGEST.get(name, math.inf)
+    if in_range and type(default)(value) == value and (value > 0 or name in _MAY_BE_ZERO):
         return type(default)(value)
     raise ValueError(f"{value!r} is not a valid {name}")
 
@@ -59,6 +75,9 @@ class ModelSpec:
     def of(cls, family: str, /, **settings) -> "ModelSpec":
         if not isinstance(family, str) or family not in FAMILY_DEFAULTS:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILY_DEFAULTS)}")
+        for name, only in _FIXED.get(family, {}).items():
+            if settings.get(name) not in (None, only):
+                raise ValueError(f"{family} supports no {name} but {only}")
         defaults = FAMILY_DEFAULTS[family]
         chosen = {name: _checked(name, settings.get(name, default), default) for name, default in defaults.items()}
         return cls(family, tuple(chosen.items()))

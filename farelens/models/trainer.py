@@ -3,22 +3,24 @@
 import logging
 import math
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 from itertools import accumulate
 from statistics import fmean
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.models.base import FareModel, Scores
+from farelens.models.base import FareModel, Scores, score_models
 from farelens.models.linear import fit_linear_models, score_by_group
 from farelens.models.network import fit_network
+from farelens.models.resources import concurrent_fits, partitions_for
 from farelens.models.specs import LINEAR_FAMILIES, TREE_FAMILIES, ModelSpec
 from farelens.models.trees import fit_trees, tree_input
-from farelens.operators.ordering import with_position
+from farelens.operators.ordering import value_at_rank
 from farelens.schema import ROW_ID
 from farelens.scratch import checkpoint
 from farelens.session import run_concurrently
@@ -26,16 +28,20 @@ from farelens.session import run_concurrently
 logger = logging.getLogger(__name__)
 
 FOLDS = 3
-LARGEST_PARTITION_ROWS = 2_000_000
 
+FoldScores = dict[tuple[ModelSpec, int], Scores]
 
-def _partitions_for(n_rows: int) -> int:
-    """Iterative fits launch many jobs, so small data gets few partitions; the cluster's size plays no part."""
-    return math.ceil(max(math.sqrt(n_rows) / 64, n_rows / LARGEST_PARTITION_ROWS))
+
+def _sharing_a_fit(specs: Iterable[ModelSpec]) -> list[list[ModelSpec]]:
+    """Groups of specs that differ only in their number of trees, the largest first: the others are its first trees."""
+    groups = defaultdict(list)
+    for spec in sorted(specs, key=lambda spec: -spec.config.get("n_estimators", 0)):
+        groups[ModelSpec.from_config(spec.config | {"n_estimators": 1})].append(spec)
+    return list(groups.values())
 
 
 def _mean_over_folds(folds: Sequence[Scores]) -> Scores:
-    if any(fold.mae is None for fold in folds):
+    if any(fold.mae is None or not math.isfinite(fold.rmse) for fold in folds):
         return Scores()
     return Scores(
         n_trips=sum(fold.n_trips for fold in folds),
@@ -63,52 +69,67 @@ class Trainer:
     @cached_property
     def fold(self) -> Column:
         """Each row's fold: contiguous runs of row ids, the first ones a row longer where sizes can't be equal."""
-        ends = list(accumulate(self.n_rows // FOLDS + (number < self.n_rows % FOLDS) for number in range(FOLDS - 1)))
-        placed = with_position(self.rows.select(ROW_ID), [ROW_ID], "position")
-        last_ids = [row[ROW_ID] for row in placed.where(F.col("position").isin(ends)).collect()]
+        ends = accumulate(self.n_rows // FOLDS + (number < self.n_rows % FOLDS) for number in range(FOLDS - 1))
+        searches = [partial(value_at_rank, self.rows, ROW_ID, end) for end in ends]
+        last_ids = run_concurrently(self.rows.sparkSession, searches)
         return F.expr(" + ".join(f"IF({ROW_ID} > {last_id}, 1, 0)" for last_id in last_ids))
 
     def fit(self, spec: ModelSpec) -> FareModel:
         if spec.family in LINEAR_FAMILIES:
             return fit_linear_models([(spec, None)], self.rows, self.features, self.weight)[0]
-        return self._fit_iteratively(spec, F.lit(True), self.n_rows)
+        return self._fit_iteratively(spec, F.lit(True))
 
     def cross_validate(self, specs: Iterable[ModelSpec]) -> dict[ModelSpec, Scores]:
-        """The mean held-out errors of every distinct spec. One that can't be fitted gets empty scores."""
-        # Boosting takes longest, so it starts first.
-        distinct = sorted(dict.fromkeys(specs), key=lambda spec: spec.family != "gradient_boosting")
+        """The mean held-out errors of every distinct spec.
+
+        One whose settings can't be fitted gets empty scores. A failure of the cluster is raised, not blamed on a spec.
+        """
+        spark, distinct = self.rows.sparkSession, list(dict.fromkeys(specs))
         if self.n_rows < FOLDS:
             return dict.fromkeys(distinct, Scores())
-        fits = [(spec, number) for spec in distinct for number in range(FOLDS)]
-        linear = [(spec, number) for spec, number in fits if spec.family in LINEAR_FAMILIES]
-        others = [fit for fit in fits if fit not in linear]
-        tasks = [partial(self._hold_out_linear, linear, self.fold), *(partial(self._hold_out, *fit) for fit in others)]
-        linear_scores, *other_scores = run_concurrently(self.rows.sparkSession, tasks)
-        scores = dict(zip(linear + others, linear_scores + other_scores))
+        linear = [spec for spec in distinct if spec.family in LINEAR_FAMILIES]
+        groups = _sharing_a_fit(spec for spec in distinct if spec not in linear)
+        # Boosting takes longest, so it starts first.
+        groups.sort(key=lambda group: group[0].family != "gradient_boosting")
+        tasks = [partial(self._hold_out_linear, linear, self.fold)]
+        tasks += [partial(self._hold_out, group, number) for group in groups for number in range(FOLDS)]
+        scores = defaultdict(Scores)
+        for found in run_concurrently(spark, tasks, concurrent_fits(spark)):
+            scores |= found
         return {spec: _mean_over_folds([scores[spec, number] for number in range(FOLDS)]) for spec in distinct}
 
-    def _hold_out_linear(self, fits: Sequence[tuple[ModelSpec, int]], fold: Column) -> list[Scores]:
-        if not fits:
-            return []
-        scores = score_by_group(fit_linear_models(fits, self.rows, self.features, self.weight, fold), self.rows, fold)
-        return [scores[held_out][place] for place, (_, held_out) in enumerate(fits)]
-
-    def _hold_out(self, spec: ModelSpec, number: int) -> Scores:
+    def _hold_out_linear(self, specs: Sequence[ModelSpec], fold: Column) -> FoldScores:
+        """All specs share their passes. If one has no solution, they are fitted one by one to find which."""
+        if not (fits := [(spec, number) for spec in specs for number in range(FOLDS)]):
+            return {}
+        try:
+            models = fit_linear_models(fits, self.rows, self.features, self.weight, fold)
+        except np.linalg.LinAlgError as error:
+            if len(specs) > 1:
+                return {fit: scores for spec in specs for fit, scores in self._hold_out_linear([spec], fold).items()}
+            logger.warning("Could not fit %s: %s", specs[0].config, error)
+            return {}
+        scores = score_by_group(models, self.rows, fold)
+        return {(spec, held_out): scores[held_out][place] for place, (spec, held_out) in enumerate(fits)}
+
+    def _hold_out(self, group: Sequence[ModelSpec], number: int) -> FoldScores:
         try:
-            model = self._fit_iteratively(spec, self.fold != number, self.n_rows - self.n_rows // FOLDS)
-            return model.score(self.rows.where(self.fold == number))
-        except (PySparkException, Py4JJavaError) as error:
-            logger.warning("Could not fit %s: %s", spec.config, error)
-            return Scores()
-
-    def _fit_iteratively(self, spec: ModelSpec, included: Column, n_rows: int) -> FareModel:
-        if not n_rows:
+            largest = self._fit_iteratively(group[0], self.fold != number)
+        except (IllegalArgumentException, ValueError) as error:
+            logger.warning("Could not fit %s: %s", group[0].config, error)
+            return {}
+        models = [largest, *(largest.shortened(spec) for spec in group[1:])]
+        scores = score_models(models, self.rows.where(self.fold == number))
+        return {(spec, number): each for spec, each in zip(group, scores)}
+
+    def _fit_iteratively(self, spec: ModelSpec, included: Column) -> FareModel:
+        if not self.n_rows:
             raise ValueError(f"There are no rows to fit {spec.family} on")
         if spec.family in TREE_FAMILIES:
             vectors = self._shuffled("vectors", partial(tree_input, features=self.features, weight=self.weight))
-            return fit_trees(spec, vectors.where(included), n_rows, self.features)
+            return fit_trees(spec, vectors.where(included), self.features)
         columns = self._shuffled("columns", lambda rows: rows)
-        return fit_network(spec, columns.where(included), n_rows, self.features, self.weight)
+        return fit_network(spec, columns.where(included), self.features, self.weight)
 
     def _shuffled(self, form: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows in a random layout that depends on their ids alone, stored.
@@ -118,6 +139,6 @@ class Trainer:
         """
         with self._inputs_lock:
             if form not in self._inputs:
-                spread = self.rows.repartition(_partitions_for(self.n_rows), ROW_ID)
+                spread = self.rows.repartition(partitions_for(self.rows.sparkSession, self.n_rows), ROW_ID)
                 self._inputs[form] = checkpoint(convert(spread.sortWithinPartitions(F.xxhash64(ROW_ID), ROW_ID)))
             return self._inputs[form]

@@ -1,29 +1,34 @@
 """Regression trees, forests and boosted trees, grown by Spark MLlib."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.numeric import uniform_draw
-from farelens.models.base import FareModel
+from farelens.functions.numeric import sql_double, uniform_draw
+from farelens.models.base import FareModel, is_held_back
+from farelens.models.resources import concurrent_fits, partitions_for
 from farelens.models.specs import SEED, ModelSpec
 from farelens.schema import ROW_ID, TARGET
+from farelens.scratch import scratch_table
+from farelens.session import run_concurrently
 
 SPLIT_CANDIDATES = 128
-# Each tree of a forest grows on this share of the rows, but never on so few that it could get none.
+# Each tree of a forest draws every row this many times on average.
 FOREST_SAMPLE_RATE = 0.01
-FEWEST_FOREST_DRAWS = 20
-# Boosting holds back this share of the rows and stops when a tree lowers their error by less than the tolerance.
-HELD_BACK_SHARE = 0.1
-STOPPING_TOLERANCE = 1e-3
-FEWEST_ROWS_TO_HOLD_BACK = 1000
+# Trees deeper than this remember each row's node, and have room to split more nodes per pass.
+SHALLOW_DEPTH, DEEP_TREE_MEMORY_MB = 10, 512
 
 _VECTOR, _WEIGHT, _HELD_BACK = "_vector", "_weight", "_held_back"
 
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
 
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'coalesce({name}, 0D)' for name in features)})"))
@@ -31,28 +36,50 @@ def _vector(features: Sequence[str]) -> Column:
 
 def tree_input(rows: DataFrame, features: Sequence[str], weight: str) -> DataFrame:
     """Training rows in the form that `fit_trees` takes."""
-    return rows.select(
-        ROW_ID,
-        TARGET,
-        _vector(features).alias(_VECTOR),
-        F.expr(weight).cast("double").alias(_WEIGHT),
-        (uniform_draw(SEED, ROW_ID, purpose="early stopping") < HELD_BACK_SHARE).alias(_HELD_BACK),
-    )
+    return rows.select(ROW_ID, TARGET, _vector(features).alias(_VECTOR), F.expr(weight).cast("double").alias(_WEIGHT))
+
+
+def _ensemble_of(sources: Sequence[Ensemble], n_trees: int) -> Ensemble | None:
+    """One model of the sources' first trees. MLlib offers the constructors for this only on the JVM side."""
+    if not n_trees:
+        return None
+    like, gateway = sources[0]._java_obj, SparkSession.active().sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
+    trees[:] = [tree for source in sources for tree in source._java_obj.trees()][:n_trees]
+    if isinstance(sources[0], GBTRegressionModel):
+        weights = like.treeWeights()[:n_trees]
+        joined = GBTRegressionModel(regression.GBTRegressionModel(like.uid(), trees, weights, like.numFeatures()))
+    else:
+        forest = regression.RandomForestRegressionModel(like.uid(), trees, like.numFeatures())
+        joined = RandomForestRegressionModel(forest)
+        joined.set(joined.numTrees, n_trees)
+    return joined.setFeaturesCol(_VECTOR)
 
 
 @dataclass(frozen=True, eq=False)
 class TreeModel(FareModel):
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
+    """A single tree, or boosted ones."""
+
+    ensemble: Ensemble | None
 
     def predict(self, rows: DataFrame, output: str = "predicted", leaves: str = "") -> DataFrame:
         """If `leaves` names a column, it gets the vector of leaf numbers, one per tree."""
-        columns = {self.ensemble.predictionCol: output, self.ensemble.leafCol: leaves}
-        scored = self.ensemble.transform(rows.withColumn(_VECTOR, _vector(self.features)), columns)
+        scored = self._transform(rows.withColumn(_VECTOR, _vector(self.features)), output, leaves)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in self.features)
         return scored.withColumn(output, F.expr(f"IF({complete}, {output}, NULL)")).drop(_VECTOR)
 
+    def _transform(self, vectors: DataFrame, output: str, leaves: str) -> DataFrame:
+        return self.ensemble.transform(vectors, {self.ensemble.predictionCol: output, self.ensemble.leafCol: leaves})
+
+    def shortened(self, spec: ModelSpec) -> "TreeModel":
+        """What fitting a spec that differs only in having fewer `n_estimators` would give."""
+        n_trees = min(spec["n_estimators"], self.ensemble.getNumTrees)
+        return replace(self, spec=spec, ensemble=_ensemble_of([self.ensemble], n_trees))
+
     def importances(self) -> dict[str, float]:
-        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
+        shares = self.ensemble.featureImportances.toArray().tolist() if self.ensemble else [0.0] * len(self.features)
+        return dict(zip(self.features, shares))
 
     def export(self, folder: str) -> dict:
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")
@@ -64,29 +91,95 @@ class TreeModel(FareModel):
         return cls(spec, features, kind.load(f"{folder}/ensemble"))
 
 
-def _estimator(spec: ModelSpec, n_rows: int) -> GBTRegressor | RandomForestRegressor:
-    shared = {
+@dataclass(frozen=True, eq=False)
+class ForestModel(TreeModel):
+    """`roots` has, for each tree, its value if it is a lone root, and None if it is the next one of `ensemble`."""
+
+    roots: tuple[float | None, ...]
+
+    def _transform(self, vectors: DataFrame, output: str, leaves: str) -> DataFrame:
+        grown = super()._transform(vectors, output, leaves) if self.ensemble else vectors.withColumn(output, F.lit(0.0))
+        total = f"{self.roots.count(None)} * {output} + {sql_double(sum(filter(None, self.roots)))}"
+        return grown.withColumn(output, F.expr(f"({total}) / {len(self.roots)}"))
+
+    def shortened(self, spec: ModelSpec) -> "ForestModel":
+        roots = self.roots[: spec["n_estimators"]]
+        return ForestModel(spec, self.features, _ensemble_of([self.ensemble], roots.count(None)), roots)
+
+    def export(self, folder: str) -> dict:
+        return (super().export(folder) if self.ensemble else {}) | {"roots": self.roots}
+
+    @classmethod
+    def restore(cls, spec: ModelSpec, features: tuple[str, ...], parameters: dict, folder: str) -> "ForestModel":
+        roots = tuple(parameters["roots"])
+        ensemble = RandomForestRegressionModel.load(f"{folder}/ensemble") if None in roots else None
+        return cls(spec, features, ensemble, roots)
+
+
+def _tree_settings(spec: ModelSpec) -> dict:
+    for_depth = {"cacheNodeIds": True, "maxMemoryInMB": DEEP_TREE_MEMORY_MB}
+    return (for_depth if spec["max_depth"] > SHALLOW_DEPTH else {}) | {
         "featuresCol": _VECTOR,
         "labelCol": TARGET,
         "weightCol": _WEIGHT,
         "maxDepth": spec["max_depth"],
         "minInstancesPerNode": spec["min_samples_leaf"],
         "maxBins": SPLIT_CANDIDATES,
-        "seed": SEED,
     }
-    if spec.family == "gradient_boosting":
-        # MLlib fits each tree to twice the residuals, so half the step corrects `learning_rate` of the error.
-        booster = GBTRegressor(maxIter=spec["n_estimators"], stepSize=spec["learning_rate"] / 2, **shared)
-        if spec["early_stopping"] and n_rows >= FEWEST_ROWS_TO_HOLD_BACK:
-            booster.setParams(validationIndicatorCol=_HELD_BACK, validationTol=STOPPING_TOLERANCE)
-        return booster
-    forest = RandomForestRegressor(featureSubsetStrategy=spec["max_features"], **shared)
-    if spec.family == "decision_tree":
-        # MLlib's plain tree always tries every feature; a forest of one tree on all rows can try a subset.
-        return forest.setNumTrees(1).setBootstrap(False)
-    rate = min(1.0, max(FOREST_SAMPLE_RATE, FEWEST_FOREST_DRAWS / n_rows))
-    return forest.setNumTrees(spec["n_estimators"]).setSubsamplingRate(rate)
-
-
-def fit_trees(spec: ModelSpec, vectors: DataFrame, n_rows: int, features: Sequence[str]) -> TreeModel:
-    return TreeModel(spec, tuple(features), _estimator(spec, n_rows).fit(vectors))
+
+
+def _boost(spec: ModelSpec, vectors: DataFrame) -> GBTRegressionModel:
+    """Runs all rounds. With `early_stopping`, it stops at the first tree that makes the held-back rows' error worse."""
+    # MLlib fits each tree to twice the residuals, so half the step corrects `learning_rate` of the error.
+    rounds = {"maxIter": spec["n_estimators"], "stepSize": spec["learning_rate"] / 2}
+    booster = GBTRegressor(seed=SEED, **rounds, **_tree_settings(spec))
+    if spec["early_stopping"]:
+        booster.setParams(validationIndicatorCol=_HELD_BACK, validationTol=0.0)
+        vectors = vectors.withColumn(_HELD_BACK, is_held_back(vectors))
+    return booster.fit(vectors)
+
+
+def _grow(spec: ModelSpec, vectors: DataFrame, seed: int) -> RandomForestRegressionModel:
+    """One tree on all the rows. MLlib's plain tree always tries every feature; a forest of one can try a subset."""
+    forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=seed, **_tree_settings(spec))
+    return forest.setFeatureSubsetStrategy(spec["max_features"]).fit(vectors)
+
+
+def _draws(vectors: DataFrame, n_trees: int) -> DataFrame:
+    """Every row as often as each `tree` draws it: a Poisson count, read off a hash of row and tree."""
+    rate = FOREST_SAMPLE_RATE
+    # Eight or more draws of one row are less likely than a double can tell from never.
+    at_most = list(accumulate(math.exp(-rate) * rate**count / math.factorial(count) for count in range(8)))
+    return (
+        vectors.withColumn("tree", F.explode(F.lit(list(range(n_trees)))))
+        .withColumn("draw", uniform_draw(SEED, ROW_ID, "tree", purpose="forest"))
+        .where(F.col("draw") >= at_most[0])
+        .withColumn("copy", F.explode(F.filter(F.lit(at_most), lambda edge: F.col("draw") >= edge)))
+        .select(TARGET, _VECTOR, _WEIGHT, "tree")
+    )
+
+
+def _fit_forest(spec: ModelSpec, vectors: DataFrame, features: tuple[str, ...]) -> ForestModel:
+    """All draws come from one scan, and each tree then reads only its own.
+
+    A draw too small for two leaves is a lone root with its mean; an empty one takes the mean of all rows.
+    """
+    spark, mean = vectors.sparkSession, F.expr(f"sum({TARGET} * {_WEIGHT}) / sum({_WEIGHT})")
+    draws = scratch_table(_draws(vectors, spec["n_estimators"]), partition_by="tree")
+    drawn = sorted(draws.groupBy("tree").agg(F.count("*"), mean).collect())
+    roots = [vectors.agg(mean).first()[0] if len(drawn) < spec["n_estimators"] else None] * spec["n_estimators"]
+    growths = []
+    for tree, n_rows, own_mean in drawn:
+        roots[tree] = own_mean if n_rows < 2 * spec["min_samples_leaf"] else None
+        if roots[tree] is None:
+            own = draws.where(F.col("tree") == tree).coalesce(partitions_for(spark, n_rows))
+            growths.append(partial(_grow, spec, own, SEED + tree))
+    trees = run_concurrently(spark, growths, concurrent_fits(spark))
+    return ForestModel(spec, features, _ensemble_of(trees, len(trees)), tuple(roots))
+
+
+def fit_trees(spec: ModelSpec, vectors: DataFrame, features: Sequence[str]) -> TreeModel:
+    if spec.family == "random_forest":
+        return _fit_forest(spec, vectors, tuple(features))
+    ensemble = _boost(spec, vectors) if spec.family == "gradient_boosting" else _grow(spec, vectors, SEED)
+    return TreeModel(spec, tuple(features), ensemble)
