@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.features.steps import Step
+from farelens.features.steps import Step, step
 from farelens.functions.geo import haversine_miles
 from farelens.functions.missing import UNKNOWN, text_or_null
 from farelens.functions.numeric import double
@@ -13,6 +13,7 @@ from farelens.session import run_concurrently
 from farelens.sources.zones import ZoneTables
 
 TRIP_ENDS = {"pickup": PICKUP_ZONE, "dropoff": DROPOFF_ZONE}
+AREA_COLUMNS = tuple(f"{end}_areas" for end in TRIP_ENDS)
 
 # The fixed vocabularies of boroughs (boro) and service zones (sz) that get an indicator column.
 VOCABULARIES = {
@@ -48,14 +49,16 @@ def area_step(zones: DataFrame) -> Step:
     areas = broadcast_if_small(named.selectExpr("locationid", f"{' + '.join(bits)} AS areas"))
     unlisted = sum(1 << _AREAS.index((kind, UNKNOWN)) for kind in VOCABULARIES)
 
+    @step(needs=[PICKUP_ZONE, DROPOFF_ZONE], adds=AREA_COLUMNS)
     def add_areas(trips: DataFrame) -> DataFrame:
         for end, zone in TRIP_ENDS.items():
             trips = look_up(trips, F.col(zone), areas, end)
-        return trips.fillna({f"{end}_areas": unlisted for end in TRIP_ENDS})
+        return trips.fillna(dict.fromkeys(AREA_COLUMNS, unlisted))
 
     return add_areas
 
 
+@step(needs=AREA_COLUMNS, adds=INDICATORS)
 def add_area_indicators(trips: DataFrame) -> DataFrame:
     """24 indicators whose names never depend on the data. A word outside the vocabulary sets none."""
     return trips.selectExpr("*", *(f"{bit} AS {name}" for name, bit in INDICATORS.items()))
@@ -99,6 +102,7 @@ def position_step(tables: ZoneTables) -> Step:
     )
     coordinates = {f"{end}_{axis}": fallback[axis] for end in TRIP_ENDS for axis in fallback}
 
+    @step(needs=[PICKUP_ZONE, DROPOFF_ZONE], adds=[*coordinates, "haversine_distance"])
     def add_positions(trips: DataFrame) -> DataFrame:
         if last_zone is None:
             return trips.withColumns(dict.fromkeys(coordinates, double(None)) | {"haversine_distance": double(0)})

@@ -11,9 +11,8 @@ from farelens.features.tariff import add_tariff
 from farelens.operators.stacking import stack_tables
 from farelens.quality.cleaning import clean_test, clean_train
 from farelens.schema import ROW_ID
-from farelens.sources.tables import read_table
+from farelens.sources.tables import open_workspace, read_table
 from farelens.sources.zones import ZoneTables
-from farelens.workspace import Workspace
 
 
 def _added_by(steps: Sequence[Step], trips: DataFrame) -> DataFrame:
@@ -55,12 +54,13 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Compute and store the mean and scale of each scaled feature over the training rows."""
     features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     train = clean_train(read_table(spark, data_dir, "trips"))
-    return sets.store_scaler(Workspace(spark, output_dir), features, train).to_frame(spark)
+    return sets.store_scaler(open_workspace(spark, data_dir, output_dir), features, train).to_frame(spark)
 
 
 def engineered_train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the scaled 43-feature training matrix with its target, and the scaler fitted on it."""
-    workspace, features = Workspace(spark, output_dir), sets.engineered_set(ZoneTables.read(spark, data_dir))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     train = clean_train(read_table(spark, data_dir, "trips"))
     sets.store_scaler(workspace, features, train)
     return sets.store_train_features(workspace, features, train)
@@ -71,7 +71,8 @@ def engineered_test_features(spark: SparkSession, data_dir: str, output_dir: str
 
     An `output_dir` without a scaler is refused. Without an `output_dir`, a new workspace gets its scaler first.
     """
-    workspace, features = Workspace(spark, output_dir), sets.engineered_set(ZoneTables.read(spark, data_dir))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     trips = read_table(spark, data_dir, "trips")
     if output_dir is None:
         sets.store_scaler(workspace, features, clean_train(trips))
@@ -80,6 +81,6 @@ def engineered_test_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def baseline_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the five-feature train and test sets against which feature engineering is measured."""
-    workspace, trips = Workspace(spark, output_dir), read_table(spark, data_dir, "trips")
+    workspace, trips = open_workspace(spark, data_dir, output_dir), read_table(spark, data_dir, "trips")
     train, test = sets.store_features(workspace, sets.baseline_set(), clean_train(trips), clean_test(trips))
     return stack_tables({"train": train, "test": test}, "split_name").select(ROW_ID, "split_name", *train.columns[1:])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from farelens import layout
 from farelens.features.geography import INDICATORS, add_area_indicators, area_step, position_step
 from farelens.features.steps import Step, add_calendar, add_target, apply_steps
-from farelens.features.tariff import ESTIMATE, add_tariff
+from farelens.features.tariff import CHARGES, ESTIMATE, add_tariff
 from farelens.functions.codegen import end_compiled_stage
 from farelens.operators.scaling import Scaler
 from farelens.schema import DISTANCE, DROPOFF_ZONE, PICKUP_ZONE, ROW_ID, TARGET
@@ -24,12 +24,7 @@ ENGINEERED_FEATURES = (
     "haversine_distance",
     "is_rush_hour",
     "time_of_day_bucket",
-    "est_base_fare",
-    "est_congestion_surcharge",
-    "est_extra",
-    "est_airport_fee",
-    "est_improvement_surcharge",
-    "est_mta_tax",
+    *CHARGES,
     ESTIMATE,
     *INDICATORS,
     "pickup_hour_sin",
@@ -89,8 +84,8 @@ def store_scaler(workspace: Workspace, feature_set: FeatureSet, clean_train: Dat
 
 
 def stored_or_fitted_scaler(workspace: Workspace, location: str, train_rows: DataFrame) -> Scaler:
-    """The engineered scaler at `location`, which is fitted on the unscaled `train_rows` only if none is there."""
-    if workspace.read_json(location) is None:
+    """The engineered scaler at `location`, fitted on the unscaled `train_rows` unless a current one is there."""
+    if not Scaler.is_current(workspace, location):
         fit_scaler(train_rows, ENGINEERED_FEATURES).save(workspace, location)
     return Scaler.load(workspace, location)
 
@@ -101,16 +96,40 @@ def _on_all_cores(trips: DataFrame) -> DataFrame:
     return trips.repartition(cores, ROW_ID) if trips.rdd.getNumPartitions() <= cores else trips
 
 
+def _table_scaler_file(feature_set: str, split: str) -> str:
+    return f"{layout.feature_table(feature_set, split)}/_scaler.json"
+
+
+def table_scaler(workspace: Workspace, split: str, feature_set: str = layout.ENGINEERED) -> Scaler:
+    """The scaler that a stored table's rows are under, whatever has been fitted since."""
+    return Scaler.load(workspace, _table_scaler_file(feature_set, split))
+
+
+def has_current_features(workspace: Workspace, split: str, feature_set: str) -> bool:
+    """Whether a table was made from this run's data, under a scaler that was fitted on that data too."""
+    return (
+        Scaler.is_current(workspace, layout.scaler_file(feature_set))
+        and Scaler.is_current(workspace, _table_scaler_file(feature_set, split))
+        and table_scaler(workspace, split, feature_set) == load_scaler(workspace, feature_set)
+    )
+
+
+def _store_scaled(workspace: Workspace, feature_set: str, split: str, unscaled: DataFrame) -> DataFrame:
+    scaler = load_scaler(workspace, feature_set)
+    stored = workspace.write(layout.feature_table(feature_set, split), scaler.transform(unscaled))
+    scaler.save(workspace, _table_scaler_file(feature_set, split))
+    return stored
+
+
 def store_train_features(workspace: Workspace, feature_set: FeatureSet, clean_train: DataFrame) -> DataFrame:
     """Store the learnable training rows under the stored scaler."""
-    rows = load_scaler(workspace, feature_set.name).transform(learnable(feature_set.derive(_on_all_cores(clean_train))))
-    return workspace.write(layout.feature_table(feature_set.name, "train"), rows)
+    rows = learnable(feature_set.derive(_on_all_cores(clean_train)))
+    return _store_scaled(workspace, feature_set.name, "train", rows)
 
 
 def store_test_features(workspace: Workspace, feature_set: FeatureSet, clean_test: DataFrame) -> DataFrame:
     """Store all test rows under the stored training scaler, so that they never influence it."""
-    rows = load_scaler(workspace, feature_set.name).transform(feature_set.derive(_on_all_cores(clean_test)))
-    return workspace.write(layout.feature_table(feature_set.name, "test"), rows)
+    return _store_scaled(workspace, feature_set.name, "test", feature_set.derive(_on_all_cores(clean_test)))
 
 
 def store_features(
@@ -125,5 +144,9 @@ def store_features(
     return tuple(run_concurrently(workspace.spark, writes))
 
 
-def read_features(workspace: Workspace, split: str, feature_set: str = layout.ENGINEERED) -> DataFrame:
-    return workspace.read(layout.feature_table(feature_set, split))
+def read_features(
+    workspace: Workspace, split: str, feature_set: str = layout.ENGINEERED, under: Scaler | None = None
+) -> DataFrame:
+    """A stored table, as it is or `under` the scaler of the model that is to read it."""
+    rows = workspace.read(layout.feature_table(feature_set, split))
+    return rows if under is None else under.take_over(rows, table_scaler(workspace, split, feature_set))

@@ -1,8 +1,9 @@
 """Feature steps that need nothing but the trip itself. A step takes a DataFrame and adds columns to it."""
 
 import math
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +13,43 @@ from farelens.schema import DISTANCE, DROPOFF, FARE, PICKUP, PICKUP_ZONE, TARGET
 
 Step = Callable[[DataFrame], DataFrame]
 
+CALENDAR_FEATURES = """pickup_hour day_of_week is_weekend is_holiday is_rush_hour time_of_day_bucket pickup_hour_sin
+    pickup_hour_cos""".split()
+
+
+@dataclass(frozen=True)
+class DeclaredStep:
+    """A step that says which columns it `needs` and which it `adds`, and refuses rows that lack what it needs."""
+
+    needs: tuple[str, ...]
+    adds: tuple[str, ...]
+    derive: Step
+
+    def __call__(self, trips: DataFrame) -> DataFrame:
+        present = {name.lower() for name in trips.columns}
+        if missing := [name for name in self.needs if name not in present]:
+            raise ValueError(f"{self.derive.__name__} needs {', '.join(missing)}, which no earlier step has added")
+        return self.derive(trips)
+
+
+def step(needs: Sequence[str], adds: Iterable[str]) -> Callable[[Step], DeclaredStep]:
+    return partial(DeclaredStep, tuple(needs), tuple(adds))
+
 
 def apply_steps(trips: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    return reduce(lambda rows, step: step(rows), steps, trips)
+    return reduce(lambda rows, derive: derive(rows), steps, trips)
 
 
 def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+@step(needs=["total_amount", "tip_amount"], adds=[TARGET])
 def add_target(trips: DataFrame) -> DataFrame:
     return trips.withColumn(TARGET, F.expr(FARE))
 
 
+@step(needs=[PICKUP], adds=CALENDAR_FEATURES)
 def add_calendar(trips: DataFrame) -> DataFrame:
     """Hour, weekday, flags and the hour on a circle. A null pickup is an off-peak, ordinary day."""
     return trips.withColumns(
@@ -41,19 +66,23 @@ def add_calendar(trips: DataFrame) -> DataFrame:
     )
 
 
+@step(needs=[PICKUP, DROPOFF], adds=["trip_duration_minutes"])
 def add_duration(trips: DataFrame) -> DataFrame:
     """Known only after the trip, so it serves analysis and is in no model's feature set."""
     return trips.withColumn("trip_duration_minutes", clock.minutes_between(PICKUP, DROPOFF))
 
 
+@step(needs=[DISTANCE, PICKUP], adds=["distance_x_time_of_day"])
 def add_distance_by_time_of_day(trips: DataFrame) -> DataFrame:
     return trips.withColumn("distance_x_time_of_day", F.col(DISTANCE) * clock.time_of_day(PICKUP))
 
 
+@step(needs=[PICKUP_ZONE, PICKUP], adds=["pickup_zone_x_hour"])
 def add_zone_by_hour(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_zone_x_hour", F.col(PICKUP_ZONE).cast("long") * F.hour(PICKUP))
 
 
+@step(needs=[DISTANCE, PICKUP], adds=["distance_x_rush_hour"])
 def add_distance_in_rush_hour(trips: DataFrame) -> DataFrame:
     return trips.withColumn("distance_x_rush_hour", F.when(clock.is_rush_hour(PICKUP), F.col(DISTANCE)).otherwise(0.0))
 

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.features.geography import TRIP_ENDS, area_bit
+from farelens.features.geography import AREA_COLUMNS, TRIP_ENDS, area_bit
+from farelens.features.steps import step
 from farelens.functions import clock
 from farelens.schema import DISTANCE, DROPOFF_ZONE, JFK, LAGUARDIA, NEWARK, PICKUP, PICKUP_ZONE
 
+CHARGES = (
+    "est_base_fare",
+    "est_congestion_surcharge",
+    "est_extra",
+    "est_airport_fee",
+    "est_improvement_surcharge",
+    "est_mta_tax",
+)
 ESTIMATE = "est_total_fare_without_tolls"
 
 # The tariff's amounts, in dollars.
@@ -24,8 +33,9 @@ IMPROVEMENT_SURCHARGE = 1.0
 TRANSIT_TAX = 0.5
 
 
+@step(needs=[PICKUP, DISTANCE, PICKUP_ZONE, DROPOFF_ZONE, *AREA_COLUMNS], adds=[*CHARGES, ESTIMATE])
 def add_tariff(trips: DataFrame) -> DataFrame:
-    """Add the six estimated charges and their sum. Needs the areas of `area_step`."""
+    """Add the six estimated charges and their sum."""
     in_manhattan = {end: f"{area_bit(end, 'boro', 'Manhattan')} = 1" for end in TRIP_ENDS}
     flat = f"{PICKUP_ZONE} = {JFK} AND {in_manhattan['dropoff']} OR {DROPOFF_ZONE} = {JFK} AND {in_manhattan['pickup']}"
     congested = " OR ".join(f"{in_manhattan[end]} AND {area_bit(end, 'sz', 'Yellow Zone')} = 1" for end in TRIP_ENDS)

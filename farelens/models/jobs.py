@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens import layout
-from farelens.features.sets import BASELINE_FEATURES, ENGINEERED_FEATURES, baseline_set, learnable, scorable
+from farelens.features.sets import (
+    BASELINE_FEATURES,
+    ENGINEERED_FEATURES,
+    baseline_set,
+    learnable,
+    read_features,
+    scorable,
+)
 from farelens.files import Files
 from farelens.functions.numeric import double
 from farelens.models import importance, tuning
@@ -17,14 +24,14 @@ from farelens.models.base import FareModel
 from farelens.models.linear import support_vector_objective
 from farelens.models.prerequisites import ensure_default_model, ensure_features
 from farelens.models.specs import CANDIDATES, SEED, ModelSpec
-from farelens.models.store import save_model
+from farelens.models.store import DEFAULT_MODEL, require_unseen_months, save_trained
 from farelens.models.trainer import Trainer
 from farelens.operators.sampling import stratified_sample
 from farelens.operators.stacking import stack_tables
 from farelens.quality.cleaning import clean_train
 from farelens.schema import ROW_ID, TARGET
 from farelens.session import local_frame, run_concurrently
-from farelens.sources.tables import read_table
+from farelens.sources.tables import open_workspace, read_table
 from farelens.workspace import Workspace
 
 RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0)
@@ -33,7 +40,7 @@ _ACTUAL = f"{TARGET} AS actual"
 
 def _fit_and_save(workspace: Workspace, spec: ModelSpec, train: DataFrame) -> FareModel:
     model = Trainer(train, ENGINEERED_FEATURES).fit(spec)
-    save_model(workspace, f"{layout.CANDIDATE_MODELS}/{spec.family}", model)
+    save_trained(workspace, f"{layout.CANDIDATE_MODELS}/{spec.family}", model)
     return model
 
 
@@ -44,18 +51,18 @@ def _fit_and_predict(workspace: Workspace, data_dir: str, spec: ModelSpec) -> Da
 
 def fit_linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save least-squares models on baseline and engineered features, to measure what engineering gains."""
-    workspace = Workspace(spark, output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
 
-    def fit_on(feature_set: str, features: Sequence[str], folder: str) -> tuple:
+    def fit_on(feature_set: str, features: Sequence[str]) -> tuple:
         train, test = ensure_features(workspace, data_dir, name=feature_set)
         model = Trainer(train, features).fit(CANDIDATES["linear_regression"])
-        save_model(workspace, f"{folder}/{model.spec.family}", model)
+        save_trained(workspace, f"{layout.candidate_models(feature_set)}/{model.spec.family}", model, feature_set)
         fitted, tested = run_concurrently(spark, [partial(model.score, train), partial(model.score, scorable(test))])
         return feature_set, fitted.n_trips, fitted.mae, fitted.rmse, tested.n_trips, tested.mae, tested.rmse
 
     fits = [
-        partial(fit_on, layout.BASELINE, BASELINE_FEATURES, layout.BASELINE_MODELS),
-        partial(fit_on, layout.ENGINEERED, ENGINEERED_FEATURES, layout.CANDIDATE_MODELS),
+        partial(fit_on, layout.BASELINE, BASELINE_FEATURES),
+        partial(fit_on, layout.ENGINEERED, ENGINEERED_FEATURES),
     ]
     schema = """feature_set string, n_train bigint, train_mae double, train_rmse double,
                 n_test bigint, test_mae double, test_rmse double"""
@@ -64,12 +71,12 @@ def fit_linear_regression(spark: SparkSession, data_dir: str, output_dir: str |
 
 def fit_ridge_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a ridge model with penalty 1, and predict every complete test trip."""
-    return _fit_and_predict(Workspace(spark, output_dir), data_dir, ModelSpec.of("ridge"))
+    return _fit_and_predict(open_workspace(spark, data_dir, output_dir), data_dir, ModelSpec.of("ridge"))
 
 
 def fit_linear_svr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a linear support-vector model that ignores errors within ten cents; return its coefficients."""
-    workspace = Workspace(spark, output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
     (train,) = ensure_features(workspace, data_dir, ["train"])
     model = _fit_and_save(workspace, CANDIDATES["svm"], train)
     n_train, objective = support_vector_objective(model, train)
@@ -80,7 +87,7 @@ def fit_linear_svr(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fit_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save one regression tree, and show the leaf in which every training and test trip lands."""
-    workspace = Workspace(spark, output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
     train, test = ensure_features(workspace, data_dir)
     model = _fit_and_save(workspace, CANDIDATES["decision_tree"], train)
     placed = model.predict(stack_tables({"train": train, "test": scorable(test)}, "split_name"), leaves="leaves")
@@ -90,7 +97,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a forest of 20 trees, and predict every complete test trip."""
-    return _fit_and_predict(Workspace(spark, output_dir), data_dir, CANDIDATES["random_forest"])
+    return _fit_and_predict(open_workspace(spark, data_dir, output_dir), data_dir, CANDIDATES["random_forest"])
 
 
 def fit_gradient_boosting(
@@ -101,19 +108,23 @@ def fit_gradient_boosting(
     `config_path` names a JSON file of other settings, such as the winning config of a search.
     """
     settings = json.loads(Files(spark, config_path).read_text(config_path)) if config_path else {}
-    return _fit_and_predict(Workspace(spark, output_dir), data_dir, ModelSpec.of("gradient_boosting", **settings))
+    spec = ModelSpec.of("gradient_boosting", **settings)
+    return _fit_and_predict(open_workspace(spark, data_dir, output_dir), data_dir, spec)
 
 
 def fit_neural_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a network with one hidden layer of 32 rectified units, and predict every complete test trip."""
-    return _fit_and_predict(Workspace(spark, output_dir), data_dir, ModelSpec.of("neural_network"))
+    return _fit_and_predict(open_workspace(spark, data_dir, output_dir), data_dir, ModelSpec.of("neural_network"))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank features by how much the boosted model's test R² falls when each is shuffled over all test trips."""
-    workspace = Workspace(spark, output_dir)
-    _, test = ensure_features(workspace, data_dir)
-    permuted = importance.permute_features(ensure_default_model(workspace, data_dir), scorable(test))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    ensure_features(workspace, data_dir)
+    boosted = ensure_default_model(workspace, data_dir)
+    require_unseen_months(workspace, DEFAULT_MODEL)
+    test = scorable(read_features(workspace, "test", under=boosted.scaler))
+    permuted = importance.permute_features(boosted.model, test)
     return importance.rank_features(spark, permuted.importances).select(
         "feature",
         F.lit(permuted.n_trips).cast("long").alias("n_trips"),
@@ -141,7 +152,7 @@ def cross_validate_ridge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, alphas: Sequence[float] = RIDGE_PENALTIES
 ) -> DataFrame:
     """Choose the ridge penalty by three-fold cross-validation on the whole training set."""
-    (train,) = ensure_features(Workspace(spark, output_dir), data_dir, ["train"])
+    (train,) = ensure_features(open_workspace(spark, data_dir, output_dir), data_dir, ["train"])
     trainer = Trainer(train, ENGINEERED_FEATURES)
     trials = tuning.run_trials(trainer, [{"model_type": "ridge", "alpha": float(alpha)} for alpha in alphas])
     best = tuning.best_trial(trials)

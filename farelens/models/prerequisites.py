@@ -1,6 +1,6 @@
 """Filling in what a job needs and its workspace lacks, so that any job can run on its own.
 
-Whatever the workspace already holds is used as it is.
+Tables that were made from other trips, another split or a sample are built again. A saved model is never replaced.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from farelens import layout
 from farelens.features import sets
-from farelens.models.base import FareModel
 from farelens.models.specs import CANDIDATES, DEFAULT_FAMILY
-from farelens.models.store import DEFAULT_MODEL, Predictor, has_model, load_model, save_model, served_model
+from farelens.models.store import DEFAULT_MODEL, Predictor, has_model, save_trained, served_model
 from farelens.models.trainer import Trainer
+from farelens.operators.scaling import Scaler
 from farelens.quality.cleaning import clean_test, clean_train
 from farelens.session import run_concurrently
 from farelens.sources.tables import read_table
@@ -31,7 +31,7 @@ def ensure_zone_lookup(workspace: Workspace, data_dir: str) -> None:
 def ensure_cleaned_trips(workspace: Workspace, data_dir: str) -> None:
     trips = read_table(workspace.spark, data_dir, "trips")
     tables = {layout.CLEAN_TRAIN: partial(clean_train, trips), layout.CLEAN_TEST: partial(clean_test, trips)}
-    workspace.write_all({name: build for name, build in tables.items() if not workspace.has(name)})
+    workspace.write_all({name: build for name, build in tables.items() if not workspace.is_current(name)})
 
 
 def ensure_features(
@@ -39,28 +39,28 @@ def ensure_features(
 ) -> list[DataFrame]:
     """The stored feature tables of these splits."""
     spark = workspace.spark
-    if missing := [_BUILDERS[split] for split in splits if not workspace.has(layout.feature_table(name, split))]:
+    if missing := [_BUILDERS[split] for split in splits if not sets.has_current_features(workspace, split, name)]:
         trips = read_table(spark, data_dir, "trips")
         is_baseline = name == layout.BASELINE
         features = sets.baseline_set() if is_baseline else sets.engineered_set(ZoneTables.read(spark, data_dir))
-        if workspace.read_json(layout.scaler_file(name)) is None:
+        if not Scaler.is_current(workspace, layout.scaler_file(name)):
             sets.store_scaler(workspace, features, clean_train(trips))
         run_concurrently(spark, [partial(store, workspace, features, clean(trips)) for clean, store in missing])
     return [sets.read_features(workspace, split, name) for split in splits]
 
 
-def ensure_default_model(workspace: Workspace, data_dir: str) -> FareModel:
-    """The saved boosted candidate."""
+def ensure_default_model(workspace: Workspace, data_dir: str) -> Predictor:
+    """The saved boosted candidate with its scaler."""
     if has_model(workspace, DEFAULT_MODEL):
-        return load_model(workspace, DEFAULT_MODEL)
+        return Predictor.load(workspace, DEFAULT_MODEL)
     (train,) = ensure_features(workspace, data_dir, ["train"])
     model = Trainer(train, sets.ENGINEERED_FEATURES).fit(CANDIDATES[DEFAULT_FAMILY])
-    save_model(workspace, DEFAULT_MODEL, model)
-    return model
+    save_trained(workspace, DEFAULT_MODEL, model)
+    return Predictor(model, sets.table_scaler(workspace, "train"))
 
 
 def ensure_champion(workspace: Workspace, data_dir: str) -> Predictor:
     """The served model with its scaler: the tuned one if there is one, else the boosted candidate."""
     if served_model(workspace) != DEFAULT_MODEL:
         return Predictor.served(workspace)
-    return Predictor(ensure_default_model(workspace, data_dir), sets.load_scaler(workspace))
+    return ensure_default_model(workspace, data_dir)

@@ -1,47 +1,81 @@
 """Saved models, and which of them is served."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from farelens import layout
-from farelens.features.sets import load_scaler
+from farelens.features.sets import table_scaler
 from farelens.functions.codegen import end_compiled_stage
 from farelens.models.base import FareModel
 from farelens.models.linear import LinearModel
 from farelens.models.network import NetworkModel
 from farelens.models.specs import DEFAULT_FAMILY, LINEAR_FAMILIES, NETWORK_FAMILY, TREE_FAMILIES, ModelSpec
-from farelens.models.trees import TreeModel
+from farelens.models.trees import ForestModel, TreeModel
 from farelens.operators.scaling import Scaler
-from farelens.workspace import MissingInputError, Workspace
+from farelens.sources.tables import drift_month
+from farelens.workspace import MissingInputError, StaleInputError, Workspace
 
 TUNED_PREFIX = "tuned_"
 DEFAULT_MODEL = f"{layout.CANDIDATE_MODELS}/{DEFAULT_FAMILY}"
+NO_SCALING = Scaler(0, {}, {})
 
 _CARD = "model.json"
 _MODEL_CLASSES = {
     **dict.fromkeys(LINEAR_FAMILIES, LinearModel),
     **dict.fromkeys(TREE_FAMILIES, TreeModel),
+    "random_forest": ForestModel,
     NETWORK_FAMILY: NetworkModel,
 }
 
 
-def save_model(workspace: Workspace, location: str, model: FareModel) -> None:
-    """Save a model as a folder. Its card is blank until the end, so a half-saved model is never loaded."""
+def save_model(
+    workspace: Workspace, location: str, model: FareModel, scaler: Scaler = NO_SCALING, origin: dict | None = None
+) -> None:
+    """Save a model as a folder, with the scaler that its inputs need and the `origin` of its training rows.
+
+    Its card is blank until the end, so a half-saved model, or one beside another's scaler, is never loaded.
+    """
     card = f"{location}/{_CARD}"
     workspace.write_json(card, {})
+    scaler.save(workspace, Predictor.scaler_file(location))
+    about = {"id": uuid.uuid4().hex, "origin": origin or workspace.origin, "config": model.spec.config}
     parameters = model.export(workspace.path(location))
-    workspace.write_json(card, {"config": model.spec.config, "features": model.features, "parameters": parameters})
+    workspace.write_json(card, about | {"features": model.features, "parameters": parameters})
+
+
+def save_trained(workspace: Workspace, location: str, model: FareModel, feature_set: str = layout.ENGINEERED) -> None:
+    """Save a model that was fitted on the workspace's stored training table."""
+    origin = workspace.origin_of(layout.feature_table(feature_set, "train"))
+    save_model(workspace, location, model, table_scaler(workspace, "train", feature_set), origin)
 
 
 def has_model(workspace: Workspace, location: str) -> bool:
     return bool(workspace.read_json(f"{location}/{_CARD}"))
 
 
-def load_model(workspace: Workspace, location: str) -> FareModel:
+def _card(workspace: Workspace, location: str) -> dict:
     card = workspace.read_json(f"{location}/{_CARD}")
     if not card:
         raise MissingInputError(f"No saved model at {workspace.path(location)}")
+    return card
+
+
+def model_id(workspace: Workspace, location: str) -> str:
+    """Names this one fit; saving another model in the same place changes it."""
+    return _card(workspace, location)["id"]
+
+
+def require_unseen_months(workspace: Workspace, location: str) -> None:
+    """Refuse to judge a model on months that were part of its training, because the split has moved since."""
+    month = drift_month(workspace.spark)
+    if (trained_before := _card(workspace, location)["origin"].get("drift_month", month)) > month:
+        raise StaleInputError(f"{workspace.path(location)} learned from the months before {trained_before}; refit it")
+
+
+def load_model(workspace: Workspace, location: str) -> FareModel:
+    card = _card(workspace, location)
     spec, features = ModelSpec.from_config(card["config"]), tuple(card["features"])
     return _MODEL_CLASSES[spec.family].restore(spec, features, card["parameters"], workspace.path(location))
 
@@ -72,7 +106,7 @@ class Predictor:
 
     @classmethod
     def served(cls, workspace: Workspace) -> "Predictor":
-        return cls(load_model(workspace, served_model(workspace)), load_scaler(workspace))
+        return cls.load(workspace, served_model(workspace))
 
     @classmethod
     def load(cls, workspace: Workspace, location: str) -> "Predictor":
@@ -83,8 +117,7 @@ class Predictor:
         return f"{location}/scaler.json"
 
     def save(self, workspace: Workspace, location: str) -> None:
-        self.scaler.save(workspace, self.scaler_file(location))
-        save_model(workspace, location, self.model)
+        save_model(workspace, location, self.model, self.scaler)
 
     def predict(self, unscaled: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the predicted fare to rows of unscaled features, which stay unscaled."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.functions.numeric import sql_double
 from farelens.session import local_frame
@@ -35,10 +36,15 @@ class Scaler:
         stored = workspace.read_json(name)
         if stored is None:
             raise MissingInputError(f"No scaler at {workspace.path(name)}")
-        return cls(**stored)
+        return cls(stored["n_rows"], stored["means"], stored["scales"])
 
     def save(self, workspace: Workspace, name: str) -> None:
-        workspace.write_json(name, asdict(self))
+        workspace.write_json(name, asdict(self) | {"origin": workspace.origin})
+
+    @staticmethod
+    def is_current(workspace: Workspace, name: str) -> bool:
+        """Whether a scaler is stored, and was saved by a run on the same data as this one."""
+        return (workspace.read_json(name) or {}).get("origin") == workspace.origin
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the fitted columns in place and keep all others."""
@@ -51,6 +57,16 @@ class Scaler:
             )
         )
 
+    def take_over(self, rows: DataFrame, used: "Scaler") -> DataFrame:
+        """Rows that the scaler `used` transformed, as this one would have."""
+        if used == self:
+            return rows
+        unscaled = {
+            name: F.expr(f"{name} * {sql_double(used.scales[name])} + {sql_double(mean)}")
+            for name, mean in used.means.items()
+        }
+        return self.transform(rows.withColumns(unscaled))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per column; none if the scaler saw no rows."""
         rows = [(name, self.n_rows, mean, self.scales[name]) for name, mean in self.means.items() if self.n_rows]

@@ -104,3 +104,17 @@ def either_size(request, monkeypatch):
     if request.param == "beyond limits":
         monkeypatch.setattr(ordering, "ONE_SLICE_ROWS", 1)
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    usual = {}
+
+    def change(name: str, value: str) -> None:
+        usual.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in usual.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

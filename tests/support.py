@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelens.models.linear import LinearModel
+from farelens.models.specs import ModelSpec
+from farelens.models.store import save_model
 from farelens.schema import TABLES, ddl
 from farelens.session import local_frame
+from farelens.workspace import Workspace
 
 NAN = float("nan")
 # A Wednesday, off-peak.
@@ -94,6 +99,11 @@ def data_with(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def save_flat_rate(workspace: Workspace, location: str, per_mile: float) -> None:
+    """Save a made-up model that charges by the mile alone."""
+    save_model(workspace, location, LinearModel(ModelSpec.of("ridge"), ("trip_distance",), np.array([per_mile, 0.0])))
+
+
 def by_key(rows: DataFrame, *key: str) -> dict:
     """The collected rows by their key, which must be unique."""
     collected = rows.collect()

@@ -2,6 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.features import jobs, sets
+from farelens.features.steps import OPTIONAL_STEPS, add_target
+from farelens.features.tariff import add_tariff
+from farelens.functions.codegen import end_compiled_stage
 from farelens.quality.cleaning import clean_for_serving
 from farelens.sources.zones import ZoneTables
 from farelens.workspace import MissingInputError
@@ -73,3 +76,13 @@ def test_a_caller_can_bring_other_steps(spark, tmp_path):
     ]
     derived = jobs.interaction_features(spark, data_with(tmp_path, trips=[trip(1)]), steps)
     assert by_key(derived, "row_id")[1].asDict() == {"row_id": 1, "km": 3, "m": 3000}
+
+
+def test_steps_need_and_add_what_they_declare(spark, small):
+    rows = trips = table_of(spark, "trips", [trip(1)])
+    engineered = sets.engineered_set(ZoneTables.read(spark, small)).steps
+    for step in (*(step for step in engineered if step is not end_compiled_stage), *OPTIONAL_STEPS, add_target):
+        assert step(rows.select(*step.needs)).columns == [*step.needs, *step.adds]
+        rows = step(rows)
+    with pytest.raises(ValueError, match="add_tariff needs pickup_areas, dropoff_areas"):
+        add_tariff(trips)

@@ -5,21 +5,24 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farelens import layout
-from farelens.features.sets import ENGINEERED_FEATURES, scorable
-from farelens.models import importance, jobs, tuning
+from farelens.features.sets import ENGINEERED_FEATURES, engineered_set, scorable
+from farelens.models import importance, jobs, trainer, trees, tuning
 from farelens.models.linear import LinearModel
 from farelens.models.prerequisites import ensure_features
 from farelens.models.specs import FAMILY_DEFAULTS, SEED, ModelSpec
-from farelens.models.store import DEFAULT_MODEL, load_model, save_model, served_model
+from farelens.models.store import DEFAULT_MODEL, Predictor, load_model, save_model, served_model
 from farelens.models.trainer import Trainer
 from farelens.operators.sampling import exact_sample
 from farelens.schema import TARGET
 from farelens.session import local_frame
+from farelens.sources.tables import DRIFT_MONTH_SETTING
+from farelens.sources.zones import ZoneTables
 from farelens.workspace import MissingInputError, Workspace
-from tests.support import assert_same_rows, by_key, table_of
+from tests.support import assert_same_rows, by_key, data_folder, table_of, trip
 
 QUICK = {"n_estimators": 3, "max_depth": 3, "min_samples_leaf": 2, "nn_epochs": 3}
 
@@ -146,9 +149,40 @@ def test_boosting_takes_settings_from_a_stored_config(spark, medium, store, tmp_
     assert predictions.select("predicted").distinct().count() <= 4
 
 
-def test_network_beats_the_mean(spark, medium, store, splits):
+def test_network_beats_the_mean_and_charges_more_for_ever_longer_trips(spark, medium, store, splits):
     mean_ratio, median_ratio = error_ratios(jobs.fit_neural_network(spark, medium, store.root), splits[0])
     assert mean_ratio < 0.3 and median_ratio < 0.2
+    trips = table_of(spark, "trips", [trip(miles, trip_distance=float(miles)) for miles in (40, 60, 100)])
+    network = Predictor.load(store, f"{layout.CANDIDATE_MODELS}/neural_network")
+    fares = network.predict(engineered_set(ZoneTables.read(spark, medium)).derive(trips)).select("row_id", "predicted")
+    assert (np.diff([fare for _, fare in sorted(fares.collect())]) > 10).all()
+
+
+@pytest.mark.parametrize("change", [{"nn_activation": "tanh"}, {"nn_batch_size": 8}, {"early_stopping": True}])
+def test_a_network_setting_takes_effect(toy, change):
+    usual, changed = (Trainer(toy, ["x"]).fit(ModelSpec.of("neural_network", **each)) for each in ({}, change))
+    assert usual.score(toy).mae != changed.score(toy).mae < 0.5
+
+
+@pytest.mark.parametrize(
+    ("family", "setting"),
+    [
+        ("gradient_boosting", {"l2_regularization": 1e6}),
+        ("gradient_boosting", {"n_estimators": float("inf")}),
+        ("neural_network", {"nn_activation": "step"}),
+        ("random_forest", {"max_features": "many"}),
+        ("ridge", {"alpha": float("nan")}),
+    ],
+)
+def test_a_setting_that_cannot_be_applied_is_refused(family, setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        ModelSpec.of(family, **setting)
+
+
+def test_a_reused_workspace_follows_a_moved_split(spark, small, workspace, configure):
+    jobs.fit_ridge_regression(spark, small, workspace.root)
+    configure(DRIFT_MONTH_SETTING, "2025-06")
+    assert_same_rows(*(jobs.fit_ridge_regression(spark, small, folder) for folder in (workspace.root, None)), 1e-6)
 
 
 @pytest.mark.parametrize("family", FAMILY_DEFAULTS)
@@ -173,7 +207,47 @@ def test_weights_pull_the_fit(spark, family):
 def test_boosting_on_a_small_sample_holds_back_only_a_part_of_it(spark):
     rows = spark.range(40_000).selectExpr("id AS row_id", "id % 2 / 1 AS x", f"id % 2 * 8D AS {TARGET}")
     sample = exact_sample(rows, 2000, SEED, "row_id")
-    assert Trainer(sample, ["x"]).fit(ModelSpec.of("gradient_boosting", **QUICK)).score(rows).mae == 0
+    spec = ModelSpec.of("gradient_boosting", early_stopping=True, **QUICK)
+    assert Trainer(sample, ["x"]).fit(spec).score(rows).mae == 0
+
+
+@pytest.mark.parametrize("n_rows", [999, 1001])
+def test_boosting_stops_only_when_asked_to_and_then_only_without_a_gain(spark, n_rows):
+    def n_trees(target: str, **settings) -> int:
+        rows = spark.range(n_rows).selectExpr("id AS row_id", "id / 1 AS x", f"{target} AS {TARGET}")
+        spec = ModelSpec.of("gradient_boosting", n_estimators=6, max_depth=2, min_samples_leaf=1, **settings)
+        return Trainer(rows, ["x"]).fit(spec).ensemble.getNumTrees
+
+    assert n_trees("hash(id) / 1e9", learning_rate=1, early_stopping=True) < n_trees("hash(id) / 1e9") == 6
+    # Each tree gains far less than a thousandth here, but it does gain.
+    assert n_trees("id / 1", learning_rate=1e-5, early_stopping=True) == 6
+
+
+@pytest.mark.parametrize("n_rows", [100, 100_000])
+def test_every_tree_of_a_forest_draws_a_hundredth_with_replacement(spark, n_rows):
+    rows = trees.tree_input(spark.range(n_rows).selectExpr("id AS row_id", f"id AS {TARGET}"), [TARGET], "1")
+    draws = trees._draws(rows, 2_000_000 // n_rows).groupBy("tree", TARGET).count()
+    n_draws, n_repeats = draws.selectExpr("sum(count)", "count_if(count > 1)").first()
+    assert (n_draws, n_repeats) == (pytest.approx(20_000, rel=0.03), pytest.approx(100, rel=0.4))
+
+
+def test_a_tree_with_an_empty_draw_predicts_the_overall_mean(spark):
+    rows = spark.range(2).selectExpr("id AS row_id", "1D AS x", f"id * 8D AS {TARGET}")
+    assert Trainer(rows, ["x"]).fit(ModelSpec.of("random_forest", **QUICK)).predict(rows).first().predicted == 4
+
+
+def test_the_forest_halves_the_error_given_enough_rows(spark, workspace):
+    predictions = jobs.fit_random_forest(spark, data_folder("sf0.1"), workspace.root)
+    train = workspace.read(layout.feature_table(layout.ENGINEERED, "train")).select(TARGET).toPandas()
+    assert len(train) >= 200_000 and error_ratios(predictions, train)[0] < 0.5
+
+
+@pytest.mark.parametrize("family", ["random_forest", "gradient_boosting"])
+def test_specs_that_share_a_fit_score_as_if_fitted_alone(toy, family):
+    fitter = Trainer(toy, ["x", "noise"])
+    short, long = (ModelSpec.of(family, **QUICK | {"n_estimators": n_trees, "max_depth": 2}) for n_trees in (2, 4))
+    together = fitter.cross_validate([short, long])
+    assert together[long].mae != together[short].mae == pytest.approx(fitter.cross_validate([short])[short].mae)
 
 
 def test_refused_and_failed_trials_do_not_stop_a_search(toy):
@@ -193,6 +267,23 @@ def test_refused_and_failed_trials_do_not_stop_a_search(toy):
         ModelSpec.from_config(configs[0])
 
 
+def test_a_linear_trial_without_a_solution_spares_the_others(toy):
+    configs = [{"model_type": "ridge", "alpha": 1e999}, {"model_type": "svm", "svm_c": 1e-320}, {"model_type": "ridge"}]
+    trials = tuning.run_trials(Trainer(toy, ["x", "noise"]), configs)
+    assert [trial.scores.mae is None for trial in trials] == [True, True, False]
+
+
+def test_a_failure_of_the_cluster_is_not_booked_as_a_bad_trial(toy, monkeypatch):
+    monkeypatch.setattr(trainer, "fit_trees", lambda *_: toy.selectExpr("raise_error('The executor is gone')").first())
+    with pytest.raises(PySparkException, match="executor is gone"):
+        tuning.run_trials(Trainer(toy, ["x"]), [{"model_type": "decision_tree"}])
+
+
+def test_the_supplied_spaces_mark_their_trials(spark, small):
+    selected = jobs.expand_search_spaces(spark, small).where("selected").groupBy("space_name").count()
+    assert dict(selected.collect()).items() >= {"wide": 20, "ridge": 3, "gradient_boosting": 4}.items()
+
+
 def test_spaces_expand_to_every_combination(spark, monkeypatch):
     monkeypatch.setattr(tuning, "COMBINATIONS_PER_BLOCK", 7)
     spaces = {"b": ["1", "1.0", "1", None], "Z": list("uvwxyz"), "a": ["p", "q", "r"]}
@@ -233,8 +324,8 @@ def test_the_served_model_is_the_configured_then_any_tuned_then_the_default(work
 
 
 def test_the_first_folds_are_one_row_longer(spark):
-    trainer = Trainer(local_frame(spark, [(n,) for n in (70, -5, 10**12, 3, 9, 11, 12, 8)], "row_id long"), [])
-    in_order = sorted(trainer.rows.select("row_id", trainer.fold).collect())
+    fitter = Trainer(local_frame(spark, [(n,) for n in (70, -5, 10**12, 3, 9, 11, 12, 8)], "row_id long"), [])
+    in_order = sorted(fitter.rows.select("row_id", fitter.fold).collect())
     assert [fold for _, fold in in_order] == [0, 0, 0, 1, 1, 1, 2, 2]
 
 
