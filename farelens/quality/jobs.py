@@ -15,8 +15,8 @@ from farelens.operators.stacking import stack_tables
 from farelens.quality import cleaning, validation
 from farelens.schema import DISTANCE, DROPOFF_ZONE, FARE, FILE_MONTH, PICKUP, PICKUP_ZONE, ROW_ID
 from farelens.session import run_concurrently
-from farelens.sources.tables import held_out_months, read_table, table_path, train_months
-from farelens.workspace import Workspace
+from farelens.sources.layouts import read_by_layout
+from farelens.sources.tables import held_out_months, open_workspace, read_table, table_path, train_months
 
 logger = logging.getLogger(__name__)
 
@@ -43,21 +43,22 @@ def validate_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which monthly deliveries are suspect by their columns, types, size and content.
 
-    The trips are read as stored, not with the declared schema, which would hide an absent column.
+    Each file is read as it is stored, not with the declared schema, which would hide an absent column.
     """
-    return validation.gate_files(spark.read.parquet(table_path(data_dir, "trips")))
+    layouts = read_by_layout(spark, table_path(data_dir, "trips"))
+    return validation.gate_files(*layouts or [read_table(spark, data_dir, "trips")])
 
 
 def clean_train_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training trips without incomplete, misdated and impossible rows."""
     cleaned = cleaning.clean_train(read_table(spark, data_dir, "trips"))
-    return Workspace(spark, output_dir).write(layout.CLEAN_TRAIN, cleaned)
+    return open_workspace(spark, data_dir, output_dir).write(layout.CLEAN_TRAIN, cleaned)
 
 
 def clean_test_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the held-out trips as serving would see them: defaults filled, no row dropped."""
     cleaned = cleaning.clean_test(read_table(spark, data_dir, "trips"))
-    return Workspace(spark, output_dir).write(layout.CLEAN_TEST, cleaned)
+    return open_workspace(spark, data_dir, output_dir).write(layout.CLEAN_TEST, cleaned)
 
 
 def cleaning_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def cleaning_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_drift_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the drift month and split it by day into an adapt slice and a stored eval slice."""
     adapt, evaluate = cleaning.drift_slices(read_table(spark, data_dir, "trips"))
-    stored = Workspace(spark, output_dir).write(layout.DRIFT_EVAL, evaluate)
+    stored = open_workspace(spark, data_dir, output_dir).write(layout.DRIFT_EVAL, evaluate)
     slices = stack_tables({"adapt": adapt, "eval": stored}, "slice_name")
     return slices.select(ROW_ID, "slice_name", *cleaning.KEPT_COLUMNS)
 
@@ -90,7 +91,7 @@ def narrow_column_types(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the raw training trips in the smallest numeric types that hold them, and report the choices."""
     trips = nan_to_null(train_months(read_table(spark, data_dir, "trips")))
     narrowed, choices = profiling.narrow_types(trips, profiling.numeric_columns(trips.drop(ROW_ID)))
-    Workspace(spark, output_dir).write("processed/narrow_train", narrowed)
+    open_workspace(spark, data_dir, output_dir).write("processed/narrow_train", narrowed)
     return choices
 
 
