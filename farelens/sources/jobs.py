@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens import layout
-from farelens.sources import landing
+from farelens.sources import importing, landing
 from farelens.sources.tables import read_table
 from farelens.sources.zones import pick_list, read_zone_csv, write_zone_csv
 from farelens.workspace import Workspace
@@ -23,6 +23,17 @@ def sync_monthly_files(
     return landing.inventory(workspace, targets)
 
 
+def import_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import a folder of monthly trip files that carry no ids, giving every record a stable `row_id`.
+
+    Here `data_dir` holds the monthly files themselves. They become the `trips` table of the workspace's `data`
+    folder, which the other jobs can read. Months that are already there are skipped and keep their ids.
+    """
+    workspace = Workspace(spark, output_dir)
+    importing.import_months(workspace, data_dir)
+    return importing.read_imported(workspace)
+
+
 def load_zone_pick_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the zone lookup as CSV and build from that file the sorted list that riders pick from."""
     workspace = Workspace(spark, output_dir)
