@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.evaluation import segments, summaries
-from farelens.evaluation.prediction_log import CHAMPION, logged_errors
+from farelens.evaluation.prediction_log import CHAMPION, logged_errors, within_ids_of
 from farelens.features.geography import area_step
 from farelens.features.tariff import ESTIMATE, add_tariff
 from farelens.functions.errors import error_metrics
@@ -17,7 +17,7 @@ from farelens.sources.tables import read_table
 
 def _test_errors(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
     trips = clean_test(read_table(spark, data_dir, "trips"))
-    return logged_errors(trips, read_table(spark, data_dir, "predictions"), model_name)
+    return logged_errors(trips, within_ids_of(read_table(spark, data_dir, "predictions"), trips), model_name)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,7 @@ def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, predictions = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "predictions")
     _, newest = drift_slices(trips)
     both_periods = stack_tables({"champion_test": clean_test(trips), "champion_drift": newest}, "variant_name")
+    predictions = within_ids_of(predictions, both_periods)
     champion = logged_errors(both_periods, predictions, CHAMPION)
     retrained = logged_errors(newest.withColumn("variant_name", F.lit("retrained_drift")), predictions, "retrained")
     return summaries.compare_variants(champion.unionByName(retrained), first="champion_test")

@@ -30,3 +30,9 @@ def logged_errors(trips: DataFrame, predictions: DataFrame, model_name: str | No
     """The scored trips with `actual`, `predicted` and `abs_error`: once per model, or for one model."""
     matched = with_actual(trips).join(latest_predictions(predictions, model_name), ROW_ID)
     return matched.withColumn("abs_error", absolute_error())
+
+
+def within_ids_of(predictions: DataFrame, trips: DataFrame) -> DataFrame:
+    """The part of the log that can match these trips. Ids rise month by month, so its scan skips the other months."""
+    low, high = trips.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
+    return predictions.where(F.col(ROW_ID).between(F.lit(low), F.lit(high)))

@@ -1,6 +1,6 @@
 """NumPy statistics of wide numeric tables, computed in the tasks and added up by Spark."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -65,20 +65,31 @@ def sum_over_blocks(
     return sum_over_tasks(rows, columns, accumulate, group)
 
 
-def count_wide_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def count_wide_columns(rows: DataFrame, columns: Sequence[str], flags: Container[str] = ()) -> DataFrame:
     """The value counts of dozens of columns, as `position`, `value` and `n`, without null and NaN.
 
     Stacking that many columns would send every cell through a hash table. Sorting a few batches' worth of each
-    column is several times cheaper, and leaves Spark only the distinct values to merge.
+    column is several times cheaper, and leaves Spark only the distinct values to merge. Up to 52 `flags`, columns
+    that are always 0 or 1, travel and are sorted together, as the bits of one number.
     """
+    own = [position for position, name in enumerate(columns) if name not in flags]
+    bits = [position for position, name in enumerate(columns) if name in flags]
+    mask = " + ".join(["0L", *(f"{1 << bit}L * {columns[position]}" for bit, position in enumerate(bits))])
+
+    def counted(position: int, values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        batch = pa.record_batch({"position": np.full(len(values), position), "value": values, "n": counts})
+        return batch.filter(~np.isnan(values) & (counts > 0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for together in batched(batches, BATCHES_COUNTED_TOGETHER):
             cells = np.concatenate([batch["cells"].flatten().to_numpy(zero_copy_only=False) for batch in together])
-            for position, column in enumerate(cells.reshape(-1, len(columns)).T):
-                values, counts = np.unique(column, return_counts=True)
-                counted = pa.record_batch({"position": np.full(len(values), position), "value": values, "n": counts})
-                yield counted.filter(~np.isnan(values))
-
-    counts = rows.select(_packed(columns)).mapInArrow(count, "position long, value double, n long")
+            *tallies, (masks, n) = (np.unique(each, return_counts=True) for each in cells.reshape(-1, len(own) + 1).T)
+            for position, tally in zip(own, tallies):
+                yield counted(position, *tally)
+            for bit, position in enumerate(bits):
+                n_set = n @ (masks.astype(np.int64) >> bit & 1)
+                yield counted(position, np.array([0.0, 1.0]), np.array([n.sum() - n_set, n_set]))
+
+    sent = rows.select(_packed([*(columns[position] for position in own), mask]))
+    counts = sent.mapInArrow(count, "position long, value double, n long")
     return counts.groupBy(F.col("position").cast("int").alias("position"), "value").agg(F.expr("sum(n) AS n"))

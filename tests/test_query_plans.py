@@ -14,25 +14,11 @@ from farelens.quality.cleaning import clean_train
 from farelens.quality.jobs import cleaning_waterfall, validate_raw_trips
 from farelens.sources.tables import read_table
 from farelens.sources.zones import ZoneTables
-from tests.support import physical_plan
+from tests.support import physical_plan, run_sql
 
 LARGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for one test."""
-    usual = {}
-
-    def change(name: str, value: str) -> None:
-        usual[name] = spark.conf.get(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in usual.items():
-        spark.conf.set(name, value)
-
-
 def scaled_features(spark, data_dir):
     features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     rows = sets.learnable(features.derive(clean_train(read_table(spark, data_dir, "trips"))))
@@ -77,6 +63,13 @@ def test_worst_trips_are_trimmed_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .* 20, Partial", physical_plan(largest_errors(spark, small)))
 
 
+def test_the_prediction_log_is_pruned_to_the_test_months_in_its_scan(spark, small, configure):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    first_id = run_sql(small, "SELECT min(row_id) FROM trips WHERE file_month > '2025-12'")[0][0].as_py()
+    (scan,) = (line for line in physical_plan(largest_errors(spark, small)).splitlines() if "predictions." in line)
+    assert f"GreaterThanOrEqual(row_id,{first_id})" in scan.partition("PushedFilters")[2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in scratch.scratch_table(spark.range(3)).inputFiles())
