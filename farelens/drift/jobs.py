@@ -10,19 +10,22 @@ from farelens import layout
 from farelens.drift import monthly, raw_features, remedies, rolling
 from farelens.drift.decision import DROP_FEATURES, REWEIGHT_RETRAIN, Thresholds, decide, score_columns
 from farelens.drift.monthly import REFERENCE_MONTH
-from farelens.evaluation.prediction_log import CHAMPION, logged_errors
+from farelens.evaluation.prediction_log import CHAMPION, logged_errors, within_ids_of
 from farelens.evaluation.summaries import compare_periods
 from farelens.features import sets
 from farelens.features.sets import ENGINEERED_FEATURES
-from farelens.models.prerequisites import ensure_default_model
+from farelens.functions.errors import absolute_error
 from farelens.models.specs import CANDIDATES, DEFAULT_FAMILY
-from farelens.models.store import Predictor, save_model
+from farelens.models.store import DEFAULT_MODEL, Predictor, has_model, require_unseen_months, save_model
+from farelens.models.trainer import Trainer
 from farelens.operators.stacking import stack_tables
 from farelens.operators.two_sample import sketched_ks
 from farelens.quality.cleaning import clean_for_training, clean_test, clean_train, drift_slices
 from farelens.schema import DISTANCE, FILE_MONTH, PICKUP_ZONE, ROW_ID, TARGET
+from farelens.scratch import scratch_table
+from farelens.serving.scoring import TripScorer
 from farelens.session import local_frame, run_concurrently
-from farelens.sources.tables import read_table, watched_month
+from farelens.sources.tables import open_workspace, read_table, watched_month
 from farelens.sources.zones import ZoneTables
 from farelens.tracking.run_log import log_runs
 from farelens.workspace import Workspace
@@ -41,14 +44,37 @@ def _unscaled_slices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return sets.learnable(features.derive(clean_train(trips))), *map(features.derive, drift_slices(trips))
 
 
-def _scaled_scores(train: DataFrame, adapt: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    scaler = sets.fit_scaler(train, ENGINEERED_FEATURES)
-    return score_columns(scaler.transform(train), scaler.transform(adapt), ENGINEERED_FEATURES, thresholds)
+def _stored_slices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same for a retraining job, which reads the first two many times, so that they are derived only once."""
+    train, adapt, evaluate = _unscaled_slices(spark, data_dir)
+    return *run_concurrently(spark, [partial(scratch_table, train), partial(scratch_table, adapt)]), evaluate
+
+
+def _monthly_analysis(
+    spark: SparkSession, data_dir: str, reference_month: str, period: str = monthly.MONTH_NUMBER
+) -> monthly.MonthlyAnalysis:
+    errors = partial(logged_errors, predictions=read_table(spark, data_dir, "predictions"), model_name=CHAMPION)
+    return monthly.MonthlyAnalysis.run(read_table(spark, data_dir, "trips"), errors, reference_month, period)
 
 
-def _monthly_analysis(spark: SparkSession, data_dir: str, reference_month: str) -> monthly.MonthlyAnalysis:
-    trips, predictions = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "predictions")
-    return monthly.MonthlyAnalysis.run(trips, predictions, reference_month)
+def _store_monthly_reports(workspace: Workspace, topic: str, analysis: monthly.MonthlyAnalysis) -> None:
+    workspace.write_all(
+        {
+            layout.report(topic, "feature_drift"): analysis.features,
+            layout.report(topic, "worst_month_histograms"): analysis.worst_month_histograms,
+        }
+    )
+
+
+def _original_model(workspace: Workspace, train: DataFrame) -> Predictor:
+    """The saved boosted candidate, which is fitted on the unscaled training rows if there is none."""
+    if has_model(workspace, DEFAULT_MODEL):
+        require_unseen_months(workspace, DEFAULT_MODEL)
+        return Predictor.load(workspace, DEFAULT_MODEL)
+    scaler = sets.stored_or_fitted_scaler(workspace, layout.scaler_file(layout.ENGINEERED), train)
+    original = Predictor(Trainer(scaler.transform(train), ENGINEERED_FEATURES).fit(CANDIDATES[DEFAULT_FAMILY]), scaler)
+    original.save(workspace, DEFAULT_MODEL)
+    return original
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +114,43 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str, reference_month: s
 
 
 def monthly_drift_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reference_month: str = REFERENCE_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reference_month: str = REFERENCE_MONTH,
+    by_year: bool = False,
 ) -> DataFrame:
     """Compare every pickup month with the first training month: logged error, drifted features and label drift.
 
-    Also stores each month's feature report and histograms of the worst month's first two drifted features.
+    Also stores each month's feature report and histograms of the worst month's first two drifted features. The same
+    month of different years counts as one, unless `by_year` keeps them apart.
     """
-    analysis = _monthly_analysis(spark, data_dir, reference_month)
-    Workspace(spark, output_dir).write_all(
-        {
-            layout.report("monthly", "feature_drift"): analysis.features,
-            layout.report("monthly", "worst_month_histograms"): analysis.worst_month_histograms,
-        }
-    )
+    period = monthly.CALENDAR_MONTH if by_year else monthly.MONTH_NUMBER
+    analysis = _monthly_analysis(spark, data_dir, reference_month, period)
+    _store_monthly_reports(open_workspace(spark, data_dir, output_dir), "monthly", analysis)
     return analysis.summary()
 
 
+def monitor_served_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reference_month: str = REFERENCE_MONTH
+) -> DataFrame:
+    """Run the served model over every calendar month, and track its error beside feature and label drift.
+
+    Stores the same reports as `monthly_drift_analysis`, and logs one run per month.
+    """
+    workspace, period = open_workspace(spark, data_dir, output_dir), monthly.CALENDAR_MONTH
+    scorer = TripScorer(workspace, data_dir)
+
+    def errors(trips: DataFrame) -> DataFrame:
+        return scorer.predict(trips, period).withColumn("abs_error", absolute_error())
+
+    analysis = monthly.MonthlyAnalysis.run(read_table(spark, data_dir, "trips"), errors, reference_month, period)
+    _store_monthly_reports(workspace, "served_model", analysis)
+    months = workspace.write(layout.report("served_model", "months"), analysis.monitoring_table())
+    log_runs(workspace, analysis.as_runs(months.collect()))
+    return months
+
+
 def monthly_error_curve(spark: SparkSession, data_dir: str, reference_month: str = REFERENCE_MONTH) -> DataFrame:
     """Trace the champion's logged error through the months against January, with the worst month's drift."""
     return _monthly_analysis(spark, data_dir, reference_month).error_curve()
@@ -115,24 +162,25 @@ def monthly_drift_records(
     """Log one flat tracking record per monthly file, with each feature's drift in columns of its own."""
     records = monthly.file_records(read_table(spark, data_dir, "trips"), reference_month)
     months = records.collect()
-    log_runs(Workspace(spark, output_dir), [monthly.record_as_run(record) for record in months])
+    log_runs(open_workspace(spark, data_dir, output_dir), [monthly.record_as_run(record) for record in months])
     return local_frame(spark, months, records.schema)
 
 
 def engineered_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score drift in all 43 engineered features and the target between training and the adapt slice."""
     train, adapt, _ = _unscaled_slices(spark, data_dir)
-    return _scaled_scores(train, adapt)
+    return score_columns(train, adapt, ENGINEERED_FEATURES)
 
 
 def select_mitigation_strategy(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Choose the remedy for the drift month from feature drift and the champion's logged performance."""
     trips = read_table(spark, data_dir, "trips")
     periods = stack_tables({"test": clean_test(trips), "drift": drift_slices(trips)[1]}, "period")
-    errors = logged_errors(periods, read_table(spark, data_dir, "predictions"), CHAMPION)
+    errors = logged_errors(periods, within_ids_of(read_table(spark, data_dir, "predictions"), periods), CHAMPION)
     performance = compare_periods(errors, {"test_vs_drift": ("test", "drift")}, thresholds.error_percent)
     train, adapt, _ = _unscaled_slices(spark, data_dir)
-    scores, growth = run_concurrently(spark, [partial(_scaled_scores, train, adapt, thresholds), performance.first])
+    scoring = partial(score_columns, train, adapt, ENGINEERED_FEATURES, thresholds)
+    scores, growth = run_concurrently(spark, [scoring, performance.first])
     names, *verdicts = astuple(decide(scores, growth.concept_drift, thresholds))
     schema = """n_drifted int, drifted_features string, share_drifted double, overall_drift boolean,
                 n_severe int, target_drift boolean, concept_drift boolean, strategy string"""
@@ -141,7 +189,7 @@ def select_mitigation_strategy(spark: SparkSession, data_dir: str, thresholds: T
 
 def recalibrate_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a scaler refitted on the adapt slice next to the training scaler, and show how far each feature moved."""
-    workspace = Workspace(spark, output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
     train, adapt, _ = _unscaled_slices(spark, data_dir)
     old, new = run_concurrently(
         spark,
@@ -162,19 +210,19 @@ def recalibrate_scaler(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def reweight_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the boosted model with recent trips counting three times, and predict the eval slice before and after."""
-    workspace = Workspace(spark, output_dir)
-    train, adapt, evaluate = _unscaled_slices(spark, data_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    train, adapt, evaluate = _stored_slices(spark, data_dir)
     combined = remedies.combine(train, adapt, remedies.RECENCY_WEIGHT)
     original, retrained, (weight_sum,) = run_concurrently(
         spark,
         [
-            partial(ensure_default_model, workspace, data_dir),
+            partial(_original_model, workspace, train),
             partial(remedies.refit, CANDIDATES[DEFAULT_FAMILY], combined, ENGINEERED_FEATURES),
             combined.agg(F.sum(remedies.WEIGHT)).first,
         ],
     )
     retrained.save(workspace, remedies.remedy_location(DEFAULT_FAMILY, REWEIGHT_RETRAIN))
-    before = Predictor(original, sets.load_scaler(workspace)).predict(evaluate, "predicted_before")
+    before = original.predict(evaluate, "predicted_before")
     after = retrained.predict(before, "predicted_after")
     sizes = (f"{retrained.scaler.n_rows}L AS n_fit", f"{weight_sum}L AS weight_sum")
     return after.selectExpr(ROW_ID, _ACTUAL, "predicted_before", "predicted_after", *sizes)
@@ -182,11 +230,11 @@ def reweight_retrain(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def drop_drifted_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the boosted model on old and recent trips without the drifted features, and predict the eval slice."""
-    train, adapt, evaluate = _unscaled_slices(spark, data_dir)
-    dropped = decide(_scaled_scores(train, adapt), concept_drift=False).drifted_features
+    train, adapt, evaluate = _stored_slices(spark, data_dir)
+    dropped = decide(score_columns(train, adapt, ENGINEERED_FEATURES), concept_drift=False).drifted_features
     kept = [name for name in ENGINEERED_FEATURES if name not in dropped]
     retrained = remedies.refit(CANDIDATES[DEFAULT_FAMILY], remedies.combine(train, adapt, 1), kept)
-    retrained.save(Workspace(spark, output_dir), remedies.remedy_location(DEFAULT_FAMILY, DROP_FEATURES))
+    retrained.save(open_workspace(spark, data_dir, output_dir), remedies.remedy_location(DEFAULT_FAMILY, DROP_FEATURES))
     sizes = (f"{retrained.scaler.n_rows}L AS n_fit", f"{len(kept)} AS n_features")
     predicted = retrained.predict(evaluate).selectExpr(ROW_ID, _ACTUAL, "predicted", *sizes)
     return predicted.withColumn("dropped_features", F.lit(",".join(dropped)))
@@ -194,7 +242,7 @@ def drop_drifted_retrain(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def rolling_drift_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check a ridge model month after month, and save a recency-weighted new version whenever its error grows."""
-    workspace, trips = Workspace(spark, output_dir), read_table(spark, data_dir, "trips")
+    workspace, trips = open_workspace(spark, data_dir, output_dir), read_table(spark, data_dir, "trips")
     features = sets.engineered_set(ZoneTables.read(spark, data_dir))
     rows = sets.learnable(features.derive(clean_for_training(trips, keep=[FILE_MONTH]), keep=[FILE_MONTH]))
     months = sorted(row[FILE_MONTH] for row in trips.select(FILE_MONTH).distinct().collect())

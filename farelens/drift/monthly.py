@@ -1,5 +1,6 @@
 """Every month compared with one reference month, in a single pass rather than a loop over months."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,9 +15,9 @@ from farelens.drift.raw_features import (
     label_report,
     measure_drift,
 )
-from farelens.evaluation.prediction_log import CHAMPION, logged_errors
 from farelens.functions.numeric import double, percent_of
 from farelens.operators.histograms import histogram
+from farelens.operators.stacking import union_all
 from farelens.quality.cleaning import clean_for_monitoring, clean_train
 from farelens.schema import FILE_MONTH, PICKUP
 from farelens.scratch import checkpoint
@@ -27,8 +28,10 @@ REFERENCE_MONTH = "2024-01"
 JANUARY = 1
 RECORDED_MEASURES = ("psi", "ks_pvalue", "drifted")
 
-# The month number under which the reference's own error is computed along with the months'.
-_REFERENCE = 0
+# The two ways to tell months apart: by number, so that years merge, or as YYYY-MM.
+MONTH_NUMBER, CALENDAR_MONTH = "month_num", "pickup_month"
+_PERIODS = {MONTH_NUMBER: f"month({PICKUP})", CALENDAR_MONTH: f"date_format({PICKUP}, 'yyyy-MM')"}
+
 _COUNT_DRIFTED = "CAST(count_if(drifted) AS INT) AS n_drifted_features"
 
 
@@ -36,66 +39,69 @@ def _reference_trips(trips: DataFrame, reference_month: str) -> DataFrame:
     return clean_train(trips.where(F.col(FILE_MONTH) == reference_month))
 
 
-def month_sides(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> tuple[DataFrame, DataFrame]:
-    """The reference trips, and all monitored trips with the `month_num` of their pickup; years merge."""
-    current = clean_for_monitoring(trips).withColumn("month_num", F.month(PICKUP))
+def month_sides(
+    trips: DataFrame, reference_month: str = REFERENCE_MONTH, period: str = MONTH_NUMBER
+) -> tuple[DataFrame, DataFrame]:
+    """The reference trips, and all monitored trips with the month of their pickup in the column `period`."""
+    current = clean_for_monitoring(trips).withColumn(period, F.expr(_PERIODS[period]))
     return _reference_trips(trips, reference_month), current
 
 
-def _champion_errors(reference: DataFrame, current: DataFrame, predictions: DataFrame) -> dict[int, float]:
-    both = reference.withColumn("month_num", F.lit(_REFERENCE)).unionByName(current)
-    return dict(logged_errors(both, predictions, CHAMPION).groupBy("month_num").avg("abs_error").collect())
-
-
 @dataclass(frozen=True)
 class MonthlyAnalysis:
-    """Value counts, drift tests and the champion's logged error for each of the twelve month numbers."""
+    """Value counts, drift tests and a model's error for every month."""
 
+    period: str
     counts: DataFrame
     tests: DataFrame
     reference_mae: float | None
-    maes: dict[int, float]
+    maes: dict[int | str, float]
 
     @classmethod
-    def run(cls, trips: DataFrame, predictions: DataFrame, reference_month: str = REFERENCE_MONTH) -> "MonthlyAnalysis":
-        reference, current = month_sides(trips, reference_month)
-        counts, maes = run_concurrently(
-            trips.sparkSession,
-            [
-                partial(count_sides, reference, current, month="month_num"),
-                partial(_champion_errors, reference, current, predictions),
-            ],
-        )
-        reference_mae = maes.pop(_REFERENCE, None)
-        return cls(counts, checkpoint(judge_drift(counts, "month_num")), reference_mae, maes)
+    def run(
+        cls,
+        trips: DataFrame,
+        with_errors: Callable[[DataFrame], DataFrame],
+        reference_month: str = REFERENCE_MONTH,
+        period: str = MONTH_NUMBER,
+    ) -> "MonthlyAnalysis":
+        """`with_errors` takes cleaned trips and returns the scored ones with their `period` and `abs_error`."""
+        reference, current = month_sides(trips, reference_month, period)
+        # The reference's own error is that of the trips without a month.
+        errors = with_errors(union_all([reference, current])).groupBy(period).avg("abs_error")
+        passes = [partial(count_sides, reference, current, month=period), lambda: dict(errors.collect())]
+        counts, maes = run_concurrently(trips.sparkSession, passes)
+        reference_mae = maes.pop(None, None)
+        return cls(period, counts, checkpoint(judge_drift(counts, period)), reference_mae, maes)
 
     @property
-    def worst_month(self) -> int | None:
+    def worst_month(self) -> int | str | None:
         return max(sorted(self.maes), key=self.maes.get, default=None)
 
     @cached_property
     def worst_features(self) -> list[str]:
         """The two drifted features with the highest index in the month with the largest error."""
-        drifted = self.features().where(self._is_worst() & F.col("drifted"))
+        drifted = self.features().where(self.is_worst() & F.col("drifted"))
         return [row.feature for row in drifted.orderBy("psi_rank").take(2)]
 
     def features(self) -> DataFrame:
         """Each month's feature drift report."""
-        return feature_report(self.tests, ["month_num"])
+        return feature_report(self.tests, [self.period])
 
     def summary(self) -> DataFrame:
         """One row per month: the error against the reference's, the drifted features and label drift."""
-        errors = local_frame(self.tests.sparkSession, self.maes.items(), "month_num int, mae double")
-        drifted = self.features().groupBy("month_num").agg(F.expr(_COUNT_DRIFTED))
-        reference_mae = double(self.reference_mae)
+        period, reference_mae = self.period, double(self.reference_mae)
+        schema = f"{period} {dict(self.tests.dtypes)[period]}, mae double"
+        drifted = self.features().groupBy(period).agg(F.expr(_COUNT_DRIFTED))
         delta = F.col("mae") - reference_mae
+        label = F.expr(f"monthname(make_date(2000, {MONTH_NUMBER}, 1)) AS month_label")
         return (
-            label_report(self.tests, ["month_num"])
-            .join(drifted, "month_num")
-            .join(errors, "month_num", "left")
+            label_report(self.tests, [period])
+            .join(drifted, period)
+            .join(local_frame(self.tests.sparkSession, self.maes.items(), schema), period, "left")
             .select(
-                "month_num",
-                F.expr("monthname(make_date(2000, month_num, 1)) AS month_label"),
+                period,
+                *([label] if period == MONTH_NUMBER else []),
                 F.expr("n_cur AS n_trips"),
                 "mae",
                 reference_mae.alias("reference_mae"),
@@ -106,9 +112,23 @@ class MonthlyAnalysis:
             )
         )
 
+    def monitoring_table(self) -> DataFrame:
+        """The `summary` with the worst month flagged. A month without an error has no growth in it either."""
+        growth = F.when(F.col("mae_delta").isNotNull(), F.col("mae_pct_increase"))
+        summary = self.summary().withColumn("mae_pct_increase", growth)
+        place = summary.columns.index("n_drifted_features")
+        return summary.select(*summary.columns[:place], self.is_worst().alias("is_worst"), *summary.columns[place:])
+
+    def as_runs(self, months: Sequence[Row]) -> list[Run]:
+        """One tracking run for each row of the `monitoring_table`, with its features' drift."""
+        metrics = {row[self.period]: row.asDict() for row in months}
+        for row in self.features().collect():
+            metrics[row[self.period]] |= {f"{measure}_{row.feature}": row[measure] for measure in RECORDED_MEASURES}
+        return [_monitoring_run(str(own.pop(self.period)), own) for own in metrics.values()]
+
     def error_curve(self) -> DataFrame:
         """The months' errors against January's, with the worst month's drifted features."""
-        baseline, is_worst = double(self.maes.get(JANUARY)), self._is_worst()
+        baseline, is_worst = double(self.maes.get(JANUARY)), self.is_worst()
         names = F.when(is_worst, F.lit(self.worst_features).cast("array<string>"))
         return self.summary().select(
             "month_num",
@@ -125,14 +145,14 @@ class MonthlyAnalysis:
     def worst_month_histograms(self, bins: int = 40) -> DataFrame:
         """Histograms of the worst month's drifted features next to the reference's, without another scan."""
         sides = (
-            self.counts.where(self._is_worst() & F.col("feature").isin(self.worst_features))
+            self.counts.where(self.is_worst() & F.col("feature").isin(self.worst_features))
             .withColumnsRenamed({"n_ref": "reference", "n_cur": "current"})
-            .unpivot(["month_num", "feature", "value"], ["reference", "current"], "side", "n")
+            .unpivot([self.period, "feature", "value"], ["reference", "current"], "side", "n")
         )
-        return histogram(sides.where("n > 0"), bins, ["month_num", "feature", "side"])
+        return histogram(sides.where("n > 0"), bins, [self.period, "feature", "side"])
 
-    def _is_worst(self) -> Column:
-        return F.col("month_num").eqNullSafe(self.worst_month)
+    def is_worst(self) -> Column:
+        return F.col(self.period).eqNullSafe(self.worst_month)
 
 
 def file_records(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> DataFrame:
@@ -153,7 +173,10 @@ def file_records(trips: DataFrame, reference_month: str = REFERENCE_MONTH) -> Da
     return feature_report(tests, [FILE_MONTH]).groupBy(FILE_MONTH).agg(*map(F.expr, columns))
 
 
+def _monitoring_run(month: str, metrics: dict) -> Run:
+    return Run(f"drift-eval-{month}", "drift", {"evaluation_month": month}, metrics, tags=("drift-monitoring", month))
+
+
 def record_as_run(record: Row) -> Run:
-    metrics = record.asDict()
-    month, name = metrics.pop(FILE_MONTH), metrics.pop("run_name")
-    return Run(name, "drift", {"evaluation_month": month}, metrics, tags=("drift-monitoring", month))
+    metrics = {name: value for name, value in record.asDict().items() if name not in (FILE_MONTH, "run_name")}
+    return _monitoring_run(record[FILE_MONTH], metrics)

@@ -1,21 +1,33 @@
-"""Jobs behind the fare form and its deployment."""
+"""Jobs that put the served model to use, and check its deployment."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.schema import FILE_MONTH, ROW_ID
 from farelens.serving.assets import verify_assets
 from farelens.serving.quotes import Quoter
 from farelens.serving.routes import route_map
-from farelens.sources.tables import read_table
+from farelens.serving.scoring import TripScorer
+from farelens.sources.tables import open_workspace, read_table
 from farelens.sources.zones import ZoneTables
-from farelens.workspace import Workspace
 
 
 def quote_fares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every distinct fare request with the served model's prediction, never below the minimum fare."""
-    quoter = Quoter.from_workspace(Workspace(spark, output_dir), data_dir)
+    quoter = Quoter.from_workspace(open_workspace(spark, data_dir, output_dir), data_dir)
     return quoter.quote(read_table(spark, data_dir, "scoring_requests").distinct()).drop("requested_at")
 
 
+def score_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the trips that the served model hasn't yet, and return all of its entries in the prediction log.
+
+    The log is the `predictions` table of the workspace's `data` folder.
+    """
+    scorer = TripScorer(open_workspace(spark, data_dir, output_dir), data_dir)
+    trips = read_table(spark, data_dir, "trips")
+    scorer.extend_log(trips)
+    return trips.select(ROW_ID, FILE_MONTH).join(scorer.logged().select(ROW_ID, "model_name", "predicted"), ROW_ID)
+
+
 def route_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every requested route its names, end positions and midpoint, ready to draw on a map."""
     return route_map(read_table(spark, data_dir, "scoring_requests"), ZoneTables.read(spark, data_dir))
