@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from farelens.evaluation.prediction_log import latest_predictions, with_actual
 from farelens.operators.stacking import union_all
 from farelens.schema import FILE_MONTH, ROW_ID, TABLES, ddl
+from farelens.scratch import cached
 from farelens.session import run_concurrently
-from farelens.streaming.runtime import BatchTable, StreamJob
+from farelens.streaming.runtime import StreamJob
+from farelens.streaming.tables import KeyedHistory, VersionedTable
 
 ERRORS = "errors"
 ERRORS_SCHEMA = f"model_name string, {FILE_MONTH} string, n_trips bigint, mae double, rmse double"
@@ -46,15 +48,16 @@ def _error_table(balance: DataFrame) -> DataFrame:
 class ErrorLedger:
     """Books every match's error, and books it out again when a newer prediction replaces it.
 
-    A batch touches only its own trips, so its cost doesn't grow with the month. The balance is kept per power of
-    two of the error: taking a wild prediction out again then can't wipe out the digits of ordinary ones.
+    A batch reads only the part of the history that holds its own trips. The balance is kept per power of two of
+    the error: taking a wild prediction out again then can't wipe out the digits of ordinary ones.
     """
 
     def __init__(self, job: StreamJob):
-        self._job = job
-        self._actuals = BatchTable(job.workspace, job.location("actuals"), _ACTUALS_SCHEMA)
-        self._predictions = BatchTable(job.workspace, job.location("predictions"), ddl(TABLES["predictions"]))
-        self._balances = BatchTable(job.workspace, job.location("balances"), _BALANCE_SCHEMA)
+        workspace = job.workspace
+        self._actuals = KeyedHistory(workspace, job.location("actuals"), _ACTUALS_SCHEMA, ROW_ID)
+        self._predictions = KeyedHistory(workspace, job.location("predictions"), ddl(TABLES["predictions"]), ROW_ID)
+        self._balances = VersionedTable(workspace, job.location("balances"), _BALANCE_SCHEMA)
+        self.errors = VersionedTable(workspace, job.location(ERRORS), ERRORS_SCHEMA)
 
     @staticmethod
     def events(trips: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -63,26 +66,27 @@ class ErrorLedger:
 
     def book(self, events: DataFrame, batch_id: int) -> None:
         """Take up one batch of `events` and publish the error table."""
-        workspace = self._job.workspace
         trips = events.where("model_name IS NULL").select(ROW_ID, FILE_MONTH, "actual")
-        new_actuals, new_predictions = run_concurrently(
-            workspace.spark,
-            [
-                partial(self._actuals.put, batch_id, trips),
-                partial(self._predictions.put, batch_id, latest_predictions(events)),
-            ],
-        )
-        touched = new_actuals.select(ROW_ID).union(new_predictions.select(ROW_ID))
-
-        def with_history(table: BatchTable, new: DataFrame) -> DataFrame:
-            earlier = table.earlier_rows(batch_id, touched).selectExpr("*", "false AS is_new")
+        with cached(trips) as actuals, cached(latest_predictions(events)) as predictions:
+            steps = [
+                partial(self._actuals.add, batch_id, actuals),
+                partial(self._predictions.add, batch_id, predictions),
+                partial(self._settle, batch_id, actuals, predictions),
+            ]
+            run_concurrently(events.sparkSession, steps)
+
+    def _settle(self, batch_id: int, actuals: DataFrame, predictions: DataFrame) -> None:
+        touched = actuals.select(ROW_ID).union(predictions.select(ROW_ID))
+
+        def with_history(history: KeyedHistory, new: DataFrame) -> DataFrame:
+            earlier = history.earlier_rows(batch_id, touched).selectExpr("*", "false AS is_new")
             return new.selectExpr("*", "true AS is_new").unionByName(earlier)
 
-        entries = _entries(with_history(self._actuals, new_actuals), with_history(self._predictions, new_predictions))
+        entries = _entries(with_history(self._actuals, actuals), with_history(self._predictions, predictions))
         balance = (
-            entries.unionByName(self._balances.get(batch_id - 1))
+            entries.unionByName(self._balances.version(batch_id - 1))
             .groupBy(*_KEYS, "size")
             .agg(*(F.sum(name).alias(name) for name in ("n", "errors", "squares")))
             .where("n > 0")
         )
-        workspace.write(self._job.location(ERRORS), _error_table(self._balances.put(batch_id, balance)))
+        self.errors.publish(batch_id, _error_table(self._balances.publish(batch_id, balance)))

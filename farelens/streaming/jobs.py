@@ -13,15 +13,19 @@ from farelens.drift.raw_features import WATCHED_COLUMNS, with_label
 from farelens.evaluation.prediction_log import with_actual
 from farelens.features import sets
 from farelens.functions.numeric import double
+from farelens.models.prerequisites import ensure_champion, ensure_zone_lookup
+from farelens.models.store import Predictor
 from farelens.operators.joins import broadcast_if_small
 from farelens.quality.cleaning import clean_for_serving, clean_for_training, clean_train, outcome
 from farelens.schema import FARE, FILE_MONTH, PICKUP
+from farelens.scratch import cached
 from farelens.serving.quotes import Quoter
-from farelens.sources.tables import read_table
+from farelens.sources.tables import open_workspace, read_table
 from farelens.sources.zones import ZoneTables
 from farelens.streaming import stability
-from farelens.streaming.error_ledger import ERRORS, ERRORS_SCHEMA, ErrorLedger
-from farelens.streaming.runtime import BatchTable, Pace, StreamJob
+from farelens.streaming.error_ledger import ERRORS, ErrorLedger
+from farelens.streaming.runtime import Pace, StreamJob
+from farelens.streaming.tables import KeyedHistory
 from farelens.workspace import Workspace
 
 QUOTE_SCHEMA = """request_id bigint, requested_at timestamp_ntz, is_valid boolean,
@@ -31,11 +35,19 @@ QUOTE_SCHEMA = """request_id bigint, requested_at timestamp_ntz, is_valid boolea
 def stream_serve_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append the model features of arriving trips to a table, under the stored training scaler."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "serve_features", pace)
-    features = sets.engineered_set(ZoneTables.read(spark, data_dir))
-    train = sets.learnable(features.derive(clean_train(read_table(spark, data_dir, "trips"))))
-    scaler = sets.stored_or_fitted_scaler(job.workspace, layout.scaler_file(layout.ENGINEERED), train)
+    """Append the model features of arriving trips to a table, under the zones and scaler fixed at the first start."""
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "serve_features", pace)
+
+    def store_assets(assets: Workspace) -> None:
+        zones, location = ZoneTables.read(spark, data_dir), layout.scaler_file(layout.ENGINEERED)
+        zones.save(assets)
+        if job.workspace.read_json(location) is None:
+            train = clean_train(read_table(spark, data_dir, "trips"))
+            sets.store_scaler(job.workspace, sets.engineered_set(zones), train)
+        sets.load_scaler(job.workspace).save(assets, location)
+
+    assets = job.fixed_assets(store_assets)
+    features, scaler = sets.engineered_set(ZoneTables.load(assets)), sets.load_scaler(assets)
     job.append(scaler.transform(features.derive(clean_for_serving(job.source("trips")))), "features")
     return job.result("features")
 
@@ -44,7 +56,7 @@ def stream_clean_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the arriving trips that pass cleaning to a table, and keep counts of why the others are rejected."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "clean_trips", pace)
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "clean_trips", pace)
     trips = job.source("trips")
     job.append(clean_for_training(trips), "kept")
     counts = trips.groupBy(FILE_MONTH, outcome().alias("outcome")).agg(F.expr("count(*) AS n_trips"))
@@ -57,7 +69,7 @@ def stream_daily_label_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each pickup day's trip count and fares current, against the training mean fixed at the first start."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "daily_label_monitor", pace)
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "daily_label_monitor", pace)
     train = clean_train(read_table(spark, data_dir, "trips"))
     baseline = job.fixed_table("baseline", lambda: train.selectExpr(f"avg({FARE}) AS mean"))
     ref_mean = double(baseline.first()["mean"])
@@ -80,7 +92,7 @@ def stream_monthly_psi(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each monthly file's stability index current, against training bins stored at the first start."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "monthly_psi", pace)
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "monthly_psi", pace)
     columns, train = WATCHED_COLUMNS, with_label(clean_train(read_table(spark, data_dir, "trips")))
     bins = broadcast_if_small(job.fixed_table("reference_bins", partial(stability.reference_bins, train, columns)))
     counts = stability.bin_counts(with_label(job.source("trips")), columns, bins)
@@ -92,25 +104,35 @@ def stream_prediction_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Match arriving predictions with arriving trips, however far apart, and keep monthly errors current."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "prediction_errors", pace)
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "prediction_errors", pace)
     ledger = ErrorLedger(job)
     job.for_each_batch(ledger.events(job.source("trips"), job.source("predictions")), ERRORS, ledger.book)
     job.wait()
-    return job.workspace.read_or_empty(job.location(ERRORS), ERRORS_SCHEMA)
+    return ledger.errors.read()
 
 
 def stream_fare_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append a quote for every arriving request to a table. A request sent again, however late, gets no second one."""
-    job = StreamJob(Workspace(spark, output_dir), data_dir, "fare_quotes", pace)
-    quoter = Quoter.from_workspace(job.workspace, data_dir)
-    quotes = BatchTable(job.workspace, job.location("quotes"), QUOTE_SCHEMA)
+    """Append a quote for every arriving request to a table. A request sent again, however late, gets no second one.
+
+    Model, scaler and zones are those of the first start; to serve a newer model, start in a new workspace.
+    """
+    job = StreamJob(open_workspace(spark, data_dir, output_dir), data_dir, "fare_quotes", pace)
+
+    def store_assets(assets: Workspace) -> None:
+        ensure_zone_lookup(job.workspace, data_dir)
+        ZoneTables.load(job.workspace).save(assets)
+        ensure_champion(job.workspace, data_dir).save(assets, "model")
+
+    assets = job.fixed_assets(store_assets)
+    quoter = Quoter(Predictor.load(assets, "model"), ZoneTables.load(assets))
+    quotes = KeyedHistory(job.workspace, job.location("quotes"), QUOTE_SCHEMA, "request_id")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.distinct()
-        answered = quotes.earlier_rows(batch_id, requests.select("request_id"))
-        quotes.put(batch_id, quoter.quote(requests.join(answered, "request_id", "left_anti")))
+        answered = quotes.earlier_rows(batch_id, batch.select("request_id"))
+        with cached(quoter.quote(batch.distinct().join(answered, "request_id", "left_anti"))) as new_quotes:
+            quotes.add(batch_id, new_quotes)
 
     job.for_each_batch(job.source("scoring_requests"), "quotes", answer)
     job.wait()

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from farelens.session import local_frame
+from farelens.files import SUCCESS_MARKER
+from farelens.scratch import cached
 from farelens.sources.tables import stream_table
+from farelens.streaming.tables import VersionedTable
 from farelens.workspace import Workspace
 
 # Running totals have one row per day or bin, so a few state stores hold them however much data flows in.
@@ -32,7 +33,7 @@ class StreamJob:
         self.workspace = workspace
         self._data_dir, self._name, self._pace = data_dir, name, pace
         self._queries: list[StreamingQuery] = []
-        self._schemas: dict[str, StructType] = {}
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     def location(self, output: str) -> str:
         return f"streams/{self._name}/{output}"
@@ -47,25 +48,32 @@ class StreamJob:
             return self.workspace.read(location)
         return self.workspace.write(location, build())
 
+    def fixed_assets(self, store: Callable[[Workspace], None]) -> Workspace:
+        """The job's own copies of what it serves with. `store` fills them at the first start, and never again."""
+        location = self.location("assets")
+        assets = Workspace(self.workspace.spark, self.workspace.path(location), self.workspace.origin)
+        if not self.workspace.has(location):
+            store(assets)
+            assets.files.write_text(assets.path(SUCCESS_MARKER), "")
+        return assets
+
     def append(self, rows: DataFrame, output: str) -> None:
         """Append to a Parquet table, whose commit log makes every row visible exactly once."""
-        self._schemas[output] = rows.schema
+        self._readers[output] = partial(self.workspace.read_or_empty, self.location(output), rows.schema)
         path = self.workspace.path(self.location(output))
         self._start(rows.writeStream.format("parquet").option("path", path), output)
 
     def keep_current(self, totals: DataFrame, output: str, report: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table, after every batch, by a report on a small streaming aggregate."""
-
-        def publish(batch: DataFrame, _: int) -> None:
-            # Computing the totals first commits the state whatever the report reads, and leaves the old table in
-            # place while the batch is being worked through.
-            try:
-                batch.persist().count()
-                self.workspace.write(self.location(output), report(batch))
-            finally:
-                batch.unpersist()
-
-        self._schemas[output] = report(totals).schema
+        """Publish, after every batch, a new version of a report on a small streaming aggregate."""
+        table = VersionedTable(self.workspace, self.location(output), report(totals).schema)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            # Computing the totals first commits the state whatever the report reads.
+            with cached(batch):
+                batch.count()
+                table.publish(batch_id, report(batch))
+
+        self._readers[output] = table.read
         # A stream copies the session's settings when it starts and keeps them for good.
         conf = self.workspace.spark.conf
         usual = conf.get(_SHUFFLE_PARTITIONS)
@@ -91,43 +99,10 @@ class StreamJob:
     def result(self, output: str) -> DataFrame:
         """Wait for the streams to end, then read a table that `append` or `keep_current` wrote."""
         self.wait()
-        return self.workspace.read_or_empty(self.location(output), self._schemas[output])
+        return self._readers[output]()
 
     def _start(self, writer: DataStreamWriter, output: str) -> None:
         interval = self._pace.interval
         paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         progress = self.workspace.path(self.location(f"checkpoints/{output}"))
         self._queries.append(paced.option("checkpointLocation", progress).start())
-
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A table with one partition per micro-batch, so that a replayed batch replaces its own rows.
-
-    It stands in for the state store where keys must be remembered forever: Parquet holds any number of them.
-    """
-
-    workspace: Workspace
-    location: str
-    schema: str
-
-    def put(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return self.workspace.write(f"{self.location}/batch={batch_id}", rows)
-
-    def get(self, batch_id: int) -> DataFrame:
-        return self.workspace.read_or_empty(f"{self.location}/batch={batch_id}", self.schema)
-
-    def read(self) -> DataFrame:
-        return self._batches().drop("batch")
-
-    def earlier_rows(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows of earlier batches with one of these keys. Their range lets the scan skip most old files."""
-        if batch_id == 0:
-            return local_frame(self.workspace.spark, [], self.schema)
-        (key,) = keys.columns
-        low, high = keys.agg(F.min(key), F.max(key)).first()
-        earlier = self._batches().where((F.col("batch") < batch_id) & F.col(key).between(F.lit(low), F.lit(high)))
-        return earlier.drop("batch").join(keys, key, "left_semi")
-
-    def _batches(self) -> DataFrame:
-        return self.workspace.read_or_empty(self.location, f"{self.schema}, batch bigint")
