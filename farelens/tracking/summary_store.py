@@ -1,6 +1,6 @@
 """A stored summary of every run's final metrics, kept current as log batches arrive."""
 
-from datetime import date
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,16 @@ from farelens.tracking.metrics import RECENCY, final_values
 from farelens.workspace import Workspace
 
 RUNS = f"{layout.TRACKING}/summary/runs"
-CHANGES = f"{layout.TRACKING}/summary/changes"
+INDEXES = f"{layout.TRACKING}/summary/indexes"
 FINALS = f"{layout.TRACKING}/summary/finals"
 
 # Summaries are partitioned by the month in which the run started. Batches mostly concern recent runs.
 _PARTITION = "started_month"
 _KEYS = ["run_id", "metric", _PARTITION]
-_SCHEMA = ddl(TABLES["run_metrics"] | {_PARTITION: "date"})
+_SCHEMA = ddl(TABLES["run_metrics"] | {_PARTITION: "string"})
 
 
-def _months_of(rows: DataFrame) -> list[date]:
+def _months_of(rows: DataFrame) -> list[str]:
     return [row[_PARTITION] for row in rows.select(_PARTITION).distinct().collect()]
 
 
@@ -39,20 +39,19 @@ class SummaryStore:
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new values and update those it supersedes, rewriting only the months that change.
 
-        Changes are appended to a journal first and the months are rebuilt from it, so a stop in the middle of
-        the rewrite loses nothing: merging the batch again restores them.
+        Those months are written as a new version, which counts once its index is written. So a merge reads no
+        history, and a stop in the middle changes nothing.
         """
-        started = self.workspace.read(RUNS).select("run_id", F.trunc("started_at", "month").alias(_PARTITION))
+        index = self._index()
+        started = self.workspace.read(RUNS).selectExpr("run_id", f"date_format(started_at, 'yyyy-MM') AS {_PARTITION}")
         offered = checkpoint(final_values(batch).join(started, "run_id"))
-        stored = self._read_months(FINALS, _months_of(offered)).selectExpr(*_KEYS, f"{RECENCY} AS stored")
+        stored = self._read_months(index, _months_of(offered)).selectExpr(*_KEYS, f"{RECENCY} AS stored")
         changes = offered.join(stored, _KEYS, "left").where(f"stored IS NULL OR {RECENCY} > stored").drop("stored")
-        changed_months = _months_of(changes)
-        if not changed_months:
-            return
-        changes.write.mode("append").partitionBy(_PARTITION).parquet(self.workspace.path(CHANGES))
-        rebuilt = final_values(self._read_months(CHANGES, changed_months), _KEYS)
-        writer = rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_PARTITION).parquet(self.workspace.path(FINALS))
+        if changed_months := _months_of(changes):
+            version = max(index.values(), default=0) + 1
+            rebuilt = final_values(self._read_months(index, changed_months).unionByName(changes), _KEYS)
+            self.workspace.write(f"{FINALS}/{version}", rebuilt.withColumn("month", F.col(_PARTITION)), "month")
+            self.workspace.write_json(f"{INDEXES}/{version}", index | dict.fromkeys(changed_months, version))
 
     def read(self) -> DataFrame:
         """The stored final values with what describes their runs."""
@@ -63,7 +62,13 @@ class SummaryStore:
             F.expr("coalesce(array_size(run_tags), 0) AS n_tags"),
             text_field("config", "model_type").alias("model_type"),
         )
-        return self.workspace.read_or_empty(FINALS, _SCHEMA).drop(_PARTITION).join(runs, "run_id")
+        index = self._index()
+        return self._read_months(index, index).drop(_PARTITION).join(runs, "run_id")
 
-    def _read_months(self, table: str, months: list[date]) -> DataFrame:
-        return self.workspace.read_or_empty(table, _SCHEMA).where(F.col(_PARTITION).isin(months))
+    def _index(self) -> dict[str, int]:
+        """The version that holds each month now."""
+        return self.workspace.newest_json(INDEXES) or {}
+
+    def _read_months(self, index: dict[str, int], months: Iterable[str]) -> DataFrame:
+        parts = [f"{FINALS}/{index[month]}/month={month}" for month in months if month in index]
+        return self.workspace.read_parts(parts, _SCHEMA)

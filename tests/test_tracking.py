@@ -1,13 +1,12 @@
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from farelens import layout
 from farelens.tracking import artifacts, jobs, metrics, sql
 from farelens.tracking.run_log import Artifact, Run, log_runs
 from farelens.tracking.summary_store import FINALS, SummaryStore
+from farelens.workspace import Workspace
 from tests.support import NAN, NOON, assert_same_rows, by_key, run_sql, table_of
 
 LATER = NOON + timedelta(days=40)
@@ -77,9 +76,9 @@ def final_values(store):
     return sorted(store.read().select("run_id", "metric", "metric_value", "n_tags").collect())
 
 
-def test_merging_inserts_and_updates_but_never_goes_back(spark, workspace, summaries):
+def test_merging_inserts_and_updates_but_never_goes_back(spark, summaries):
     def stored_files():
-        return set(Path(workspace.path(FINALS)).glob("*/*.parquet"))
+        return {path for path in summaries.read().inputFiles() if FINALS in path}
 
     before = stored_files()
     batch = table_of(
@@ -93,16 +92,15 @@ def test_merging_inserts_and_updates_but_never_goes_back(spark, workspace, summa
 
 
 def test_a_merge_that_stopped_halfway_can_be_repeated(spark, summaries, monkeypatch):
-    batch, write = table_of(spark, "run_metrics", [(1, "rmse", 3.0, 0, NOON)]), DataFrameWriter.parquet
+    batch = table_of(spark, "run_metrics", [(1, "rmse", 3.0, 0, NOON)])
 
-    def stop_before_the_summary(writer, path):
-        if path.endswith(FINALS):
-            raise KeyboardInterrupt
-        write(writer, path)
+    def stop_before_the_index(*_):
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DataFrameWriter, "parquet", stop_before_the_summary)
+        patch.setattr(Workspace, "write_json", stop_before_the_index)
         summaries.merge(batch)
+    assert final_values(summaries) == [(1, "mae", 5, 2), (2, "mae", 7, 0)]
     summaries.merge(batch)
     assert final_values(summaries) == [(1, "mae", 5, 2), (1, "rmse", 3, 2), (2, "mae", 7, 0)]
 
