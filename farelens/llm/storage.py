@@ -1,15 +1,13 @@
-"""Binary files that tasks stream to and from shared storage."""
+"""Binary files that tasks stream to shared storage."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from farelens.files import Files
+from farelens.files import Files, locate
 
 _BUFFER_BYTES = 1 << 20
 
@@ -22,22 +20,13 @@ def new_output_folder(spark: SparkSession, folder: str) -> str:
     return files.qualified(folder)
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
-
-
-def open_file(address: str) -> pa.NativeFile:
-    system, path = _locate(address)
-    return system.open_input_file(path)
-
-
 @contextmanager
 def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is whole.
 
     A lost attempt leaves a hidden file that readers skip, and a repeated attempt publishes the same name again.
     """
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(attempt, compression=None, buffer_size=_BUFFER_BYTES) as stream:

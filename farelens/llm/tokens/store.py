@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelens.files import Files
+from farelens.files import Files, open_file
 from farelens.llm.batches import Batches, map_batches, slices, valid_text
 from farelens.llm.frames import column
-from farelens.llm.storage import new_output_folder, open_file, publish_file
+from farelens.llm.storage import new_output_folder, publish_file
 from farelens.llm.tokens import blocks
 from farelens.llm.tokens.encoding import SLICE_BYTES, TextEncoder, read_tokenizer
 from farelens.session import local_frame
@@ -41,8 +41,8 @@ def _encoded(batches: Batches, definition: str, end_id: int) -> Iterator[blocks.
     encoder = TextEncoder(definition)
     for batch in slices(batches, SLICE_BYTES):
         ids, counts = encoder.encode(batch["text"])
-        ended = np.insert(ids, np.cumsum(counts), end_id)
-        yield from zip(batch["doc_id"].to_pylist(), np.split(ended, np.cumsum(counts + 1)))
+        ids = np.insert(ids, np.cumsum(counts), end_id)
+        yield from zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(counts + 1)))
 
 
 def write_token_files(

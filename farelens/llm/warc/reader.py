@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelens.files import open_file
 from farelens.llm.batches import SLICE_BYTES, Batches, map_batches
 from farelens.llm.frames import attach
-from farelens.llm.storage import open_file
 from farelens.llm.warc.salvage import MAX_RECORD_BYTES, Stretch, salvage
 from farelens.llm.warc.writer import PAGE_ID_FIELD
 
