@@ -36,8 +36,8 @@ def compress(ids: np.ndarray) -> bytes:
         raise ValueError(f"A block holds at most {MAX_BLOCK_IDS} ids, each from 0 to {MAX_VOCABULARY - 1}")
     lanes, steps = _shape(len(ids))
     # One row per step, below a row of zeros that is the first step's context.
-    grid = np.zeros((steps + 1, lanes), np.uint32)
-    grid[1:] = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T
+    grid = np.zeros((steps + 1, lanes), np.min_scalar_type(vocabulary))
+    grid[1:] = np.pad(ids.astype(grid.dtype), (0, lanes * steps - len(ids))).reshape(lanes, steps).T
     model, coder = ContextModel(vocabulary, lanes), RangeEncoder(lanes)
     n_escapes = [0] * (len(_ROUND_EDGES) - 1)
     for number, (first, last) in enumerate(_rounds(steps)):
@@ -50,9 +50,9 @@ def compress(ids: np.ndarray) -> bytes:
             some = novel[place : place + lanes]
             coder.encode(edges[some], edges[some + 1] - edges[some], edges[-1])
         for step in range(last - first):
-            total = model.predict()
-            coder.encode(*model.observe(entries[step]), total)
-            model.advance(entries[step], current[step].astype(np.int64), escaped[step].nonzero()[0])
+            total, coming = model.predict(), entries[step].astype(np.int64)
+            coder.encode(*model.observe(coming), total)
+            model.advance(coming, current[step].astype(np.int64), escaped[step].nonzero()[0])
     return _HEADER.pack(len(ids), vocabulary, *n_escapes) + coder.finish()
 
 
@@ -69,7 +69,7 @@ def decompress(data: bytes) -> np.ndarray:
     """The ids that `compress` was given, as little-endian unsigned 32-bit integers."""
     n_ids, vocabulary, *n_escapes = _HEADER.unpack_from(data)
     lanes, steps = _shape(n_ids)
-    grid = np.zeros((steps + 1, lanes), "<u4")
+    grid = np.zeros((steps + 1, lanes), np.min_scalar_type(vocabulary))
     model, coder = ContextModel(vocabulary, lanes), RangeDecoder(lanes, data[_HEADER.size :])
     for (first, last), count in zip(_rounds(steps), n_escapes):
         model.recount(grid[: first + 1])
@@ -82,4 +82,4 @@ def decompress(data: bytes) -> np.ndarray:
             ids[escaped], novel = novel[: len(escaped)], novel[len(escaped) :]
             model.advance(entries, ids, escaped)
             grid[step + 1] = ids
-    return grid[1:].T.ravel()[:n_ids]
+    return grid[1:].T.ravel()[:n_ids].astype("<u4")

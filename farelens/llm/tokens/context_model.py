@@ -33,7 +33,7 @@ class ContextModel:
     def __init__(self, vocabulary: int, lanes: int):
         self.escape = vocabulary
         self._key_type = np.uint32 if vocabulary < 1 << 16 else np.uint64
-        self._escape_keys = self._pair_keys(np.arange(vocabulary), np.array(self.escape))
+        self._escape_keys = self._pair_keys(np.arange(vocabulary, dtype=np.uint32), np.uint32(self.escape))
         self._keys = self._escape_keys
         # Per entry: the entry that followed it last, with the record of hits in the low bits.
         self._followers = np.arange(vocabulary) << _RECORD_BITS
@@ -44,8 +44,9 @@ class ContextModel:
         self._steps = 0
 
     def _pair_keys(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        keys = previous.astype(self._key_type) * self._key_type(self.escape + 1)
-        return (keys + ids.astype(self._key_type, copy=False)).ravel()
+        keys = np.multiply(previous, self.escape + 1, dtype=self._key_type)
+        keys += ids
+        return keys.ravel()
 
     def recount(self, history: np.ndarray) -> None:
         """Mix orders 0 and 1 anew from all ids so far, given as one row per step."""
@@ -85,8 +86,9 @@ class ContextModel:
 
     def entries_of(self, previous: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the encoder: the entry of every id after its predecessor, and whether that is an escape."""
-        found = pc.index_in(pa.array(self._pair_keys(previous, ids)), pa.array(self._keys))
-        entries = found.fill_null(-1).to_numpy().astype(np.int64).reshape(ids.shape)
+        pool = pa.system_memory_pool()
+        found = pc.index_in(pa.array(self._pair_keys(previous, ids)), pa.array(self._keys), memory_pool=pool)
+        entries = pc.coalesce(found, pa.scalar(-1, found.type), memory_pool=pool).to_numpy().reshape(ids.shape).copy()
         escaped = entries < 0
         entries[escaped] = self._escapes[previous[escaped]]
         return entries, escaped

@@ -16,12 +16,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 from farelens.llm.batches import map_texts, spread
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SLICE_BYTES = 8 << 20
-REMEMBERED_PIECES = 400_000
-REMEMBERED_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
+REMEMBERED_PIECES = 300_000
+REMEMBERED_BYTES = 8 << 20
 
 _PIECES_PER_STRING, _STRINGS_PER_CALL, _PIECES_PER_COPY = 128, 256, 1 << 16
-_SPACE, _COMMA, _STOP = b" ,."
+_SPACE, _COMMA, _STOP, _NEWLINE = b" ,.\n"
 # Bytes that begin neither white space, in any script, nor a special token.
 _BEGINS_WORD = np.arange(256) > _SPACE
 _BEGINS_WORD[list(b"<\xc2\xe1\xe2\xe3")] = False
@@ -72,18 +72,21 @@ def _layout(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strings(data: np.ndarray, edges: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data))
+    offsets = pa.py_buffer(edges.astype(np.int32, copy=False))
+    return pa.StringArray.from_buffers(len(edges) - 1, offsets, pa.py_buffer(data))
 
 
 def _piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Where the byte-level splitter always cuts: before a word's space, and between a letter and a comma or stop."""
+    """Where the byte-level splitter always cuts: before a word's space, comma or stop, and after a line's stop."""
     is_edge = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == _SPACE)
     is_edge[spaces] = _BEGINS_WORD.take(data[1:].take(spaces))
     is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
     is_edge[1:-1] |= is_letter & ((data[1:] == _COMMA) | (data[1:] == _STOP))
+    line_starts = np.flatnonzero((data[:-2] == _STOP) & (data[1:-1] == _NEWLINE)) + 2
+    is_edge[line_starts] |= _BEGINS_WORD.take(data.take(line_starts))
     is_edge[text_edges] = True
-    return np.flatnonzero(is_edge)
+    return np.flatnonzero(is_edge).astype(np.int32)
 
 
 class TextEncoder:
@@ -96,7 +99,7 @@ class TextEncoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._known = pa.array([], pa.string())
-        self._ids, self._id_edges = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._ids, self._id_edges = np.zeros(0, np.uint32), np.zeros(1, np.int32)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Each text's number of ids."""
@@ -128,12 +131,15 @@ class TextEncoder:
         self._forget_overflow()
         data, text_edges = _layout(texts.cast(pa.string()))
         edges = _piece_edges(data, text_edges)
-        numbered = pa.concat_arrays([self._known, _strings(data, edges)]).dictionary_encode()
+        # Arrow's own allocator would hold on to the hash table's memory, where NumPy can't use it.
+        pool = pa.system_memory_pool()
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._known, _strings(data, edges)], pool), memory_pool=pool)
         pieces = numbered.indices.to_numpy()[len(self._known) :]
         if len(numbered.dictionary) > len(self._known):
             self._learn(numbered.dictionary[len(self._known) :])
             self._known = numbered.dictionary
-        ids_before = np.concatenate([[0], np.cumsum(np.diff(self._id_edges).take(pieces))])
+        ids_before = np.zeros(len(edges), np.int32)
+        np.cumsum(np.diff(self._id_edges)[pieces], out=ids_before[1:])
         return pieces, np.diff(ids_before[np.searchsorted(edges, text_edges)])
 
     def _learn(self, pieces: pa.StringArray) -> None:
@@ -144,7 +150,7 @@ class TextEncoder:
         joins[::_PIECES_PER_STRING] = False
         ids, _ = self._encode_whole(_strings(data, np.append(starts[~joins], edges[-1])))
         ends = np.searchsorted(np.cumsum(_load(self._definition)[1][ids]), edges[1:], "right")
-        self._id_edges = np.concatenate([self._id_edges, len(self._ids) + ends])
+        self._id_edges = np.concatenate([self._id_edges, len(self._ids) + ends], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
 
     def _forget_overflow(self) -> None:
