@@ -1,18 +1,19 @@
 """A forgiving reading of HTML as elements and blocks of text, in linear time and without recursion."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Element kinds of the HTML standard: those that break the line, have no content, or hold no markup.
+# Element kinds of the HTML standard: those that break the line, only format, have no content, or hold no markup.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE)
@@ -38,13 +39,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 @dataclass(slots=True)
 class Element:
-    """Elements are numbered in page order, so the descendants of one are those after it, up to `end`."""
+    """Elements are numbered in page order, so each comes after its `parent`."""
 
     tag: str
     attributes: dict[str, str]
     parent: int
     block: int
-    end: int = 0
+    is_open: bool = True
 
 
 @dataclass(slots=True)
@@ -62,7 +63,7 @@ class Page:
 
     def __init__(self, html: str):
         self.elements, self.runs = [Element("html", {}, 0, 0)], []
-        self._open, self._open_tags, self._line = [0], Counter(), 0
+        self._open, self._open_tags, self._line = [0], defaultdict(list), 0
         place = 0
         while markup := _MARKUP.search(html, place):
             self._text(html[place : markup.start()])
@@ -76,13 +77,12 @@ class Page:
             else:
                 self._start(tag, markup["attributes"])
         self._text(html[place:])
-        self._close_from(0)
 
     def _text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
         if text:
-            self.runs.append(Run(self._line, self._open[-1], text, self._open_tags["a"] > 0))
+            self.runs.append(Run(self._line, self._open[-1], text, bool(self._open_tags["a"])))
 
     def _innermost_block(self) -> int:
         return self.elements[self._open[-1]].block
@@ -103,23 +103,20 @@ class Page:
         named = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
         self.elements.append(Element(tag, named, self._open[-1], number if tag in _BLOCKS else self._innermost_block()))
         self._open.append(number)
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(number)
 
     def _end(self, tag: str) -> None:
         self._line += tag in _BLOCKS
         if not self._open_tags[tag]:
             return
-        depth = next(depth for depth in range(-1, -len(self._open), -1) if self.elements[self._open[depth]].tag == tag)
-        number = self._open[depth]
-        if tag in _BLOCKS or self.elements[number].block == self._innermost_block():
+        number = self._open_tags[tag][-1]
+        if tag not in _FORMATTING or self.elements[number].block == self._innermost_block():
             self._close_from(number)
         else:
-            # An inline element that ends inside a later block leaves that block open.
-            self.elements[self._open.pop(depth)].end = len(self.elements)
-            self._open_tags[tag] -= 1
+            # Formatting that ends inside a later block leaves that block open.
+            self.elements[self._open_tags[tag].pop()].is_open = False
 
     def _close_from(self, number: int) -> None:
-        while self._open and self._open[-1] >= number:
-            element = self.elements[self._open.pop()]
-            element.end = len(self.elements)
-            self._open_tags[element.tag] -= 1
+        while self._open[-1] >= number or not self.elements[self._open[-1]].is_open:
+            if (element := self.elements[self._open.pop()]).is_open:
+                self._open_tags[element.tag].pop()

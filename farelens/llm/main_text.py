@@ -181,7 +181,7 @@ def main_text(html: str) -> str:
 
     is_kept = [False] * len(page.elements)
     for number in _kept_elements(page, _points(page, blocks), link_density):
-        is_kept[number] = link_density[number] < 1
+        is_kept[number] = link_density[number] < 1 or _is_article(page.elements[number])
     for number, element in enumerate(page.elements):
         is_menu = element.tag in ("ul", "ol", "div", "table") and link_density[number] > MENU_LINK_DENSITY
         is_kept[number] |= is_kept[element.parent] and not is_menu
