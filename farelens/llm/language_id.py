@@ -74,15 +74,22 @@ def _sums(name: str, width: int) -> Column:
     return F.array(*(F.sum(F.col(name)[place]) for place in range(width))).alias(name)
 
 
-def _normalised(weights: Sequence[Column]) -> Column:
-    total = sum(weights[1:], weights[0])
-    return F.array(*(weight / total for weight in weights))
+def _times(first: Column | str, second: Column | str) -> Column:
+    return F.zip_with(first, second, lambda a, b: a * b)
 
 
-def _prior_below(own: Column, smoothing: float, width: int) -> Column:
-    """The prior of one member of a group: the other members' counts, smoothed towards the group's own prior."""
-    others = [F.greatest(F.col("group_counts")[place] - own[place], F.lit(0.0)) for place in range(width)]
-    return _normalised([count + smoothing * F.col("group_prior")[place] for place, count in enumerate(others)])
+def _total(weights: Column | str) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+
+
+def _normalised(weights: Column) -> Column:
+    return _times(weights, F.array_repeat(1 / _total(weights), F.size(weights)))
+
+
+def _smoothed_counts(smoothing: float) -> Column:
+    """For one member of a group: the other members' counts, plus what the group's own prior is worth."""
+    others = F.zip_with("group_counts", "likelihood", lambda together, own: F.greatest(together - own, F.lit(0.0)))
+    return F.zip_with(others, "group_prior", lambda count, share: count + smoothing * share)
 
 
 def _host_priors(scored: DataFrame, languages: Sequence[str], overall: np.ndarray, fusion: Fusion) -> DataFrame:
@@ -98,11 +105,10 @@ def _host_priors(scored: DataFrame, languages: Sequence[str], overall: np.ndarra
         F.when(F.col("suffix").isin(HOME_SUFFIXES.get(language, "").split()), fusion.suffix_tilt).otherwise(1.0) * share
         for language, share in zip(languages, overall.tolist())
     ]
-    counts = F.col("likelihood").alias("group_counts")
-    groups = suffixes.select("suffix", counts, _normalised(tilted).alias("group_prior"))
+    counts, prior = F.col("likelihood").alias("group_counts"), _normalised(_smoothed_counts(fusion.smoothing))
+    groups = suffixes.select("suffix", counts, _normalised(F.array(*tilted)).alias("group_prior"))
     for members, parent, level in ((domains, "suffix", "domain"), (hosts, "domain", "host")):
-        prior = _prior_below(F.col("likelihood"), fusion.smoothing, width).alias("group_prior")
-        groups = attach(members, groups, parent, level).select(level, counts, prior)
+        groups = attach(members, groups, parent, level).select(level, counts, prior.alias("group_prior"))
     return groups
 
 
@@ -152,16 +158,13 @@ def identify_languages(
 
     with_host = attach(scored, _host_priors(scored, model.languages, overall, fusion), "host", "salt")
     by_declaration = F.slice(F.lit(declarations.ravel()), F.col("declared") * width + 1, width)
-    evidence = with_host.withColumns(
-        {"prior": _prior_below(F.col("likelihood"), fusion.smoothing, width), "declaration": by_declaration}
-    )
-    joint = [F.expr(f"likelihood[{place}] * declaration[{place}] * prior[{place}]") for place in range(width)]
-    best = F.element_at(languages, F.array_position("posterior", F.array_max("posterior")).cast("int"))
+    joint = _times(_times("likelihood", by_declaration), _smoothed_counts(fusion.smoothing))
+    best = F.element_at(languages, F.array_position("joint", F.array_max("joint")).cast("int"))
     has_letters = F.col("n_trigrams") > 0
-    verdicts = evidence.withColumn("posterior", _normalised(joint)).select(
+    verdicts = with_host.withColumn("joint", joint).select(
         "row",
         F.when(has_letters, best).otherwise(UNDETERMINED).alias("language"),
-        F.when(has_letters, F.array_max("posterior")).otherwise(0.0).alias("confidence"),
+        F.when(has_letters, F.array_max("joint") / _total("joint")).otherwise(0.0).alias("confidence"),
     )
     wanted = [language for language in model.languages[:-1] if fusion.wanted is None or language in fusion.wanted]
     accepted = F.col("language").isin(wanted) & (F.col("confidence") >= fusion.min_confidence)
