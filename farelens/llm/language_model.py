@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.numeric import uniform_draw
 from farelens.llm.batches import SLICE_BYTES, Batches, folded, map_batches, slices, valid_text
 from farelens.llm.frames import column
 from farelens.operators.ordering import top_per_group
+from farelens.scratch import scratch_table
+from farelens.session import local_frame
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 1000
 MAX_LANGUAGES = 256
+SEED = 42
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -67,6 +71,19 @@ def _count_trigrams(batches: Batches) -> Batches:
         yield pa.record_batch(list(np.unique(cells, return_counts=True)), names=["cell", "n"])
 
 
+def _last_draws(draws: DataFrame, size: int) -> dict[str, float]:
+    """Per language, in their order, the draw up to which its distinct texts make a sample of at most `size`."""
+    n_texts = dict(draws.groupBy("language").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    if len(n_texts) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name over {MAX_LANGUAGES} languages")
+    # Only about twice as many draws as are needed go on to be ranked, however large the language is.
+    shares = [(language, 2 * size / count) for language, count in n_texts.items()]
+    limits = F.broadcast(local_frame(draws.sparkSession, shares, "language string, share double"))
+    lowest = draws.join(limits, "language").where("draw < share").distinct()
+    drawn = top_per_group(lowest, ["language"], ["draw"], size, "rank")
+    return dict(sorted(drawn.groupBy("language").max("draw").collect()))
+
+
 def fit_language_model(
     labelled: DataFrame, *, text: str = "text", label: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel:
@@ -76,19 +93,15 @@ def fit_language_model(
     """
     rows = labelled.select(language_code(column(label)).alias("language"), valid_text(text).alias("text"))
     rows = rows.where((F.col("language") != UNDETERMINED) & (F.col("text") != ""))
-    draw = F.xxhash64("text")
-    # The sample is chosen among the hashes alone, so that only its own texts are ever shuffled.
-    draws = rows.select("language", draw.alias("draw")).distinct()
-    drawn = top_per_group(draws, ["language"], ["draw"], texts_per_language, "rank")
-    last_draws = dict(sorted(drawn.groupBy("language").agg(F.max("draw")).take(MAX_LANGUAGES + 1)))
-    if len(last_draws) > MAX_LANGUAGES:
-        raise ValueError(f"{label} names over {MAX_LANGUAGES} languages")
+    rows = rows.withColumn("draw", uniform_draw(SEED, "text"))
+    # The sample is chosen among the draws alone, so that only its own texts are ever shuffled.
+    last_draws = _last_draws(scratch_table(rows.select("language", "draw")), texts_per_language)
 
     counts = np.zeros((len(last_draws) + 1, _BUCKETS))
     if last_draws:
         place = (F.array_position(F.lit(list(last_draws)), F.col("language")) - 1).cast("int")
         last_draw = F.get(F.lit(np.array(list(last_draws.values()))), place)
-        sample = rows.where(draw <= last_draw).withColumn("place", place)
+        sample = rows.where(F.col("draw") <= last_draw).withColumn("place", place)
         cells = map_batches(sample.select("place", "text").distinct(), _count_trigrams, "cell bigint, n bigint")
         seen, totals = cells.groupBy("cell").agg(F.sum("n")).toArrow().columns
         counts.flat[seen.to_numpy()] = totals.to_numpy()
