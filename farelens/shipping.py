@@ -1,6 +1,7 @@
 """Getting the library's own code to the executors."""
 
 import io
+import os
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -8,13 +9,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from farelens.files import Files
-from farelens.scratch import unused_folder
+from farelens.scratch import is_local, unused_folder
 
 
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in Python workers, whether or not it is installed on their machines."""
-    package = Path(__file__).parent
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    if is_local(spark):
+        paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        return
     if not package.is_dir():
         # Imported from an archive, which was submitted with the application.
         return
@@ -27,4 +32,4 @@ def ship_package(spark: SparkSession) -> None:
     files.make_temporary_folder(folder)
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
     files.write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(path))
+    context.addPyFile(files.qualified(path))
