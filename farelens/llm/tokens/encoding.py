@@ -20,12 +20,14 @@ SLICE_BYTES = 6 << 20
 REMEMBERED_PIECES = 300_000
 REMEMBERED_BYTES = 8 << 20
 
-_PIECES_PER_STRING, _STRINGS_PER_CALL, _PIECES_PER_COPY = 128, 256, 1 << 16
-_SPACE, _COMMA, _STOP, _NEWLINE = b" ,.\n"
+_WORDS_PER_STRING, _STRINGS_PER_CALL, _PIECES_PER_COPY = 32, 64, 1 << 16
+_SPACE, _NEWLINE, _FIRST_MARK, _LAST_MARK = b" \n!."
+# A piece that the byte-level splitter would leave whole, and a byte that keeps such pieces apart in one string.
+_PLAIN_WORD, _SEPARATOR = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$", "\0"
 # Bytes that begin neither white space, in any script, nor a special token.
 _BEGINS_WORD = np.arange(256) > _SPACE
 _BEGINS_WORD[list(b"<\xc2\xe1\xe2\xe3")] = False
-_UNCUT_SPECIAL_TOKEN = re.compile(r"<[^ ,.]*")
+_UNCUT_SPECIAL_TOKEN = re.compile(r"<[^\n -.]*")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -33,15 +35,21 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 
 
+def _bytes_only() -> pre_tokenizers.ByteLevel:
+    return pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+
 def _never_merges_across_words(tokenizer: Tokenizer) -> bool:
     settings = json.loads(tokenizer.to_str())
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    ((separator, _),) = _bytes_only().pre_tokenize_str(_SEPARATOR)
     return (
         settings["normalizer"] is None
         and [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and model["type"] == "BPE"
         and not any(model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and not model["ignore_merges"]
+        and [token for token in model["vocab"] if separator in token] == [separator]
         and all(
             _UNCUT_SPECIAL_TOKEN.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
@@ -50,8 +58,8 @@ def _never_merges_across_words(tokenizer: Tokenizer) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
-    """The tokenizer and, if its texts may be encoded piece by piece, each id's length in bytes."""
+def _load(definition: str) -> tuple[Tokenizer, Tokenizer | None]:
+    """The tokenizer and, if its texts may be encoded piece by piece, a faster one for text that needs no splitting."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -59,9 +67,27 @@ def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
     tokenizer.no_padding()
     if not _never_merges_across_words(tokenizer):
         return tokenizer, None
-    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-    return tokenizer, np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+    for_words = Tokenizer(tokenizer.model)
+    for_words.pre_tokenizer = _bytes_only()
+    return tokenizer, for_words
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = [np.zeros(0, np.uint32)], []
+    for first in range(0, len(texts), _STRINGS_PER_CALL):
+        some = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
+        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        counts += map(len, encoded)
+    return np.concatenate(ids), np.array(counts, np.int64)
+
+
+def _encode_words(for_words: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_encode_whole`, but with many plain words to a string, since each string has a cost of its own."""
+    data, edges = _layout(pc.binary_join_element_wise(words, "", _SEPARATOR))
+    ids, _ = _encode_whole(for_words, _strings(data, np.append(edges[:-1:_WORDS_PER_STRING], edges[-1])))
+    is_separator = ids == for_words.encode(_SEPARATOR).ids[0]
+    return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
 
 def _layout(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +103,18 @@ def _strings(data: np.ndarray, edges: np.ndarray) -> pa.StringArray:
 
 
 def _piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Where the byte-level splitter always cuts: before a word's space, comma or stop, and after a line's stop."""
+    """Places where the byte-level splitter always cuts, and what stands on one side can't affect the other.
+
+    They lie before a word's space, between a letter and a mark such as a comma, and around a single line break.
+    """
     is_edge = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == _SPACE)
     is_edge[spaces] = _BEGINS_WORD.take(data[1:].take(spaces))
     is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
-    is_edge[1:-1] |= is_letter & ((data[1:] == _COMMA) | (data[1:] == _STOP))
-    line_starts = np.flatnonzero((data[:-2] == _STOP) & (data[1:-1] == _NEWLINE)) + 2
-    is_edge[line_starts] |= _BEGINS_WORD.take(data.take(line_starts))
+    is_edge[1:-1] |= is_letter & (data[1:] >= _FIRST_MARK) & (data[1:] <= _LAST_MARK)
+    breaks = np.flatnonzero(data[1:-1] == _NEWLINE) + 1
+    breaks = breaks[(data[breaks - 1].view(np.int8) > _SPACE) & _BEGINS_WORD[data[breaks + 1]]]
+    is_edge[breaks] = is_edge[breaks + 1] = True
     is_edge[text_edges] = True
     return np.flatnonzero(is_edge).astype(np.int32)
 
@@ -103,29 +133,22 @@ class TextEncoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Each text's number of ids."""
-        if _load(self._definition)[1] is None:
-            return self._encode_whole(texts)[1]
+        tokenizer, for_words = _load(self._definition)
+        if for_words is None:
+            return _encode_whole(tokenizer, texts)[1]
         return self._look_up(texts)[1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, back to back, and each text's number of them."""
-        if _load(self._definition)[1] is None:
-            return self._encode_whole(texts)
+        tokenizer, for_words = _load(self._definition)
+        if for_words is None:
+            return _encode_whole(tokenizer, texts)
         pieces, counts = self._look_up(texts)
         lengths = np.diff(self._id_edges)
         parts = np.split(pieces, range(_PIECES_PER_COPY, len(pieces), _PIECES_PER_COPY))
         ids = [self._ids.take(spread(self._id_edges.take(part), lengths.take(part))) for part in parts]
         return np.concatenate(ids), counts
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokenizer, ids, counts = _load(self._definition)[0], [np.zeros(0, np.uint32)], []
-        for first in range(0, len(texts), _STRINGS_PER_CALL):
-            some = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
-            encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts += map(len, encoded)
-        return np.concatenate(ids), np.array(counts, np.int64)
-
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts as numbers of known pieces, and each text's number of ids."""
         self._forget_overflow()
@@ -143,14 +166,15 @@ class TextEncoder:
         return pieces, np.diff(ids_before[np.searchsorted(edges, text_edges)])
 
     def _learn(self, pieces: pa.StringArray) -> None:
-        """Encode new pieces. Those that begin with a word's space can share a string with the piece before."""
-        data, edges = _layout(pieces)
-        starts = edges[:-1]
-        joins = (data[starts] == _SPACE) & (np.diff(edges) > 1) & _BEGINS_WORD[data.take(starts + 1, mode="clip")]
-        joins[::_PIECES_PER_STRING] = False
-        ids, _ = self._encode_whole(_strings(data, np.append(starts[~joins], edges[-1])))
-        ends = np.searchsorted(np.cumsum(_load(self._definition)[1][ids]), edges[1:], "right")
-        self._id_edges = np.concatenate([self._id_edges, len(self._ids) + ends], dtype=np.int32)
+        """Append the ids of new pieces to those of the known ones."""
+        tokenizer, for_words = _load(self._definition)
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        counts = np.zeros(len(pieces), np.int32)
+        word_ids, counts[is_word] = _encode_words(for_words, pieces.filter(is_word))
+        other_ids, counts[~is_word] = _encode_whole(tokenizer, pieces.filter(~is_word))
+        ids, of_word = np.zeros(counts.sum(), np.uint32), np.repeat(is_word, counts)
+        ids[of_word], ids[~of_word] = word_ids, other_ids
+        self._id_edges = np.concatenate([self._id_edges, len(self._ids) + np.cumsum(counts)], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
 
     def _forget_overflow(self) -> None:

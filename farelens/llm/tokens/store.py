@@ -25,6 +25,7 @@ from farelens.llm.tokens.encoding import SLICE_BYTES, TextEncoder, read_tokenize
 from farelens.session import local_frame
 
 END_ID = 0
+PARTITIONS_PER_FILE = 3
 
 _WRITTEN = "file string, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, file string"
@@ -32,9 +33,9 @@ _IDS_PER_BATCH = 1 << 20
 
 
 def _file_count(docs: DataFrame) -> int:
-    """About one file for every two input partitions, rounded up so that all cores get as many."""
+    """A file for every few input partitions, rounded up so that all cores get as many."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(docs.rdd.getNumPartitions() / 2 / cores))
+    return cores * max(1, math.ceil(docs.rdd.getNumPartitions() / PARTITIONS_PER_FILE / cores))
 
 
 def _encoded(batches: Batches, definition: str, end_id: int) -> Iterator[blocks.Document]:
