@@ -21,12 +21,12 @@ class Finding(NamedTuple):
     disguised: bool
 
 
-def personal_data(text: str) -> list[Finding]:
+def personal_data(text: str, may_be_disguised: bool = True) -> list[Finding]:
     """All plain identifiers, and those that only show once disguises are undone, by start and then kind."""
     plain = set(find_identifiers(text))
     found = [Finding(*span, disguised=False) for span in plain]
-    normalised, source_span = undisguise(text)
-    if normalised != text:
+    if may_be_disguised:
+        normalised, source_span = undisguise(text)
         revealed = {(kind, *source_span(start, end)) for kind, start, end in find_identifiers(normalised)}
         found += [Finding(*span, disguised=True) for span in revealed - plain]
     return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
@@ -34,8 +34,9 @@ def personal_data(text: str) -> list[Finding]:
 
 def _findings(texts: pa.Array) -> list[list[Finding]]:
     # Every plain identifier has a digit or an @, so a text with neither, nor any sign of a disguise, has nothing.
-    may_hold = pc.match_substring_regex(texts, f"[0-9@]|{disguise_cue()}").to_pylist()
-    return [personal_data(text.as_py()) if suspect else [] for text, suspect in zip(texts, may_hold)]
+    plain, disguised = (pc.match_substring_regex(texts, cue).to_pylist() for cue in ("[0-9@]", disguise_cue()))
+    cues = zip(texts, plain, disguised)
+    return [personal_data(text.as_py(), has_cue) if has_sign or has_cue else [] for text, has_sign, has_cue in cues]
 
 
 def find_personal_data(docs: DataFrame, carried: Sequence[str | Column] = ("doc_id",), text: str = "text") -> DataFrame:

@@ -33,6 +33,7 @@ COMMON_ENDINGS = "com org net edu gov mil int info biz io co me eu us uk de fr e
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(_DIGITS)
+_SURE_NAME = "|".join(name for name in _DIGITS if name not in EVERYDAY_NAMES)
 _LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
 _DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}| dot |_dot_|-dot-|&#46;)"
@@ -99,14 +100,14 @@ _INVISIBLE = "[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]"
 TRANSDUCERS = (
     Transducer(_INVISIBLE, f"{_INVISIBLE}+", lambda _: ""),
     Transducer(
-        rf"(?i:\b(?:{_DIGIT_NAME})\b)",
+        rf"(?i:\b(?:{_SURE_NAME}|(?:{_DIGIT_NAME})(?:, |[ -])(?:{_DIGIT_NAME}))\b)",
         rf"(?i)\b(?:{_DIGIT_NAME})\b(?:(?:, |[ -])(?:{_DIGIT_NAME})\b)*+",
         _spelled_number,
     ),
     Transducer(r"[0-9][OoIl]", r"(?<=[0-9])[OoIl]{1,3}(?![A-Za-z])", lambda found: found.translate(_LETTERS_AS_DIGITS)),
-    Transducer(r"(?i:plus)", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
+    Transducer(r"(?i:plus ?[0-9])", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
     Transducer(
-        rf"(?i:{_AT}|{_DOT}|@)",
+        rf"(?i:{_AT}|{_DOT}| @|@ )",
         rf"(?i){_AT}|(?: @ ?|@ )(?={_LABEL}(?:\.|{_DOT}))"
         rf"|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}{_DOT}){{1,8}}(?:{'|'.join(COMMON_ENDINGS)})\b)",
         lambda _: "@",
