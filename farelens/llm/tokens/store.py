@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelens.files import Files, open_file
 from farelens.llm.batches import Batches, map_batches, slices, valid_text
-from farelens.llm.frames import column
+from farelens.llm.frames import column, text_of
 from farelens.llm.storage import new_output_folder, publish_file
 from farelens.llm.tokens import blocks
 from farelens.llm.tokens.encoding import SLICE_BYTES, TextEncoder, read_tokenizer
@@ -60,8 +61,8 @@ def write_token_files(
     """Encode every whole text, append `end_id`, and store the ids by rising integer `key`. Returns the manifest.
 
     A null or empty text is the end id alone. Null keys come first. Rows that share a key, repeated rows included,
-    are all written, in the order of their texts. An empty table gives a manifest without rows. Other columns are
-    ignored. The folder must be new or empty.
+    are all written, in the order of their texts' hashes. An empty table gives a manifest without rows. Other columns
+    are ignored. `docs` is read twice and should be stored. The folder must be new or empty.
     """
     spark = docs.sparkSession
     target, definition = new_output_folder(spark, folder), read_tokenizer(tokenizer_path)
@@ -75,8 +76,10 @@ def write_token_files(
             yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
     wanted = docs.select(column(key).cast("bigint").alias("doc_id"), column(text).alias("text"))
-    in_files = wanted.repartitionByRange(n_files or _file_count(wanted), "doc_id")
-    in_order = in_files.sortWithinPartitions("doc_id", "text").withColumn("text", valid_text("text"))
+    # The two further keys let a file end among the rows of one id, and even among repeats of one row.
+    keyed = wanted.withColumns({"text_hash": F.xxhash64(text_of("text")), "origin": F.spark_partition_id()})
+    in_files = keyed.repartitionByRange(n_files or _file_count(wanted), "doc_id", "text_hash", "origin")
+    in_order = in_files.sortWithinPartitions("doc_id", "text_hash").select("doc_id", valid_text("text").alias("text"))
     files, start = [], 0
     # One row per file.
     for row in sorted(map_batches(in_order, write, _WRITTEN).collect()):

@@ -6,12 +6,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from farelens.llm import queries
+from farelens.llm.storage import publish_file
 from farelens.llm.tokens import blocks, codec, encoding, store
 from farelens.llm.tokens.context_model import MAX_VOCABULARY
 from farelens.llm.tokens.range_coder import MAX_TOTAL, RangeDecoder, RangeEncoder
@@ -20,7 +22,7 @@ from tests.llm.support import ODD_DOCUMENTS, bag, documents, stored_rows, with_c
 DEFINITION = encoding.read_tokenizer()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 CHANCE = np.random.default_rng(1)
-FRAGMENTS = [*"ab Z  ,.'s1<\n\t\r\x00\x1c\x7f\x85\xa0  　é语\U0001f600", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z  ,.!'s1<\n\t\r\x00\x1c\x7f\x85\xa0  　é语\U0001f600", "'ll", " the", "<|endoftext|>"]
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -28,8 +30,12 @@ def library_ids(text: str | None) -> list[int]:
 
 
 def expected_rows(rows: list[tuple]) -> list[tuple]:
+    def order(row: tuple) -> tuple:
+        text_hash = int.from_bytes(xxhash.xxh64((row[1] or "").encode(), seed=42).digest(), signed=True)
+        return row[0] is not None, row[0] or 0, text_hash
+
     expected, start = [], 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")):
+    for doc_id, text, *_ in sorted(rows, key=order):
         ids = [*library_ids(text), 0]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)
@@ -131,6 +137,25 @@ def test_odd_rows_come_back_exactly(spark, tmp_path, rows):
     assert bag(encoding.count_tokens(docs, ["doc_id"])) == bag((row[0], row[2]) for row in expected_rows(rows))
 
 
+def test_repeats_of_one_row_spread_over_the_files(spark, tmp_path):
+    docs = spark.range(0, 400, 1, 4).selectExpr("7 AS doc_id", "'a' AS text")
+    manifest = store.write_token_files(docs, str(tmp_path), n_files=4)
+    assert manifest.count() > 2 and bag(store.read_token_files(spark, str(tmp_path)).select("start")) == bag(
+        zip(range(0, 800, 2))
+    )
+
+
+def test_a_lost_attempt_publishes_nothing_and_its_repeat_the_whole_file(tmp_path):
+    with pytest.raises(OSError, match="went away"), publish_file(f"file:{tmp_path}", "part.tokens") as stream:
+        stream.write(b"half")
+        raise OSError("The machine went away")
+    assert not list(tmp_path.glob("part*"))
+    for _attempt in range(2):
+        with publish_file(f"file:{tmp_path}", "part.tokens") as stream:
+            stream.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("part*")] == [b"whole"]
+
+
 def test_a_lost_block_fails_the_read_and_a_used_folder_the_write(spark, tmp_path):
     docs = documents(spark, [(1, "a"), (2, "b")])
     store.write_token_files(docs, str(tmp_path), n_files=1, block_ids=2)
