@@ -94,6 +94,7 @@ class ContainmentIndex:
         flat, counts = _hashed_shingles(items, shingle_words)
         hashes = [np.unique(own) for own in np.split(flat, np.cumsum(counts))[:-1]]
         sizes = np.array([len(own) for own in hashes], np.int64)
+        self._hashes, self._sizes, self._firsts = np.concatenate([flat[:0], *hashes]), sizes, np.cumsum(sizes) - sizes
         windows = np.array([max(_SMALLEST_WINDOW, 1 << (len(own) - 1).bit_length()) for own in hashes], np.int64)
         self.partitions: dict[int, _Partition] = {}
         for window in np.unique(windows[sizes > 0]).tolist():
@@ -103,13 +104,12 @@ class ContainmentIndex:
             n_functions = math.ceil(math.log(miss_probability) / math.log1p(-match_chance))
             self.partitions[window] = _Partition.of(members, [hashes[item] for item in members], n_functions)
 
-    def _hits(self, texts: Sequence[bytes]) -> np.ndarray:
+    def _hits(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """All partitions' `hits`, once each and by text. A window's minimum is the smaller of its halves'."""
-        hashes, counts = _hashed_shingles(texts, self._shingle_words)
         levels, window, group = [], _SMALLEST_WINDOW, _SMALLEST_WINDOW
         while window <= max(self.partitions):
             places, counts = _groups_of(group, counts)
-            levels.append((self.partitions.get(window), places, np.repeat(np.arange(len(texts)), counts)))
+            levels.append((self.partitions.get(window), places, np.repeat(np.arange(len(counts)), counts)))
             window, group = 2 * window, 2
         cells, found = hashes.take(levels[0][1]), []
         for number in range(max(partition.n_functions for partition in self.partitions.values())):
@@ -120,13 +120,22 @@ class ContainmentIndex:
                     found.append(partition.hits(minima, owners))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
+    def _promising(self, items: np.ndarray, text_hashes: np.ndarray) -> np.ndarray:
+        """The items with enough of their hashes in a text. Thousands may match it by a phrase that they all share."""
+        sizes = self._sizes[items]
+        is_held = np.isin(self._hashes[spread(self._firsts[items], sizes)], text_hashes)
+        return items[np.add.reduceat(is_held, np.cumsum(sizes) - sizes) / sizes >= self._threshold]
+
     def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, shared shingles and the item's shingles, wherever a text holds enough of an item."""
         if not self.partitions:
             return
-        for text, hits in groupby(self._hits(texts).T.tolist(), key=lambda hit: hit[0]):
+        hashes, counts = _hashed_shingles(texts, self._shingle_words)
+        by_text = np.split(hashes, np.cumsum(counts))
+        for text, hits in groupby(self._hits(hashes, counts).T.tolist(), key=lambda hit: hit[0]):
             values = np.array([value for _, value in hits])
             candidates = np.unique(np.concatenate([part.items_with(values) for part in self.partitions.values()]))
+            candidates = self._promising(candidates, by_text[text])
             wanted = {item: set(shingles(self._items[item].split(), self._shingle_words)) for item in candidates}
             present = set().union(*wanted.values()).intersection(shingles(texts[text].split(), self._shingle_words))
             for item, own in wanted.items():

@@ -82,3 +82,10 @@ def test_either_table_may_be_empty(spark):
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="usable"):
         Overlap(threshold=0)
+
+
+def test_a_phrase_that_all_items_share_matches_none_of_them():
+    phrase = "answer the following question with one of the letters below"
+    index = ContainmentIndex(folded(pa.array([f"{phrase} {prose(n, 20)}" for n in range(3000)])), 5, 0.8, 1e-6)
+    texts = [f"{phrase} {prose(number, 20)}" for number in range(2999, 3100)]
+    assert list(index.search(folded(pa.array(texts)))) == [(0, 2999, 26, 26)]
