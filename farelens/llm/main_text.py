@@ -54,7 +54,9 @@ def _name_words(element: Element) -> set[str]:
     """The words of an element's class and id, but for those like the second of "has-sidebar"."""
     if not element.attributes:
         return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
+    # A heading's id is usually made from its text, so it says nothing about its role.
+    named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
+    names = " ".join(element.attributes.get(attribute, "") for attribute in named_by)
     words = ["", *map(str.lower, _NAME_WORD.findall(names))]
     return {word for before, word in pairwise(words) if before not in ("has", "with", "no", "tag", "category")}
 
@@ -106,7 +108,7 @@ def _furniture(page: Page) -> list[bool]:
         holds_page = mains[number] or (headlines[number] and 2 * chars[number] > chars[0] and "header" not in signs)
         is_own_header = in_article[parent] and signs == {"header"}
         marks[number] = marks[parent] or _is_hidden(element) or bool(signs and not holds_page and not is_own_header)
-        in_article[number] = in_article[parent] or element.tag == "article"
+        in_article[number] = in_article[parent] or _is_named_content(element)
         in_own_header[number] = (in_own_header[parent] or is_own_header) and element.tag not in HEADINGS
     return [marked or in_header for marked, in_header in zip(marks, in_own_header)]
 

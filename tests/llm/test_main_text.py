@@ -60,6 +60,7 @@ def test_the_article_is_found_in_any_layout(page):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e<p><a href=x>f</a></article>", "a\nb\nc\nd\ne\nf"),
         (f"<div><h1>Title</h1><div class=story>{BODY}</div></div>", "\n".join(["Title", *PARAGRAPHS])),
         ("<article><p><a href=x>Only a link</a></article>", "Only a link"),
+        ("<div class=post><h2 id=related-work>A</h2><h2 class=section-header>B</h2>C</div>", "A\nB\nC"),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
