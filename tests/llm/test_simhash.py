@@ -41,15 +41,15 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def test_the_query_matches_brute_force(spark, medium):
-    expected = brute_force(stored_rows(medium, "documents"))
-    assert len({row[1] for row in expected}) > len({row[2] for row in expected})
-    assert bag(queries.near_duplicates(spark, medium)) == bag(expected)
+    assert bag(queries.near_duplicates(spark, medium)) == bag(brute_force(stored_rows(medium, "documents")))
 
 
 def test_odd_rows_and_a_crowd_of_near_copies_match_brute_force(spark, either_size):
     near_copies = [(100 + number, f"{prose(9, 150)} {prose(number, 2)}") for number in range(150)]
     rows = ODD_DOCUMENTS + near_copies + [(1, "one"), (2, "ONE\ttwo"), (3, "one two"), (4, "one\x1ctwo")]
-    assert bag(near_duplicate_groups(with_clashes(documents(spark, rows)))) == bag(brute_force(rows))
+    expected = brute_force(rows)
+    assert len({row[1] for row in expected}) > 2 * len({row[2] for row in expected})
+    assert bag(near_duplicate_groups(with_clashes(documents(spark, rows)))) == bag(expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark, either_size):
