@@ -169,13 +169,16 @@ def fit_kd_tree(
 
 
 def with_slots(sharded: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Number each shard's short rows by rising key, nulls first, from 0 and without gaps, in the column `slot`."""
+    """Number each shard's short rows by rising key, nulls first, from 0 and without gaps, in the column `slot`.
+
+    Rows that share a key follow the hashes of their content.
+    """
     packed = sharded.select("shard", column(key).alias("key"), F.struct("*").alias("row"))
-    ranked = with_rank(packed, ["shard"], ["key"], "slot")
+    ranked = with_rank(packed.withColumn("tie", F.xxhash64(F.to_json("row"))), ["shard"], ["key", "tie"], "slot")
     return ranked.select(F.col("row").withField("slot", F.col("slot") - 1).alias("row")).select("row.*")
 
 
 def write_shards(rows: DataFrame, tree: KdTree, folder: str, key: str = "doc_id") -> None:
-    """Store whole rows in a new folder, as one Parquet file per shard, in the order of `with_slots`."""
+    """Store whole rows in a new folder, as one Parquet file per shard, by rising key."""
     sharded = tree.assign(rows).repartitionById(tree.n_shards, "shard")
     sharded.sortWithinPartitions("shard", column(key)).write.partitionBy("shard").parquet(folder)
