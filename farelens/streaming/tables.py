@@ -4,7 +4,6 @@ A batch that is replayed gives the same rows, so it finds its work done, or does
 """
 
 import math
-from bisect import bisect_right
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import Bucketizer
@@ -82,16 +81,18 @@ class KeyedHistory:
         if self._index(batch_id):
             return
         ranges = self._index(batch_id - 1) or [_KeyRange(-math.inf)]
-        cuts, rewritten = set(), []
+        rewritten, overfull = [], {}
         for number, n_new in self._sizes(self._placed(rows, ranges)).items():
             old = ranges[number]
-            if len(old.parts) >= PARTS_PER_RANGE or old.n_rows + n_new > ROWS_PER_RANGE:
-                rewritten.append(_KeyRange(old.low, old.n_rows + n_new, old.parts))
+            if old.n_rows + n_new > ROWS_PER_RANGE:
+                overfull[number] = old.n_rows + n_new
+            if number in overfull or len(old.parts) >= PARTS_PER_RANGE:
+                rewritten.append(old)
                 ranges[number] = _KeyRange(old.low)
         rows = rows.unionByName(self._rows_of(rewritten))
-        if overfull := [each for each in rewritten if each.n_rows > ROWS_PER_RANGE]:
-            cuts = self._cuts(rows, ranges, overfull) - {each.low for each in ranges}
-        ranges = sorted([*ranges, *map(_KeyRange, cuts)], key=lambda each: each.low)
+        if overfull:
+            cuts = self._cuts(self._placed(rows, ranges), overfull) - {each.low for each in ranges}
+            ranges = sorted([*ranges, *map(_KeyRange, cuts)], key=lambda each: each.low)
 
         folder = f"{self.location}/parts/{batch_id}"
         in_order = self._placed(rows, ranges).hint("rebalance", "_range").sortWithinPartitions("_range", self.key)
@@ -100,13 +101,11 @@ class KeyedHistory:
             ranges[number].parts.append(f"{folder}/_range={number}")
         self.workspace.write_json(f"{self.location}/index/{batch_id}", {"ranges": list(map(asdict, ranges))})
 
-    def _cuts(self, rows: DataFrame, ranges: list[_KeyRange], overfull: list[_KeyRange]) -> set[float]:
-        """Keys that divide the overfull ranges into half-full ones."""
-        lows = [each.low for each in ranges]
-        inside = F.col("_range").isin([bisect_right(lows, each.low) - 1 for each in overfull])
-        n_pieces = math.ceil(2 * sum(each.n_rows for each in overfull) / ROWS_PER_RANGE)
+    def _cuts(self, placed: DataFrame, sizes: dict[int, int]) -> set[float]:
+        """Keys that divide the ranges with these numbers and sizes into half-full ones."""
+        n_pieces = math.ceil(2 * sum(sizes.values()) / ROWS_PER_RANGE)
         shares = [piece / n_pieces for piece in range(1, n_pieces)]
-        return set(self._placed(rows, ranges).where(inside).approxQuantile(self.key, shares, 0.1 / n_pieces))
+        return set(placed.where(F.col("_range").isin(*sizes)).approxQuantile(self.key, shares, 0.1 / n_pieces))
 
     def _index(self, batch_id: int) -> list[_KeyRange]:
         return _ranges_in(self.workspace.read_json(f"{self.location}/index/{batch_id}"))
