@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LINE_BREAK = re.compile(r"\s*+<br\b", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 
@@ -76,6 +77,8 @@ class Page:
                 place = _RAW_TEXT_ENDS[tag].search(html, place).end()
             else:
                 self._start(tag, markup["attributes"])
+                # One line break is white space, and two in a row end a block.
+                self._line += tag == "br" and bool(_LINE_BREAK.match(html, place))
         self._text(html[place:])
 
     def _text(self, text: str) -> None:

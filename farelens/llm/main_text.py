@@ -26,12 +26,15 @@ FURNITURE_WORDS = frozenset(
     subscribe signup login ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments
     reply replies discussion disqus copyright""".split()
 )
+# These count even inside a longer word, as in "sitefooter".
+FURNITURE_STEMS = re.compile("sidebar|footer|navbar|breadcrumb|cookie|advert|newsletter|comment(?!ary|at)")
 CONTENT_WORDS = frozenset("article main content post entry story text body".split())
 
 CHARS_PER_POINT = 100
 # The share of a block's points that reaches its container and the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+# An element named as content gets the bonus, and an article element around a headline the factor as well.
+CONTENT_BONUS, HEADLINED_ARTICLE_FACTOR = 25, 4
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MAX_LINK_DENSITY, MENU_LINK_DENSITY = 0.5, 0.8
 
@@ -57,8 +60,9 @@ def _name_words(element: Element) -> set[str]:
     # A heading's id is usually made from its text, so it says nothing about its role.
     named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
     names = " ".join(element.attributes.get(attribute, "") for attribute in named_by)
-    words = ["", *map(str.lower, _NAME_WORD.findall(names))]
-    return {word for before, word in pairwise(words) if before not in ("has", "with", "no", "tag", "category")}
+    in_order = pairwise(["", *map(str.lower, _NAME_WORD.findall(names))])
+    words = {word for before, word in in_order if before not in ("has", "with", "no", "tag", "category")}
+    return words.union(*map(FURNITURE_STEMS.findall, words))
 
 
 def _is_article(element: Element) -> bool:
@@ -88,6 +92,10 @@ def _subtree_sums(page: Page, amounts: Sequence[tuple[int, int]]) -> list[int]:
     return sums
 
 
+def _tag_counts(page: Page, tag: str) -> list[int]:
+    return _subtree_sums(page, [(number, 1) for number, element in enumerate(page.elements) if element.tag == tag])
+
+
 def _furniture(page: Page) -> list[bool]:
     """Per element, whether it or something around it is furniture.
 
@@ -96,10 +104,7 @@ def _furniture(page: Page) -> list[bool]:
     """
     elements = page.elements
     chars = _subtree_sums(page, [(run.element, len(run.text.strip())) for run in page.runs if not run.in_link])
-    mains, headlines = (
-        _subtree_sums(page, [(number, 1) for number, element in enumerate(elements) if element.tag == tag])
-        for tag in ("main", "h1")
-    )
+    mains, headlines = _tag_counts(page, "main"), _tag_counts(page, "h1")
     marks, in_article, in_own_header = ([False] * len(elements) for _ in range(3))
     for number, element in enumerate(elements):
         parent, names = element.parent, _name_words(element)
@@ -145,21 +150,25 @@ def _points(page: Page, blocks: list[_Block]) -> dict[int, float]:
 
 def _kept_elements(page: Page, points: dict[int, float], link_density: list[float]) -> list[int]:
     """The best container and the siblings that belong with it."""
-    elements = page.elements
+    elements, headlines = page.elements, _tag_counts(page, "h1")
     scores = {number: earned * (1 - link_density[number]) for number, earned in points.items()}
 
     def standing(number: int) -> float:
-        return scores[number] + CONTENT_BONUS * (1 - link_density[number]) * _is_named_content(elements[number])
+        bonus = CONTENT_BONUS * (1 - link_density[number]) * _is_named_content(elements[number])
+        is_headlined = _is_article(elements[number]) and headlines[number]
+        return (scores[number] + bonus) * (HEADLINED_ARTICLE_FACTOR if is_headlined else 1)
 
     best = around = max(scores, key=standing)
-    while around:
-        best, around = around if _is_article(elements[around]) else best, elements[around].parent
+    # A part of an article stands for all of it.
+    while around := elements[around].parent:
+        if _is_article(elements[around]):
+            best = around
     if best == 0:
         return [best]
 
     def belongs(number: int) -> bool:
         sibling, model = elements[number], elements[best]
-        if link_density[number] >= MAX_LINK_DENSITY:
+        if link_density[number] >= MAX_LINK_DENSITY or (_is_article(model) and not _is_article(sibling)):
             return False
         if scores.get(number, 0) >= max(SIBLING_POINTS, SIBLING_SHARE * scores.get(best, 0)):
             return True

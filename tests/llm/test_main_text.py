@@ -34,6 +34,7 @@ def test_the_query_returns_each_pages_article(spark, medium):
     "page",
     [
         f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>About us</p></div></div><div>All rights reserved</div>",
+        f"<div class=commentary>{'<br> <BR/>'.join(PARAGRAPHS)}</div><div id=commentlist>{CHATTER}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now</table>",
         f"<div><div>{FIRST}</div><div>{LINKS}</div><div>{SECOND}</div></div><div>Imprint</div>",
         f"<div class=post-body>{BODY}</div><div id=readerComments>{CHATTER}</div>",
@@ -61,6 +62,7 @@ def test_the_article_is_found_in_any_layout(page):
         (f"<div><h1>Title</h1><div class=story>{BODY}</div></div>", "\n".join(["Title", *PARAGRAPHS])),
         ("<article><p><a href=x>Only a link</a></article>", "Only a link"),
         ("<div class=post><h2 id=related-work>A</h2><h2 class=section-header>B</h2>C</div>", "A\nB\nC"),
+        (f"<main><article><h1>A</h1><p>B</article><section>{CHATTER}</section></main>", "A\nB"),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
