@@ -115,6 +115,8 @@ def _piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(data[1:-1] == _NEWLINE) + 1
     breaks = breaks[(data[breaks - 1].view(np.int8) > _SPACE) & _BEGINS_WORD[data[breaks + 1]]]
     is_edge[breaks] = is_edge[breaks + 1] = True
+    # A space at the end of a text does not belong to the next text's first word.
+    is_edge[text_edges - 1] = False
     is_edge[text_edges] = True
     return np.flatnonzero(is_edge).astype(np.int32)
 

@@ -1,4 +1,5 @@
 import io
+import json
 import os
 import zlib
 from pathlib import Path
@@ -117,6 +118,14 @@ def test_encoding_by_pieces_gives_the_librarys_ids(batches):
             assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == list(map(library_ids, texts))
 
 
+def test_white_space_at_a_texts_end_is_not_cut_for_the_next_texts_word():
+    settings = json.loads(DEFINITION) | {"added_tokens": []}
+    settings["model"]["vocab"]["ĠĠ"] = 50_257
+    settings["model"]["merges"] = [["Ġ", "Ġ"]]
+    ids, _ = encoding.TextEncoder(json.dumps(settings)).encode(pa.array(["a  ", "b"]))
+    assert ids.tolist() == [*library_ids("a"), 50_257, *library_ids("b")]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = encoding.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, counts = encoding.TextEncoder(definition).encode(pa.array(["Hello,  World.", ""]))
