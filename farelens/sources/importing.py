@@ -68,22 +68,23 @@ def import_months(workspace: Workspace, folder: str) -> None:
     """
     spark, files, imported = workspace.spark, workspace.files, _complete_months(workspace)
     pending = {month: path for month, path in _deliveries(spark, folder).items() if month not in imported}
-    run = len(files.children(workspace.path(_RUNS))) + 1
-    workspace.write_json(f"{_RUNS}/{run}/found.json", pending)
-    attempt = workspace.path(f"{_RUNS}/{run}")
+    run = max(workspace.versions(_RUNS), default=0) + 1
+    first_found = dict.fromkeys(pending, run) | (workspace.newest_json(_RUNS) or {})
+    workspace.write_json(f"{_RUNS}/{run}", first_found)
+    attempt = workspace.path(f"{_RUNS}/staging/{run}")
 
     def import_month(month: str, path: str) -> None:
         staged, destination = f"{attempt}/{month}", workspace.path(_partition(month))
-        _numbered(spark, path, month).withColumn("import_run", F.lit(run)).write.parquet(staged)
+        _numbered(spark, path, month).withColumn("import_run", F.lit(first_found[month])).write.parquet(staged)
         if files.exists(destination):
             files.move(destination, f"{attempt}/incomplete/{month}")
         files.move(staged, destination)
-        workspace.write_json(f"{_partition(month)}/{_RECEIPT}", {"import_run": run, "file": path})
+        workspace.write_json(f"{_partition(month)}/{_RECEIPT}", {"import_run": first_found[month], "file": path})
 
     run_concurrently(spark, [partial(import_month, month, path) for month, path in pending.items()])
 
 
 def read_imported(workspace: Workspace) -> DataFrame:
-    """The trips of the completely imported months, with their `file_row` and `import_run`."""
+    """The trips of the completely imported months, with `file_row` and the `import_run` that found them first."""
     trips = workspace.read_or_empty(IMPORTED_TRIPS, ddl(_COLUMNS))
     return trips.where(F.col(FILE_MONTH).isin(_complete_months(workspace))).selectExpr(*_COLUMNS)

@@ -72,7 +72,8 @@ def test_a_month_without_its_receipt_is_imported_again(spark, tmp_path, workspac
         patch.setattr(Workspace, "write_json", stop_before_the_receipt)
         import_monthly_files(spark, str(tmp_path / "inbox"), workspace.root)
     assert import_monthly_files(spark, str(tmp_path / "empty"), workspace.root).isEmpty()
-    assert import_monthly_files(spark, str(tmp_path / "inbox"), workspace.root).count() == 3
+    imported = import_monthly_files(spark, str(tmp_path / "inbox"), workspace.root)
+    assert sorted(imported.select("file_row", "import_run").collect()) == [(1, 1), (2, 1), (3, 1)]
 
 
 def test_scoring_adds_only_what_this_model_has_not_scored(spark, tmp_path, workspace):
