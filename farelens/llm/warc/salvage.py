@@ -2,29 +2,35 @@
 
 Where a check fails, the scan looks for the next gzip member or version line, tries that, and goes on until one
 passes all checks. The bytes skipped on the way are a gap. Records and gaps together cover every byte of the file.
+
+A member with one record stands or falls with its CRC. A member with several, such as a file gzipped as a whole, may
+have any size. If it is damaged, it is a gap, but each record that passes its own checks is still recovered from it.
 """
 
+import math
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, count, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 
+from farelens.llm.warc.content import STEP_BYTES, WINDOW_BYTES, Content, FileContent, MemberContent
 from farelens.llm.warc.records import VERSION_PREFIX, DamageError, Record, parse_record
 
 MAX_RECORD_BYTES = 1 << 30
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _SIGNATURE = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(VERSION_PREFIX))
-_WINDOW_BYTES, _STEP_BYTES = 1 << 22, 1 << 14
 
 
 @dataclass(frozen=True)
 class Stretch:
     """Bytes `start` to `end` of a file: a record, or a gap with the check that failed first.
 
-    Whatever a gzip member holds has the bytes of the whole member.
+    Whatever a sound gzip member holds has the bytes of the whole member. A record out of a damaged member has no
+    bytes of its own: it starts and ends where that member starts.
     """
 
     start: int
@@ -33,74 +39,81 @@ class Stretch:
     damage: str | None = None
 
 
-class _Source:
-    """Random access to a file through one window of bounded size."""
-
-    def __init__(self, file: pa.NativeFile):
-        self.size = file.size()
-        self._file, self._start, self._window = file, 0, b""
-
-    def read(self, offset: int, length: int) -> bytes:
-        end = min(offset + length, self.size)
-        if offset >= end:
-            return b""
-        if offset < self._start or end > self._start + len(self._window):
-            wanted = min(max(length, _WINDOW_BYTES), self.size - offset)
-            self._start, self._window = offset, self._file.read_at(wanted, offset)
-        return self._window[offset - self._start : end - self._start]
-
-    def next_signature(self, offset: int) -> int:
-        """Where a member or record may begin, from an offset on; the file's size if nowhere."""
-        for start in range(offset, self.size, _STEP_BYTES):
-            if found := _SIGNATURE.search(self.read(start, _STEP_BYTES + len(VERSION_PREFIX))):
-                return start + found.start()
-        return self.size
-
-
-def _inflate(source: _Source, offset: int, max_bytes: int) -> tuple[bytes, int]:
-    """A gzip member's content, which its CRC and length confirm, and the offset after the member."""
-    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
-    while not inflater.eof:
-        if not (chunk := source.read(offset, _STEP_BYTES)):
-            raise DamageError("gzip member cut off")
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise DamageError("gzip member corrupt") from error
-        if len(content) > max_bytes:
-            raise DamageError("record too large")
-        offset += len(chunk)
-    return bytes(content), offset - len(inflater.unused_data)
-
-
-def _stretches_at(source: _Source, offset: int, max_bytes: int, in_member: bool) -> tuple[list[Stretch], int]:
-    if in_member or source.read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-        record, end = parse_record(source.read, offset, max_bytes)
-        return [Stretch(offset, end, record)], end
-    content, end = _inflate(source, offset, max_bytes)
-    inside = list(_scan(_Source(pa.BufferReader(content)), max_bytes, in_member=True))
-    if not any(stretch.record for stretch in inside):
-        raise DamageError(inside[0].damage if inside else "gzip member empty")
-    return [Stretch(offset, end, stretch.record, stretch.damage) for stretch in inside], end
-
-
-def _scan(source: _Source, max_bytes: int, in_member: bool) -> Iterator[Stretch]:
-    offset = sound_up_to = 0
+class _Attempt(NamedTuple):
+    """What an offset held. The next record begins at `resume`, or, after `damage`, is searched for from there."""
+
+    stretches: Iterable[Stretch]
+    resume: int
+    damage: str | None = None
+
+
+def _next_signature(content: Content, offset: int) -> int:
+    """Where a member or record may begin, from an offset on; the content's end if nowhere."""
+    for start in count(offset, STEP_BYTES):
+        content.forget_before(start)
+        piece = content.read(start, STEP_BYTES + len(VERSION_PREFIX))
+        if found := _SIGNATURE.search(piece):
+            return start + found.start()
+        if len(piece) <= STEP_BYTES:
+            return start + len(piece)
+
+
+def _try_record(content: Content, offset: int, max_bytes: int) -> _Attempt:
+    try:
+        record, end = parse_record(content.read, offset, max_bytes)
+    except DamageError as error:
+        return _Attempt([], offset + 1, str(error))
+    return _Attempt([Stretch(offset, end, record)], end)
+
+
+def _try_damaged_member(file: FileContent, offset: int, max_bytes: int, failed: MemberContent) -> _Attempt:
+    def records() -> Iterator[Stretch]:
+        return (stretch for stretch in _scan(MemberContent(file, offset, failed.position), max_bytes) if stretch.record)
+
+    last_start = max((stretch.start for stretch in islice(records(), 1, None)), default=None)
+    if last_start is None:
+        return _Attempt([], offset + 1, failed.damage)
+    # Deflate may store records verbatim, so a search from any earlier place could find them a second time.
+    member = MemberContent(file, offset, failed.position)
+    member.skip_to(last_start + 1)
+    return _Attempt((Stretch(offset, offset, stretch.record) for stretch in records()), member.position, failed.damage)
+
+
+def _try_member(file: FileContent, offset: int, max_bytes: int) -> _Attempt:
+    checked = content = MemberContent(file, offset)
+    checked.inflate_to(WINDOW_BYTES)
+    if not checked.has_ended:
+        # A member too long to hold is inflated twice: for its end and CRC, and then for its records.
+        checked.skip_to(math.inf)
+        content = MemberContent(file, offset)
+    if checked.damage:
+        return _try_damaged_member(file, offset, max_bytes, checked)
+    inside = (Stretch(offset, checked.position, part.record, part.damage) for part in _scan(content, max_bytes))
+    # Two gaps never follow each other, so a member with any record has one among its first two stretches.
+    first = list(islice(inside, 2))
+    if not any(stretch.record for stretch in first):
+        return _Attempt([], offset + 1, first[0].damage if first else "gzip member empty")
+    return _Attempt(chain(first, inside), checked.position)
+
+
+def _scan(content: Content, max_bytes: int) -> Iterator[Stretch]:
+    offset = gap_start = 0
     damage = None
-    while offset < source.size:
-        try:
-            stretches, end = _stretches_at(source, offset, max_bytes, in_member)
-        except DamageError as error:
-            damage, offset = damage or str(error), source.next_signature(offset + 1)
-            continue
-        if damage:
-            yield Stretch(sound_up_to, offset, damage=damage)
-        yield from stretches
-        offset, sound_up_to, damage = end, end, None
+    while head := content.read(offset, len(_GZIP_MAGIC)):
+        content.forget_before(offset)
+        is_member = head == _GZIP_MAGIC and isinstance(content, FileContent)
+        attempt = (_try_member if is_member else _try_record)(content, offset, max_bytes)
+        if attempt.stretches and damage:
+            yield Stretch(gap_start, offset, damage=damage)
+            damage = None
+        yield from attempt.stretches
+        if attempt.damage and not damage:
+            gap_start, damage = offset, attempt.damage
+        offset = _next_signature(content, attempt.resume) if attempt.damage else attempt.resume
     if damage:
-        yield Stretch(sound_up_to, source.size, damage=damage)
+        yield Stretch(gap_start, offset, damage=damage)
 
 
 def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Stretch]:
-    """A file's records and gaps, in order. A member or record over `max_record_bytes` is a gap too."""
-    return _scan(_Source(file), max_record_bytes, in_member=False)
+    """A file's records and gaps, in order. A record over `max_record_bytes` is a gap too."""
+    return _scan(FileContent(file), max_record_bytes)

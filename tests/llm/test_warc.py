@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -79,6 +81,31 @@ def test_a_cut_off_end_and_an_oversized_member_are_gaps():
     assert [what for *_, what in scan(bomb + ZIPPED[0], max_record_bytes=1000)][1:] == [PAYLOADS[0]]
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["verbatim", "deflated"])
+def test_a_file_gzipped_as_a_whole_keeps_every_record_before_its_cut(level):
+    whole = gzip.compress(b"".join(PLAIN[:5]), level)
+    for cut in range(len(whole) * 2 // 3, len(whole)):
+        readable = len(zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(whole[:cut]))
+        kept = [payload for payload, end in zip(PAYLOADS, accumulate(map(len, PLAIN))) if end <= readable]
+        assert scan(whole[:cut]) == [*((0, 0, payload) for payload in kept), (0, cut, "gzip member cut off")]
+        followed = scan(whole[:cut] + ZIPPED[5])
+        assert followed[-2][:2] == (0, cut) and followed[-1] == (cut, cut + len(ZIPPED[5]), PAYLOADS[5])
+
+
+def test_a_member_with_a_wrong_crc_loses_only_its_changed_record():
+    whole = gzip.compress(b"".join(PLAIN), 0).replace(PAYLOADS[2], PAYLOADS[2].upper())
+    assert [what for *_, what in scan(whole)] == [*PAYLOADS[:2], *PAYLOADS[3:], "gzip member corrupt"]
+
+
+def test_a_member_of_any_size_is_read_in_bounded_memory():
+    whole = gzip.compress(build_record(FIELDS, bytes(100_000)) * 1000, 1)
+    tracemalloc.start()
+    found = [(part.start, part.end, len(part.record.payload)) for part in salvage(pa.BufferReader(whole), 100_000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, len(whole), 100_000)] * 1000 and peak < 20_000_000
+
+
 def test_other_writers_conventions_are_understood():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     record = (
