@@ -1,9 +1,9 @@
 """The main text of web pages, found by scoring the element tree.
 
-Furniture that says what it is, by tag, role or name, is set aside first. Every remaining block of text then earns
-points for its length and commas and passes them up to its ancestors, less at every level. An element's points are
-discounted by the share of its text that stands in links. The best container is kept, with the siblings that score
-nearly as well or read like its own paragraphs.
+Furniture that says what it is, by tag, role, name or label, is set aside first. Every remaining block of text then
+earns points for its length and commas and passes them up to its ancestors, less at every level. An element's points
+are discounted by the share of its text that stands in links. The best container is kept, with the siblings that
+score nearly as well or read like its own paragraphs.
 """
 
 import re
@@ -28,6 +28,15 @@ FURNITURE_WORDS = frozenset(
 )
 # These count even inside a longer word, as in "sitefooter".
 FURNITURE_STEMS = re.compile("sidebar|footer|navbar|breadcrumb|cookie|advert|newsletter|comment(?!ary|at)")
+# A box that opens with one of these lines says what it is, whatever its name.
+FURNITURE_LABEL = re.compile(
+    r"""(?: [0-9]+\ (?:comments?|repl(?:y|ies)|responses?) | (?:(?:reader|user)s?'?\ )?comments(?:\ ?\([0-9]+\))?
+          | leave\ a\ (?:comment|reply) | advertisement | sponsored(?:\ (?:content|links))?
+          | related\ (?:articles|posts|stories) | share\ this(?:\ (?:article|post|story))? ) :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Some sites put their whole page into a form, or name its wrapper after its layout.
+WRAPPER_SIGNS = frozenset("form sidebar".split())
 CONTENT_WORDS = frozenset("article main content post entry story text body".split())
 
 CHARS_PER_POINT = 100
@@ -40,7 +49,10 @@ MAX_LINK_DENSITY, MENU_LINK_DENSITY = 0.5, 0.8
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 # These only arrange text; their points go to what stands around them.
-_NOT_CONTAINERS = _PARAGRAPHS | frozenset("ul ol li dl dt dd figure figcaption caption address hgroup header".split())
+_NOT_CONTAINERS = _PARAGRAPHS | frozenset(
+    "ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr address hgroup header".split()
+)
+_ARTICLE_PARTS = frozenset("section ul ol dl figure table".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",\N{FULLWIDTH COMMA}\N{IDEOGRAPHIC COMMA}\N{ARABIC COMMA}"
@@ -96,21 +108,37 @@ def _tag_counts(page: Page, tag: str) -> list[int]:
     return _subtree_sums(page, [(number, 1) for number, element in enumerate(page.elements) if element.tag == tag])
 
 
+def _furniture_signs(page: Page) -> list[set[str]]:
+    """Per element, what marks it as furniture. Inside code, names such as "comment" only colour the syntax."""
+    in_code, all_signs = [False] * len(page.elements), []
+    for number, element in enumerate(page.elements):
+        is_inline = element.block != number
+        in_code[number] = element.tag in ("pre", "code") or (in_code[element.parent] and is_inline)
+        names = set() if in_code[number] else _name_words(element) & FURNITURE_WORDS
+        role = {element.attributes.get("role")} & FURNITURE_ROLES
+        all_signs.append(names | role | ({element.tag} & FURNITURE_TAGS))
+    return all_signs
+
+
 def _furniture(page: Page) -> list[bool]:
     """Per element, whether it or something around it is furniture.
 
-    A wrapper with a misleading name is spared if it holds the main element, or a headline and most of the text.
-    So is the headline in an article's own header.
+    A wrapper with a misleading name is spared if it holds the main element, a headline and most of the text, or
+    all of the text and other furniture. So is the headline in an article's own header.
     """
-    elements = page.elements
+    elements, all_signs = page.elements, _furniture_signs(page)
+    boxes = (number for number, signs in enumerate(all_signs) if signs and elements[number].block == number)
+    n_boxes = _subtree_sums(page, [(number, 1) for number in boxes])
     chars = _subtree_sums(page, [(run.element, len(run.text.strip())) for run in page.runs if not run.in_link])
     mains, headlines = _tag_counts(page, "main"), _tag_counts(page, "h1")
     marks, in_article, in_own_header = ([False] * len(elements) for _ in range(3))
-    for number, element in enumerate(elements):
-        parent, names = element.parent, _name_words(element)
-        signs = (names & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        signs |= {element.attributes.get("role")} & FURNITURE_ROLES
-        holds_page = mains[number] or (headlines[number] and 2 * chars[number] > chars[0] and "header" not in signs)
+    for number, (element, signs) in enumerate(zip(elements, all_signs)):
+        parent = element.parent
+        holds_page = (
+            mains[number]
+            or (headlines[number] and 2 * chars[number] > chars[0] and "header" not in signs)
+            or (chars[number] == chars[0] and n_boxes[number] > 1 and signs <= WRAPPER_SIGNS)
+        )
         is_own_header = in_article[parent] and signs == {"header"}
         marks[number] = marks[parent] or _is_hidden(element) or bool(signs and not holds_page and not is_own_header)
         in_article[number] = in_article[parent] or _is_named_content(element)
@@ -118,6 +146,31 @@ def _furniture(page: Page) -> list[bool]:
     return [marked or in_header for marked, in_header in zip(marks, in_own_header)]
 
 
+def _headline_counts(page: Page, blocks: list[_Block]) -> list[int]:
+    return _subtree_sums(page, [(block.element, 1) for block in blocks if page.elements[block.element].tag == "h1"])
+
+
+def _without_labelled_boxes(page: Page, blocks: list[_Block]) -> list[_Block]:
+    """Leave out the innermost box that opens with a FURNITURE_LABEL and has more text, unless it holds the article."""
+    if not any(FURNITURE_LABEL.fullmatch(block.text) for block in blocks):
+        return blocks
+    elements, headlines = page.elements, _headline_counts(page, blocks)
+    n_blocks = _subtree_sums(page, [(block.element, 1) for block in blocks])
+    is_dropped, is_opened = [False] * len(elements), [True] + [False] * (len(elements) - 1)
+    for block in blocks:
+        opened, number = [], block.element
+        while not is_opened[number]:
+            opened.append(number)
+            is_opened[number], number = True, elements[number].parent
+        if FURNITURE_LABEL.fullmatch(block.text):
+            box = next((number for number in opened if n_blocks[number] > 1), 0)
+            if n_blocks[box] < len(blocks) and not headlines[box] and not _is_named_content(elements[box]):
+                is_dropped[box] = True
+    for number, element in enumerate(elements):
+        is_dropped[number] |= is_dropped[element.parent]
+    return [block for block in blocks if not is_dropped[block.element]]
+
+
 def _blocks(page: Page) -> list[_Block]:
     is_furniture, blocks = _furniture(page), []
     for _, line in groupby((run for run in page.runs if not is_furniture[run.element]), key=lambda run: run.line):
@@ -125,7 +178,7 @@ def _blocks(page: Page) -> list[_Block]:
         if text := " ".join("".join(run.text for run in runs).split()):
             link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
             blocks.append(_Block(page.elements[runs[0].element].block, text, link_chars))
-    return blocks
+    return _without_labelled_boxes(page, blocks)
 
 
 def _points(page: Page, blocks: list[_Block]) -> dict[int, float]:
@@ -148,10 +201,10 @@ def _points(page: Page, blocks: list[_Block]) -> dict[int, float]:
     return points
 
 
-def _kept_elements(page: Page, points: dict[int, float], link_density: list[float]) -> list[int]:
+def _kept_elements(page: Page, blocks: list[_Block], chars: list[int], link_density: list[float]) -> list[int]:
     """The best container and the siblings that belong with it."""
-    elements, headlines = page.elements, _tag_counts(page, "h1")
-    scores = {number: earned * (1 - link_density[number]) for number, earned in points.items()}
+    elements, headlines = page.elements, _headline_counts(page, blocks)
+    scores = {number: earned * (1 - link_density[number]) for number, earned in _points(page, blocks).items()}
 
     def standing(number: int) -> float:
         bonus = CONTENT_BONUS * (1 - link_density[number]) * _is_named_content(elements[number])
@@ -165,6 +218,13 @@ def _kept_elements(page: Page, points: dict[int, float], link_density: list[floa
             best = around
     if best == 0:
         return [best]
+    # Wrappers that add no text may hide a container from its headline and its other parts.
+    wrapper = best
+    while (around := elements[wrapper].parent) and chars[around] == chars[best]:
+        wrapper = around
+    is_under_headline = bool(around and headlines[around] and not headlines[best])
+    if is_under_headline and not _is_article(elements[best]):
+        best = wrapper
 
     def belongs(number: int) -> bool:
         sibling, model = elements[number], elements[best]
@@ -174,6 +234,7 @@ def _kept_elements(page: Page, points: dict[int, float], link_density: list[floa
             return True
         is_alike = sibling.tag == model.tag and sibling.attributes.get("class") == model.attributes.get("class")
         is_next_part = is_alike and (sibling.tag == "section" or "class" in sibling.attributes)
+        is_next_part |= is_under_headline and sibling.tag in _ARTICLE_PARTS
         return not _is_article(model) and (is_next_part or sibling.tag in _PARAGRAPHS)
 
     parent = elements[best].parent
@@ -191,7 +252,7 @@ def main_text(html: str) -> str:
     link_density = [in_links / max(total, 1) for in_links, total in zip(link_chars, chars)]
 
     is_kept = [False] * len(page.elements)
-    for number in _kept_elements(page, _points(page, blocks), link_density):
+    for number in _kept_elements(page, blocks, chars, link_density):
         is_kept[number] = link_density[number] < 1 or _is_article(page.elements[number])
     for number, element in enumerate(page.elements):
         is_menu = element.tag in ("ul", "ol", "div", "table") and link_density[number] > MENU_LINK_DENSITY

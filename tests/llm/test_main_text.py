@@ -45,6 +45,11 @@ def test_the_query_returns_each_pages_article(spark, medium):
         f"<body class=ads><div class=cookie-notice>{CHATTER}</div>{BODY}<p hidden>x<p style='display: none'>y",
         "<div>" + "".join(f"<div>{text}</div>" for text in PARAGRAPHS) + f"</div><div>{LINKS}</div>",
         f"<div id=content><div class=entry>{BODY}</div><div><h3>Elsewhere</h3>{LINKS}</div></div>",
+        f"<div class=a1>{BODY}</div><div class=b7><div><h3>9 Comments</h3></div><div>{CHATTER}</div></div>",
+        f"<article>{BODY}<section><h2>Comments (9)</h2><article>{CHATTER}</article></section></article>",
+        f"<article>{FIRST}<div class=z9><span>Advertisement</span><p>Buy now, cheap.</div>{SECOND}</article>",
+        f"<form id=page><div class=nav><a href=/>Home</a></div><div>{BODY}</div></form>",
+        f"<div class='page sidebar-left'><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -63,6 +68,10 @@ def test_the_article_is_found_in_any_layout(page):
         ("<article><p><a href=x>Only a link</a></article>", "Only a link"),
         ("<div class=post><h2 id=related-work>A</h2><h2 class=section-header>B</h2>C</div>", "A\nB\nC"),
         (f"<main><article><h1>A</h1><p>B</article><section>{CHATTER}</section></main>", "A\nB"),
+        ("<article><pre><code>x = 1 <span class=comment># one</span></code></pre></article>", "x = 1 # one"),
+        ("<article><h1>A</h1><p>B<h2>Comments</h2><p>C</article>", "A\nB\nComments\nC"),
+        ("<div><h1>Advertisement</h1><p>A history, in short.</div><div>Us</div>", "Advertisement\nA history, in short."),
+        ("<form><h2>Sign in</h2><p>Your name, please.<button>Go</button></form>", ""),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
@@ -72,6 +81,20 @@ def test_markup_is_decoded_and_joined_by_blocks(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<div class=row><div>{BODY * 3}</div></div><div class=row><div><p>The end.</p></div></div>",
+        f"<p>Lead.</p><section class=a>{BODY * 9}</section><section class=b><p>More.</p></section><ul><li>End.</ul>",
+        f"<p>Lead.</p><table><tbody>{'<tr><td>1,5</td><td>2,5</td></tr>' * 60}</tbody></table><p>The end.</p>",
+    ],
+    ids=["wrapped parts", "unlike sections", "long table"],
+)
+def test_all_parts_under_one_headline_stay(article):
+    page = f"<div>{LINKS}</div><div><h1>Title</h1>{article}</div><div><p>About us</p></div>"
+    assert main_text(page).split("\n") == ["Title", *filter(None, re.split("<[^>]*>", article))]
+
+
 @settings(max_examples=1000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
 def test_any_markup_gives_trimmed_lines(page):
