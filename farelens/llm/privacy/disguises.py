@@ -1,7 +1,7 @@
 """Transducers that undo disguises, each remembering where the characters it wrote came from.
 
-They run in a chain: look-alike characters, invisible ones, spelled digits, then stand-ins for "@" and ".". A span
-found in the last text is carried back through the chain to the characters of the original.
+They run in a chain: look-alike characters, invisible and escaped ones, spaced-out letters, spelled digits, then
+stand-ins for "@" and ".". A span found in the last text is carried back through the chain to the original's characters.
 """
 
 import re
@@ -10,6 +10,8 @@ from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
+from html import unescape
+from itertools import pairwise
 
 # Cyrillic and Greek letters, and punctuation, with the ASCII characters that they pass for.
 LOOK_ALIKES = {
@@ -28,17 +30,26 @@ DIGIT_NAMES = (
 )
 # Digit names that are also everyday words, and count only beside another name.
 EVERYDAY_NAMES = frozenset("oh null acht un neuf sept uno dos".split())
-# "at" is a word of prose too, so without brackets it needs a disguised domain that has one of these endings.
+# How often the digit after each of these words is meant.
+REPEATS = {"double": 2, "triple": 3}
+# "at" is a word of prose too, so without brackets it needs a domain with one of these endings, and a further sign:
+# the domain is disguised as well, or "AT" stands between small letters.
 COMMON_ENDINGS = "com org net edu gov mil int info biz io co me eu us uk de fr es it nl ch ru cn jp in au ca br".split()
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(_DIGITS)
 _SURE_NAME = "|".join(name for name in _DIGITS if name not in EVERYDAY_NAMES)
 _LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
-_OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}| dot |_dot_|-dot-|&#46;)"
-_AT = rf"(?:{_OPEN}(?:at|arroba|@){_CLOSE}|&#64;|&commat;)"
+_REPEAT = rf"(?:{'|'.join(REPEATS)})[ -]"
+_SPELLED_DIGIT = rf"(?:{_REPEAT})?(?:{_DIGIT_NAME})\b"
+_OPEN, _CLOSE = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
+_DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}| dot |_dot_|-dot-)"
+_AT = rf"(?:{_OPEN}(?:at|arroba|@){_CLOSE}|%40)"
 _LABEL = r"[a-z0-9-]{1,63}+"
+_ENDING = rf"(?:{'|'.join(COMMON_ENDINGS)})\b"
+# This also ends the sentences of tokenised prose, so it counts only between digits or before a domain's only ending.
+_SPACED_DOT = rf"(?:(?<=[0-9]) \. (?=[0-9])|(?<!\.[a-z]{{2}})(?<!\.[a-z]{{3}}) \. (?={_ENDING}))"
+_REFERENCE = r"&(?:#[0-9]{2,3}|#[xX][0-9A-Fa-f]{2}|commat|period|plus);"
 
 
 @dataclass
@@ -92,27 +103,36 @@ def _glyphs() -> dict[int, str]:
 
 def _spelled_number(names: str) -> str:
     words = re.split(r"[ ,-]+", names.casefold())
-    is_prose = (len(words) == 1 and words[0] in EVERYDAY_NAMES) or not all(word in _DIGITS for word in words)
-    return names if is_prose else "".join(_DIGITS[word] for word in words)
+    if (len(words) == 1 and words[0] in EVERYDAY_NAMES) or set(words).difference(_DIGITS, REPEATS):
+        return names
+    return "".join(_DIGITS.get(word, "") * REPEATS.get(before, 1) for before, word in pairwise(["", *words]))
 
 
 _INVISIBLE = "[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]"
 TRANSDUCERS = (
     Transducer(_INVISIBLE, f"{_INVISIBLE}+", lambda _: ""),
+    Transducer(_REFERENCE, _REFERENCE, unescape),
+    # Only a row of single characters with an @ in it is closed up: others are initials, or cells of a table.
     Transducer(
-        rf"(?i:\b(?:{_SURE_NAME}|(?:{_DIGIT_NAME})(?:, |[ -])(?:{_DIGIT_NAME}))\b)",
-        rf"(?i)\b(?:{_DIGIT_NAME})\b(?:(?:, |[ -])(?:{_DIGIT_NAME})\b)*+",
+        r" \S @ \S ",
+        r"(?<!\S)(?:[A-Za-z0-9._+-] ){2,64}+@(?: [A-Za-z0-9.-](?![A-Za-z0-9])){3,}+",
+        lambda found: found.replace(" ", ""),
+    ),
+    Transducer(
+        rf"(?i:\b(?:{_SURE_NAME}|(?:{_REPEAT}|(?:{_DIGIT_NAME})(?:, |[ -]))(?:{_DIGIT_NAME}))\b)",
+        rf"(?i)\b{_SPELLED_DIGIT}(?:(?:, |[ -]){_SPELLED_DIGIT})*+",
         _spelled_number,
     ),
     Transducer(r"[0-9][OoIl]", r"(?<=[0-9])[OoIl]{1,3}(?![A-Za-z])", lambda found: found.translate(_LETTERS_AS_DIGITS)),
     Transducer(r"(?i:plus ?[0-9])", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
     Transducer(
-        rf"(?i:{_AT}|{_DOT}| @|@ )",
-        rf"(?i){_AT}|(?: @ ?|@ )(?={_LABEL}(?:\.|{_DOT}))"
-        rf"|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}{_DOT}){{1,8}}(?:{'|'.join(COMMON_ENDINGS)})\b)",
+        rf"(?i:{_AT}|{_DOT}| @|@ )|[ _-]AT[ _-][a-z]",
+        rf"(?i){_AT}|(?: @ ?|@ )(?={_LABEL}(?:\.|{_DOT}|{_SPACED_DOT}))"
+        rf"|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}{_DOT}){{1,8}}{_ENDING})"
+        rf"|(?-i:(?<=[a-z0-9])[ _-]AT[ _-](?=[a-z]))(?=(?:{_LABEL}\.){{1,8}}{_ENDING})",
         lambda _: "@",
     ),
-    Transducer(rf"(?i:{_DOT})", rf"(?i){_DOT}(?=[a-z0-9])", lambda _: "."),
+    Transducer(rf"(?i:{_DOT}| \. )", rf"(?i)(?:{_DOT}|{_SPACED_DOT})(?=[a-z0-9])", lambda _: "."),
 )
 
 

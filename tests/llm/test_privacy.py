@@ -24,6 +24,7 @@ PATTERNS = {
 }
 PLAIN_PARTS = [*"a@.. -+()01é\U0001f600\n", "255", "256", "1.2", "a.b", "@x.y", "0000", "4111111111111111", "+1 555"]
 DISGUISED_PARTS = [*"Oоｏ１​ ſ", " at ", "[at]", " DOT ", "(.)", "com", "one", "FÜNF", "un", "plus", "&#64;"]
+DISGUISED_PARTS += ["&#x2e;", "%40", " . ", " AT ", "a.com", "double ", "j o @ e", " x . y"]
 TEXTS = st.lists(st.sampled_from(PLAIN_PARTS + DISGUISED_PARTS), max_size=20).map("".join)
 
 
@@ -75,6 +76,14 @@ def test_the_cue_misses_no_text_that_would_change(texts):
         ("email", "jo(at)example.org"),
         ("email", "jo @ example.org"),
         ("email", "jo&#64;example&#46;org"),
+        ("email", "&#106;&#x6F;&#x40;example&period;or&#103;"),
+        ("email", "jo%40example.org"),
+        ("email", "jo  [at]  example  [dot]  org"),
+        ("email", "jo @ example . org"),
+        ("email", "jo AT example.org"),
+        ("email", "j o @ e x a m p l e . o r g"),
+        ("ip", "192 . 0 . 2 . 17"),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}@\N{CYRILLIC SMALL LETTER IE}xam​ple.org"),
         ("ip", "192[.]0[.]2[.]17"),
@@ -96,6 +105,8 @@ def test_a_disguise_is_found_at_its_own_characters(kind, disguised):
     "text",
     [
         "Look at the dot product, available at example.org since one or two years.",
+        "SHOP AT EXAMPLE.ORG TODAY, double or nothing, J R R wrote a b c . d e f",
+        "we met at noon . it rained , so we stayed at home . in time it stopped .",
         "Meet at 10.30 at gate four, plus one guest.",
         "Il a un 411111111111114 et dos 411111111111112.",
         "Привет, как дела? one dot two dot three",
@@ -105,7 +116,11 @@ def test_prose_is_left_alone(text):
     assert personal_data(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "1.", "a@", "@a.", "+1(", "one ", " at a dot", "[", " ", "0"])
+def test_a_plain_address_does_not_grow_into_the_sentences_around_it():
+    assert personal_data("it rained . jo@example.org . in time it stopped") == [("email", 12, 26, False)]
+
+
+@pytest.mark.parametrize("unit", ["1", "a", "1.", "a@", "@a.", "+1(", "one ", " at a dot", "[", " ", "0", "a ", "a a @ "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     personal_data(unit * 100_000 + ".1.1.1")
