@@ -36,11 +36,11 @@ FAMILY_DEFAULTS = {
         "early_stopping": False,
     },
 }
-# Settings that a config may name for a family, but that have only this value here.
-_FIXED = {"gradient_boosting": {"l2_regularization": 0}}
+# Settings that are part of a spec only where they differ from these values.
+_OPTIONAL = {"gradient_boosting": {"l2_regularization": 0.0}}
 _CHOICES = {"nn_activation": ("relu", "tanh"), "max_features": ("all", "sqrt", "log2", "onethird")}
 _LARGEST = {"max_depth": DEEPEST_TREE, "learning_rate": 2}
-_MAY_BE_ZERO = ("alpha", "svm_epsilon")
+_MAY_BE_ZERO = ("alpha", "svm_epsilon", "l2_regularization")
 # What a setting means when a config sets it to null.
 _UNLIMITED = {"max_depth": DEEPEST_TREE, "max_features": "all"}
 # A number of features, or a share of them.
@@ -75,11 +75,11 @@ class ModelSpec:
     def of(cls, family: str, /, **settings) -> "ModelSpec":
         if not isinstance(family, str) or family not in FAMILY_DEFAULTS:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILY_DEFAULTS)}")
-        for name, only in _FIXED.get(family, {}).items():
-            if settings.get(name) not in (None, only):
-                raise ValueError(f"{family} supports no {name} but {only}")
         defaults = FAMILY_DEFAULTS[family]
         chosen = {name: _checked(name, settings.get(name, default), default) for name, default in defaults.items()}
+        for name, default in _OPTIONAL.get(family, {}).items():
+            if (value := _checked(name, settings.get(name), default)) != default:
+                chosen[name] = value
         return cls(family, tuple(chosen.items()))
 
     @classmethod
@@ -89,6 +89,10 @@ class ModelSpec:
     def __getitem__(self, name: str):
         return dict(self.settings)[name]
 
+    @property
+    def penalises_leaves(self) -> bool:
+        return "l2_regularization" in self.config
+
     @property
     def config(self) -> dict:
         return {"model_type": self.family, **dict(self.settings)}

@@ -12,7 +12,7 @@ from farelens.models.base import FareModel
 from farelens.models.linear import LinearModel
 from farelens.models.network import NetworkModel
 from farelens.models.specs import DEFAULT_FAMILY, LINEAR_FAMILIES, NETWORK_FAMILY, TREE_FAMILIES, ModelSpec
-from farelens.models.trees import ForestModel, TreeModel
+from farelens.models.trees import ForestModel, PenalisedModel, TreeModel
 from farelens.operators.scaling import Scaler
 from farelens.sources.tables import drift_month
 from farelens.workspace import MissingInputError, StaleInputError, Workspace
@@ -77,7 +77,8 @@ def require_unseen_months(workspace: Workspace, location: str) -> None:
 def load_model(workspace: Workspace, location: str) -> FareModel:
     card = _card(workspace, location)
     spec, features = ModelSpec.from_config(card["config"]), tuple(card["features"])
-    return _MODEL_CLASSES[spec.family].restore(spec, features, card["parameters"], workspace.path(location))
+    kind = PenalisedModel if spec.penalises_leaves else _MODEL_CLASSES[spec.family]
+    return kind.restore(spec, features, card["parameters"], workspace.path(location))
 
 
 def saved_models(workspace: Workspace, *folders: str) -> dict[str, str]:

@@ -1,12 +1,13 @@
 """Regression trees, forests and boosted trees, grown by Spark MLlib."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from farelens.models.base import FareModel, is_held_back
 from farelens.models.resources import concurrent_fits, partitions_for
 from farelens.models.specs import SEED, ModelSpec
 from farelens.schema import ROW_ID, TARGET
-from farelens.scratch import scratch_table
+from farelens.scratch import cached, scratch_table
 from farelens.session import run_concurrently
 
 SPLIT_CANDIDATES = 128
@@ -25,7 +26,7 @@ FOREST_SAMPLE_RATE = 0.01
 # Trees deeper than this remember each row's node, and have room to split more nodes per pass.
 SHALLOW_DEPTH, DEEP_TREE_MEMORY_MB = 10, 512
 
-_VECTOR, _WEIGHT, _HELD_BACK = "_vector", "_weight", "_held_back"
+_VECTOR, _WEIGHT, _HELD_BACK, _LEAVES = "_vector", "_weight", "_held_back", "_leaves"
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
@@ -34,6 +35,10 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'coalesce({name}, 0D)' for name in features)})"))
 
 
+def _weighted_mean() -> Column:
+    return F.expr(f"sum({TARGET} * {_WEIGHT}) / sum({_WEIGHT})")
+
+
 def tree_input(rows: DataFrame, features: Sequence[str], weight: str) -> DataFrame:
     """Training rows in the form that `fit_trees` takes."""
     return rows.select(ROW_ID, TARGET, _vector(features).alias(_VECTOR), F.expr(weight).cast("double").alias(_WEIGHT))
@@ -116,6 +121,45 @@ class ForestModel(TreeModel):
         return cls(spec, features, ensemble, roots)
 
 
+@dataclass(frozen=True, eq=False)
+class PenalisedModel(TreeModel):
+    """Boosted trees that only lead a row to its leaves. The fare is `start` plus one of each tree's `leaf_values`."""
+
+    start: float
+    leaf_values: Sequence[Sequence[float]]
+
+    def _transform(self, vectors: DataFrame, output: str, leaves: str) -> DataFrame:
+        if not self.leaf_values:
+            return vectors.withColumn(output, F.lit(self.start))
+        # One literal for all leaves; a literal each would take a call to the JVM each.
+        table = F.from_json(F.lit(json.dumps(self.leaf_values)), "array<array<double>>")
+        reached = vector_to_array(F.col(leaves or _LEAVES)).cast("array<int>")
+        fare = F.aggregate(F.zip_with(table, reached, F.get), F.lit(self.start), lambda total, value: total + value)
+        return super()._transform(vectors, "", leaves or _LEAVES).withColumn(output, fare).drop(_LEAVES)
+
+    def shortened(self, spec: ModelSpec) -> "PenalisedModel":
+        kept = self.leaf_values[: spec["n_estimators"]]
+        return replace(self, spec=spec, ensemble=_ensemble_of([self.ensemble], len(kept)), leaf_values=kept)
+
+    def extended(self, tree: RandomForestRegressionModel, values: Sequence[float]) -> "PenalisedModel":
+        ensemble = _ensemble_of([self.ensemble, tree], len(self.leaf_values) + 1) if self.leaf_values else tree
+        return replace(self, ensemble=ensemble, leaf_values=[*self.leaf_values, values])
+
+    def residuals(self, vectors: DataFrame) -> DataFrame:
+        """The rows with what this model leaves unexplained as their target."""
+        fitted = self._transform(vectors, "_fitted", "")
+        return fitted.withColumn(TARGET, F.col(TARGET) - F.col("_fitted")).drop("_fitted")
+
+    def export(self, folder: str) -> dict:
+        learned = {"start": self.start, "leaf_values": self.leaf_values}
+        return (super().export(folder) if self.leaf_values else {}) | learned
+
+    @classmethod
+    def restore(cls, spec: ModelSpec, features: tuple[str, ...], parameters: dict, folder: str) -> "PenalisedModel":
+        ensemble = RandomForestRegressionModel.load(f"{folder}/ensemble") if parameters["leaf_values"] else None
+        return cls(spec, features, ensemble, **parameters)
+
+
 def _tree_settings(spec: ModelSpec) -> dict:
     for_depth = {"cacheNodeIds": True, "maxMemoryInMB": DEEP_TREE_MEMORY_MB}
     return (for_depth if spec["max_depth"] > SHALLOW_DEPTH else {}) | {
@@ -142,7 +186,42 @@ def _boost(spec: ModelSpec, vectors: DataFrame) -> GBTRegressionModel:
 def _grow(spec: ModelSpec, vectors: DataFrame, seed: int) -> RandomForestRegressionModel:
     """One tree on all the rows. MLlib's plain tree always tries every feature; a forest of one can try a subset."""
     forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=seed, **_tree_settings(spec))
-    return forest.setFeatureSubsetStrategy(spec["max_features"]).fit(vectors)
+    return forest.setFeatureSubsetStrategy(spec.config.get("max_features", "all")).fit(vectors)
+
+
+def _leaf_values(spec: ModelSpec, tree: RandomForestRegressionModel, residuals: DataFrame) -> tuple[list[float], float]:
+    """Each leaf's penalised step, and how much these steps add to the held-back rows' squared error."""
+    routed = tree.transform(residuals, {tree.predictionCol: "", tree.leafCol: _LEAVES})
+    by_leaf = routed.groupBy(_HELD_BACK, F.get(vector_to_array(F.col(_LEAVES)), 0).cast("int"))
+    values, growth = {}, 0.0
+    # Two rows per leaf at most, those of the fitted rows first.
+    for held_back, leaf, total, weight in sorted(
+        by_leaf.agg(F.sum(F.col(TARGET) * F.col(_WEIGHT)), F.sum(_WEIGHT)).collect()
+    ):
+        if held_back:
+            growth += values[leaf] * (values[leaf] * weight - 2 * total)
+        else:
+            values[leaf] = spec["learning_rate"] * total / (weight + spec["l2_regularization"])
+    return [values[leaf] for leaf in range(len(values))], growth
+
+
+def _boost_with_penalty(spec: ModelSpec, vectors: DataFrame, features: tuple[str, ...]) -> PenalisedModel:
+    """Boosting from the mean, in which a leaf's residuals are divided by its weight plus `l2_regularization`.
+
+    MLlib's booster has no such term, so each round is a fit of its own. The penalty doesn't enter the choice of
+    splits. With `early_stopping`, the first tree that would make the held-back rows' error worse ends the fit.
+    """
+    vectors = vectors.withColumn(_HELD_BACK, is_held_back(vectors) if spec["early_stopping"] else F.lit(False))
+    is_fitted = ~F.col(_HELD_BACK)
+    model = PenalisedModel(spec, features, None, vectors.where(is_fitted).agg(_weighted_mean()).first()[0], [])
+    for number in range(spec["n_estimators"]):
+        with cached(model.residuals(vectors)) as residuals:
+            tree = _grow(spec, residuals.where(is_fitted), SEED + number)
+            values, growth = _leaf_values(spec, tree, residuals)
+        if growth > 0:
+            break
+        model = model.extended(tree, values)
+    return model
 
 
 def _draws(vectors: DataFrame, n_trees: int) -> DataFrame:
@@ -164,7 +243,7 @@ def _fit_forest(spec: ModelSpec, vectors: DataFrame, features: tuple[str, ...])
 
     A draw too small for two leaves is a lone root with its mean; an empty one takes the mean of all rows.
     """
-    spark, mean = vectors.sparkSession, F.expr(f"sum({TARGET} * {_WEIGHT}) / sum({_WEIGHT})")
+    spark, mean = vectors.sparkSession, _weighted_mean()
     draws = scratch_table(_draws(vectors, spec["n_estimators"]), partition_by="tree")
     drawn = sorted(draws.groupBy("tree").agg(F.count("*"), mean).collect())
     roots = [vectors.agg(mean).first()[0] if len(drawn) < spec["n_estimators"] else None] * spec["n_estimators"]
@@ -181,5 +260,7 @@ def _fit_forest(spec: ModelSpec, vectors: DataFrame, features: tuple[str, ...])
 def fit_trees(spec: ModelSpec, vectors: DataFrame, features: Sequence[str]) -> TreeModel:
     if spec.family == "random_forest":
         return _fit_forest(spec, vectors, tuple(features))
+    if spec.penalises_leaves:
+        return _boost_with_penalty(spec, vectors, tuple(features))
     ensemble = _boost(spec, vectors) if spec.family == "gradient_boosting" else _grow(spec, vectors, SEED)
     return TreeModel(spec, tuple(features), ensemble)

@@ -167,7 +167,7 @@ def test_a_network_setting_takes_effect(toy, change):
 @pytest.mark.parametrize(
     ("family", "setting"),
     [
-        ("gradient_boosting", {"l2_regularization": 1e6}),
+        ("gradient_boosting", {"l2_regularization": -1}),
         ("gradient_boosting", {"n_estimators": float("inf")}),
         ("neural_network", {"nn_activation": "step"}),
         ("random_forest", {"max_features": "many"}),
@@ -223,6 +223,28 @@ def test_boosting_stops_only_when_asked_to_and_then_only_without_a_gain(spark, n
     assert n_trees("id / 1", learning_rate=1e-5, early_stopping=True) == 6
 
 
+def test_the_l2_term_shrinks_every_leaf_by_its_weight(spark, workspace):
+    rows = spark.range(40).selectExpr("id AS row_id", "double(id < 10) AS x", f"IF(id < 10, 8D, 0D) AS {TARGET}")
+    spec = ModelSpec.of("gradient_boosting", l2_regularization=20, learning_rate=0.5, **QUICK)
+    save_model(workspace, "penalised", Trainer(rows, ["x"], "2").fit(spec))
+    model = load_model(workspace, "penalised")
+    # The mean is 2. Leaves weigh 20 and 60, so a round corrects 0.5 * 20 / 40 and 0.5 * 60 / 80 of their errors.
+    for n_trees in (3, 1):
+        first_trees = model.shortened(ModelSpec.from_config(spec.config | {"n_estimators": n_trees}))
+        fares = dict(first_trees.predict(rows).select("x", "predicted").collect())
+        assert fares == pytest.approx({1.0: 8 - 6 * 0.75**n_trees, 0.0: 2 * 0.625**n_trees})
+    assert model.importances() == {"x": 1.0}
+    assert ModelSpec.of("gradient_boosting", l2_regularization=0) == ModelSpec.of("gradient_boosting")
+
+
+def test_penalised_boosting_stops_early_only_without_a_gain(toy):
+    def n_trees(feature: str) -> int:
+        settings = QUICK | {"max_depth": 8, "learning_rate": 0.5, "l2_regularization": 1, "early_stopping": True}
+        return len(Trainer(toy, [feature]).fit(ModelSpec.of("gradient_boosting", **settings)).leaf_values)
+
+    assert n_trees("noise") < n_trees("x") == 3
+
+
 @pytest.mark.parametrize("n_rows", [100, 100_000])
 def test_every_tree_of_a_forest_draws_a_hundredth_with_replacement(spark, n_rows):
     rows = trees.tree_input(spark.range(n_rows).selectExpr("id AS row_id", f"id AS {TARGET}"), [TARGET], "1")
