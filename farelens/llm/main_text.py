@@ -3,13 +3,14 @@
 Furniture that says what it is, by tag, role, name or label, is set aside first. Every remaining block of text then
 earns points for its length and commas and passes them up to its ancestors, less at every level. An element's points
 are discounted by the share of its text that stands in links. The best container is kept, with the siblings that
-score nearly as well or read like its own paragraphs.
+score nearly as well or read like its own paragraphs. What looks like readers' replies earns nothing.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS, HEADLINED_ARTICLE_FACTOR = 25, 4
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MAX_LINK_DENSITY, MENU_LINK_DENSITY = 0.5, 0.8
+MAX_BYLINE_CHARS = 60
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 # These only arrange text; their points go to what stands around them.
@@ -53,6 +55,7 @@ _NOT_CONTAINERS = _PARAGRAPHS | frozenset(
     "ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr address hgroup header".split()
 )
 _ARTICLE_PARTS = frozenset("section ul ol dl figure table".split())
+_REPLY_TAGS = frozenset("div li article section".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",\N{FULLWIDTH COMMA}\N{IDEOGRAPHIC COMMA}\N{ARABIC COMMA}"
@@ -64,6 +67,11 @@ class _Block:
     text: str
     link_chars: int
 
+    @property
+    def reads_as_prose(self) -> bool:
+        is_sentence = len(self.text) > MAX_BYLINE_CHARS or self.text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}"
+        return is_sentence and self.link_chars < MAX_LINK_DENSITY * len(self.text)
+
 
 def _name_words(element: Element) -> set[str]:
     """The words of an element's class and id, but for those like the second of "has-sidebar"."""
@@ -95,7 +103,7 @@ def _is_hidden(element: Element) -> bool:
     )
 
 
-def _subtree_sums(page: Page, amounts: Sequence[tuple[int, int]]) -> list[int]:
+def _subtree_sums(page: Page, amounts: Iterable[tuple[int, int]]) -> list[int]:
     sums = [0] * len(page.elements)
     for number, amount in amounts:
         sums[number] += amount
@@ -150,25 +158,54 @@ def _headline_counts(page: Page, blocks: list[_Block]) -> list[int]:
     return _subtree_sums(page, [(block.element, 1) for block in blocks if page.elements[block.element].tag == "h1"])
 
 
-def _without_labelled_boxes(page: Page, blocks: list[_Block]) -> list[_Block]:
-    """Leave out the innermost box that opens with a FURNITURE_LABEL and has more text, unless it holds the article."""
-    if not any(FURNITURE_LABEL.fullmatch(block.text) for block in blocks):
-        return blocks
-    elements, headlines = page.elements, _headline_counts(page, blocks)
+def _boxes(page: Page, blocks: list[_Block]) -> Iterator[list[int]]:
+    """Per block, the elements that open with it and hold more blocks, but not all of them; the innermost first."""
     n_blocks = _subtree_sums(page, [(block.element, 1) for block in blocks])
-    is_dropped, is_opened = [False] * len(elements), [True] + [False] * (len(elements) - 1)
+    is_opened = [True] + [False] * (len(page.elements) - 1)
     for block in blocks:
         opened, number = [], block.element
         while not is_opened[number]:
             opened.append(number)
-            is_opened[number], number = True, elements[number].parent
-        if FURNITURE_LABEL.fullmatch(block.text):
-            box = next((number for number in opened if n_blocks[number] > 1), 0)
-            if n_blocks[box] < len(blocks) and not headlines[box] and not _is_named_content(elements[box]):
-                is_dropped[box] = True
-    for number, element in enumerate(elements):
-        is_dropped[number] |= is_dropped[element.parent]
-    return [block for block in blocks if not is_dropped[block.element]]
+            is_opened[number] = True
+            number = page.elements[number].parent
+        yield [number for number in opened if 1 < n_blocks[number] < len(blocks)]
+
+
+def _outside(page: Page, blocks: list[_Block], boxes: Iterable[int]) -> list[_Block]:
+    if not (inside := set(boxes)):
+        return blocks
+    for number, element in enumerate(page.elements):
+        if element.parent in inside:
+            inside.add(number)
+    return [block for block in blocks if block.element not in inside]
+
+
+def _labelled_boxes(page: Page, blocks: list[_Block]) -> list[int]:
+    """The innermost boxes that open with a FURNITURE_LABEL, but for those that hold the article."""
+    if not any(is_label := [FURNITURE_LABEL.fullmatch(block.text) for block in blocks]):
+        return []
+    headlines = _headline_counts(page, blocks)
+    labelled = (boxes[0] for boxes in compress(_boxes(page, blocks), is_label) if boxes)
+    return [box for box in labelled if not headlines[box] and not _is_named_content(page.elements[box])]
+
+
+def _replies(page: Page, blocks: list[_Block]) -> list[int]:
+    """Boxes that look like a thread under a text: alike, side by side, each a byline and prose without a heading."""
+    elements = page.elements
+    is_heading = [elements[block.element].tag in HEADINGS for block in blocks]
+    is_prose = [block.reads_as_prose and not heading for block, heading in zip(blocks, is_heading)]
+    if sum(is_heading) + sum(is_prose) == len(blocks):
+        return []
+    places = [block.element for block in blocks]
+    n_headings, n_prose = (_subtree_sums(page, zip(places, marks)) for marks in (is_heading, is_prose))
+    threads, after_heading, after_text = defaultdict(list), False, False
+    for heading, prose, boxes in zip(is_heading, is_prose, _boxes(page, blocks)):
+        for box in boxes if after_text and not prose else ():
+            if (element := elements[box]).tag in _REPLY_TAGS and n_prose[box] and not n_headings[box]:
+                threads[element.parent, element.tag, element.attributes.get("class")].append(box)
+        after_heading |= heading
+        after_text |= after_heading and prose
+    return [box for thread in threads.values() if len(thread) > 1 for box in thread]
 
 
 def _blocks(page: Page) -> list[_Block]:
@@ -178,7 +215,7 @@ def _blocks(page: Page) -> list[_Block]:
         if text := " ".join("".join(run.text for run in runs).split()):
             link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
             blocks.append(_Block(page.elements[runs[0].element].block, text, link_chars))
-    return _without_labelled_boxes(page, blocks)
+    return _outside(page, blocks, _labelled_boxes(page, blocks))
 
 
 def _points(page: Page, blocks: list[_Block]) -> dict[int, float]:
@@ -204,7 +241,9 @@ def _points(page: Page, blocks: list[_Block]) -> dict[int, float]:
 def _kept_elements(page: Page, blocks: list[_Block], chars: list[int], link_density: list[float]) -> list[int]:
     """The best container and the siblings that belong with it."""
     elements, headlines = page.elements, _headline_counts(page, blocks)
-    scores = {number: earned * (1 - link_density[number]) for number, earned in _points(page, blocks).items()}
+    earning = _outside(page, blocks, _replies(page, blocks))
+    scores = {number: earned * (1 - link_density[number]) for number, earned in _points(page, earning).items()}
+    earning_chars = _subtree_sums(page, [(block.element, len(block.text)) for block in earning])
 
     def standing(number: int) -> float:
         bonus = CONTENT_BONUS * (1 - link_density[number]) * _is_named_content(elements[number])
@@ -228,7 +267,8 @@ def _kept_elements(page: Page, blocks: list[_Block], chars: list[int], link_dens
 
     def belongs(number: int) -> bool:
         sibling, model = elements[number], elements[best]
-        if link_density[number] >= MAX_LINK_DENSITY or (_is_article(model) and not _is_article(sibling)):
+        is_thread = 2 * earning_chars[number] < chars[number]
+        if is_thread or link_density[number] >= MAX_LINK_DENSITY or (_is_article(model) and not _is_article(sibling)):
             return False
         if scores.get(number, 0) >= max(SIBLING_POINTS, SIBLING_SHARE * scores.get(best, 0)):
             return True

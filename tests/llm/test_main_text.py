@@ -17,6 +17,7 @@ FIRST, SECOND = ("".join(f"<p>{text}</p>" for text in half) for half in (PARAGRA
 BODY = FIRST + SECOND
 LINKS = "<ul>" + "<li><a href='/more'>Another story, told at length, with commas, and more</a>" * 12 + "</ul>"
 CHATTER = "<p>First, I think, really, that this is wrong, wrong, wrong, and also long, very long.</p>" * 9
+THREAD = "".join(f"<div class=c3><a href=/u>{name}</a> 4 May{CHATTER}</div>" for name in ("kim", "ash"))
 PARTS = [*"<>&\"'=/ a\n", "<p>", "</p>", "<div", "</div>", "<a>", "</a>", "<!--", "<![x[", "<li>", "<script>", "&#"]
 
 
@@ -70,7 +71,10 @@ def test_the_article_is_found_in_any_layout(page):
         (f"<main><article><h1>A</h1><p>B</article><section>{CHATTER}</section></main>", "A\nB"),
         ("<article><pre><code>x = 1 <span class=comment># one</span></code></pre></article>", "x = 1 # one"),
         ("<article><h1>A</h1><p>B<h2>Comments</h2><p>C</article>", "A\nB\nComments\nC"),
-        ("<div><h1>Advertisement</h1><p>A history, in short.</div><div>Us</div>", "Advertisement\nA history, in short."),
+        ("<div><h1>Advertisement</h1><p>A short history.</div><div>Us</div>", "Advertisement\nA short history."),
+        (f"<div class=a><h1>A</h1><p>B, in short.</div><div class=b><h3>Voices</h3>{THREAD}</div>", "A\nB, in short."),
+        (f"<div><h1>A</h1><div>{BODY}</div><section>{THREAD}</section></div>", "\n".join(["A", *PARAGRAPHS])),
+        ("<article><h1>A</h1><p>B.<ol><li>First<p>C.<li>Then<p>D.</ol></article>", "A\nB.\nFirst\nC.\nThen\nD."),
         ("<form><h2>Sign in</h2><p>Your name, please.<button>Go</button></form>", ""),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),

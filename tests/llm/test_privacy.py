@@ -120,7 +120,7 @@ def test_a_plain_address_does_not_grow_into_the_sentences_around_it():
     assert personal_data("it rained . jo@example.org . in time it stopped") == [("email", 12, 26, False)]
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "1.", "a@", "@a.", "+1(", "one ", " at a dot", "[", " ", "0", "a ", "a a @ "])
+@pytest.mark.parametrize("unit", [*"1a[ 0", "1.", "a@", "@a.", "+1(", "one ", " at a dot", "a ", "a a @ "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     personal_data(unit * 100_000 + ".1.1.1")
