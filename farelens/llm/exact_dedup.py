@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.frames import column, text_of
+from farelens.llm.frames import column, leaders_only, row_identity, text_of
 
 PARTITIONS_PER_SALT = 8
 
@@ -30,31 +30,17 @@ def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
-def exact_duplicate_groups(
-    docs: DataFrame,
-    *,
-    key: str = "doc_id",
-    text: str = "text",
-    normalise: Callable[[Column], Column] = lower_ascii,
-    digest: Callable[[Column], Column] = sha256,
-    partitions_per_salt: int = PARTITIONS_PER_SALT,
+def _combined(
+    docs: DataFrame, member: Column, content: Column, digest: Callable[[Column], Column], partitions_per_salt: int
 ) -> DataFrame:
-    """One row per row: `doc_id`, `keep_id`, `group_size`, `kept` and the normalised text's `digest`.
-
-    Of texts that are equal once normalised, the row with the largest id is kept. A null text equals the empty
-    one. A null id loses to any other. Repeated rows all count in `group_size`, and just one of them is kept. An
-    empty table gives no rows, and other columns are ignored.
-    """
-    rows = docs.select(
-        F.struct(column(key).alias("id")).alias("member"),
-        normalise(text_of(text)).alias("content"),
-        F.floor(F.spark_partition_id() / partitions_per_salt).alias("salt"),
-    )
+    """Every row's `member` value as `row`, its group's largest as `leader`, `group_size`, `kept` and `digest`."""
+    salt = F.floor(F.spark_partition_id() / partitions_per_salt)
+    rows = docs.select(member.alias("member"), content.alias("content"), salt.alias("salt"))
     # Winner and size are read off the list. Both uses below then need the same aggregate, and share its shuffle.
     salted = (
         rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content")
         .agg(F.sort_array(F.collect_list("member"), asc=False).alias("members"))
-        .withColumn("winner", F.struct(F.get("members", 0).id.alias("id"), "salt", "digest"))
+        .withColumn("winner", F.struct(F.get("members", 0).alias("leader"), "salt", "digest"))
     )
     equal = Window.partitionBy("digest", "content")
     groups = salted.select("digest", "content", "winner", F.size("members").alias("size")).select(
@@ -62,15 +48,48 @@ def exact_duplicate_groups(
         F.max("winner").over(equal).alias("keeper"),
         F.sum("size").over(equal).alias("group_size"),
     )
+    is_kept = (F.col("winner") == F.col("keeper")) & (F.col("place") == 0)
     return (
         salted.select("winner", "members")
         .join(groups.hint("merge"), F.col("winner") == F.col("entrant"))
-        .select("winner", "keeper", "group_size", F.posexplode_outer("members").alias("place", "member"))
-        .select(
-            F.col("member.id").alias("doc_id"),
-            F.col("keeper.id").alias("keep_id"),
-            "group_size",
-            ((F.col("winner") == F.col("keeper")) & (F.col("place") == 0)).alias("kept"),
-            "winner.digest",
-        )
+        .select("winner", "keeper", "group_size", F.posexplode_outer("members").alias("place", "row"))
+        .select("row", "keeper.leader", "group_size", is_kept.alias("kept"), "winner.digest")
+    )
+
+
+def exact_duplicate_groups(
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    normalise: Callable[[Column], Column] = lower_ascii,
+    digest: Callable[[Column], Column] = sha256,
+    partitions_per_salt: int = PARTITIONS_PER_SALT,
+) -> DataFrame:
+    """One row per row: `doc_id`, `keep_id`, `group_size`, `kept` and the normalised text's `digest`.
+
+    Of texts that are equal once normalised, the row with the largest id is kept. A null text equals the empty
+    one. A null id loses to any other. Repeated rows all count in `group_size`, and just one of them is kept. An
+    empty table gives no rows, and other columns are ignored.
+    """
+    member = F.struct(column(key).alias("id"))
+    return _combined(docs, member, normalise(text_of(text)), digest, partitions_per_salt).selectExpr(
+        "row.id AS doc_id", "leader.id AS keep_id", "group_size", "kept", "digest"
     )
+
+
+def drop_exact_duplicates(
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    normalise: Callable[[Column], Column] = lower_ascii,
+    partitions_per_salt: int = PARTITIONS_PER_SALT,
+) -> DataFrame:
+    """The rows that `exact_duplicate_groups` keeps, unchanged and with all their columns.
+
+    Where rows share the largest id, their content decides, so the choice is the same in every run.
+    """
+    identity = row_identity(key, text)
+    groups = _combined(docs, identity, normalise(text_of(text)), sha256, partitions_per_salt)
+    return leaders_only(docs, identity, groups)

@@ -60,3 +60,17 @@ def without(rows: DataFrame, identity: Column, listed: DataFrame) -> DataFrame:
 def only(rows: DataFrame, identity: Column, listed: DataFrame) -> DataFrame:
     """The rows that `without` leaves out."""
     return _filter_by(rows, identity, listed, "left_semi")
+
+
+def leaders_only(rows: DataFrame, identity: Column, groups: DataFrame) -> DataFrame:
+    """One whole row of each group. `groups` has every row's identity `row`, its `leader`'s, and its `group_size`.
+
+    Where several rows have the leader's identity, their other columns decide.
+    """
+    tallies = scratch_table(groups.where("group_size > 1").groupBy("row", F.expr("row = leader AS leads")).count())
+    kept = without(rows, identity, tallies.where("NOT leads OR count > 1").select("row"))
+    repeated = tallies.where("leads AND count > 1").select("row")
+    if repeated.count() == 0:
+        return kept
+    copies = only(rows, identity, repeated).select(identity.alias("row"), F.struct("*").alias("whole"))
+    return kept.union(copies.groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("one")).select("one.*"))

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from farelens.llm.batches import as_bytes, map_texts
 from farelens.llm.components import connected_components
-from farelens.llm.frames import attach, only, row_identity, without
+from farelens.llm.frames import attach, leaders_only, row_identity
 from farelens.llm.hamming import hamming_links
 from farelens.scratch import scratch_table
 
@@ -97,12 +97,4 @@ def drop_near_duplicates(
 
     Where rows share that id, their content decides, so the choice is the same in every run.
     """
-    identity = row_identity(key, text)
-    grouped = _grouped(docs, key, text, shingle_words, max_distance).where("group_size > 1")
-    tallies = scratch_table(grouped.groupBy("row", F.expr("row = leader AS leads")).count())
-    kept = without(docs, identity, tallies.where("NOT leads OR count > 1").select("row"))
-    repeated = tallies.where("leads AND count > 1").select("row")
-    if repeated.count() == 0:
-        return kept
-    copies = only(docs, identity, repeated).select(identity.alias("row"), F.struct("*").alias("whole"))
-    return kept.union(copies.groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("one")).select("one.*"))
+    return leaders_only(docs, row_identity(key, text), _grouped(docs, key, text, shingle_words, max_distance))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.llm import queries, sql
-from farelens.llm.exact_dedup import exact_duplicate_groups
+from farelens.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, with_clashes
 from tests.support import assert_same_rows, physical_plan, run_sql
 
@@ -32,6 +32,15 @@ def test_odd_rows_in_many_salts(spark, rows):
     assert bag(exact_duplicate_groups(docs, partitions_per_salt=1)) == bag(brute_force(rows))
 
 
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
+def test_dropping_leaves_one_whole_row_of_each_text(spark, rows):
+    docs = with_clashes(documents(spark, rows))
+    kept = bag(drop_exact_duplicates(docs.repartition(7), partitions_per_salt=1))
+    assert set(kept) <= set(bag(docs))
+    winners = [(doc_id, digest) for doc_id, _, _, is_kept, digest in brute_force(rows) if is_kept]
+    assert bag((row[0], row[-1]) for row in brute_force(kept)) == bag(winners)
+
+
 def test_only_a_to_z_lose_their_case(spark):
     rows = list(enumerate(["ÉA", "Éa", "éa", "K", "\N{KELVIN SIGN}", "k", "k "]))
     kept = dict(exact_duplicate_groups(documents(spark, rows)).select("doc_id", "keep_id").collect())
