@@ -20,7 +20,7 @@ from farelens.models.network import fit_network
 from farelens.models.resources import concurrent_fits, partitions_for
 from farelens.models.specs import LINEAR_FAMILIES, TREE_FAMILIES, ModelSpec
 from farelens.models.trees import fit_trees, tree_input
-from farelens.operators.ordering import value_at_rank
+from farelens.operators.ordering import values_at_ranks
 from farelens.schema import ROW_ID
 from farelens.scratch import checkpoint
 from farelens.session import run_concurrently
@@ -70,8 +70,7 @@ class Trainer:
     def fold(self) -> Column:
         """Each row's fold: contiguous runs of row ids, the first ones a row longer where sizes can't be equal."""
         ends = accumulate(self.n_rows // FOLDS + (number < self.n_rows % FOLDS) for number in range(FOLDS - 1))
-        searches = [partial(value_at_rank, self.rows, ROW_ID, end) for end in ends]
-        last_ids = run_concurrently(self.rows.sparkSession, searches)
+        last_ids = values_at_ranks(self.rows, ROW_ID, list(ends))
         return F.expr(" + ".join(f"IF({ROW_ID} > {last_id}, 1, 0)" for last_id in last_ids))
 
     def fit(self, spec: ModelSpec) -> FareModel:

@@ -4,7 +4,10 @@ A plain window sends a whole group to one task. These operators range-partition
 work inside each slice, and add what the earlier slices hold, so a hot group spreads over the cluster.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,18 +99,27 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
-def value_at_rank(rows: DataFrame, column: str, rank: int) -> int:
-    """The `rank`th smallest value of an integer column, counted from 1, without sorting or shuffling the rows.
+def _narrowed(ranges: Sequence[tuple[int, int, int]], start: int, rank: int) -> tuple[int, int, int]:
+    """The ends of the range that holds the `rank`th value from `start` on, and that value's rank in the range."""
+    for low, high, size in ranges[bisect_left(ranges, (start,)) :]:
+        if rank <= size:
+            break
+        rank -= size
+    return low, high, rank
 
-    Each pass counts the values per coarse range, and the next reads only the range that holds the rank.
+
+def values_at_ranks(rows: DataFrame, column: str, ranks: Sequence[int]) -> list[int]:
+    """The values with these ranks in an integer column, counted from 1, without sorting or shuffling the rows.
+
+    Each pass counts the values per coarse range, and the next reads only the ranges that hold a rank.
     """
     value = F.col(column)
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    while low < high:
-        coarse = F.shiftright(value, max(0, (high - low).bit_length() - _HISTOGRAM_BITS))
-        ranges = rows.where(value.between(low, high)).groupBy(coarse).agg(F.min(value), F.max(value), F.count("*"))
-        for _, low, high, size in sorted(ranges.collect()):
-            if rank <= size:
-                break
-            rank -= size
-    return low
+    least, most = rows.agg(F.min(value), F.max(value)).first()
+    searches = [(least, most, rank) for rank in ranks]
+    while widest := max(high - low for low, high, _ in searches):
+        wanted = reduce(or_, (value.between(low, high) for low, high, _ in searches))
+        coarse = F.shiftright(value, max(0, widest.bit_length() - _HISTOGRAM_BITS))
+        counted = rows.where(wanted).groupBy(coarse).agg(F.min(value), F.max(value), F.count("*"))
+        ranges = sorted(row[1:] for row in counted.collect())
+        searches = [_narrowed(ranges, low, rank) for low, _, rank in searches]
+    return [low for low, _, _ in searches]

@@ -11,7 +11,7 @@ from farelens.operators.array_sums import count_wide_columns, sum_over_blocks
 from farelens.operators.distributions import distribution, percentile, value_counts
 from farelens.operators.histograms import histogram, kernel_density
 from farelens.operators.joins import broadcast_if_small, look_up, salted_left_join
-from farelens.operators.ordering import first_rows, with_position, with_rank
+from farelens.operators.ordering import first_rows, values_at_ranks, with_position, with_rank
 from farelens.operators.profiling import narrow_types, profile_columns, sketch_profile
 from farelens.operators.scaling import Scaler
 from farelens.operators.two_sample import distances, pair_counts, sketched_ks, stability_tests
@@ -60,6 +60,13 @@ def test_positions_have_no_gaps_when_the_first_sort_key_ties(spark, either_size)
     assert {row.id for row in first_rows(rows, ["x", "id"], 7).collect()} == set(in_order.id[:7])
 
 
+def test_values_at_ranks_match_a_sort_over_repeats_and_extremes(spark):
+    values = sorted([-(2**63), 2**63 - 1, *[7] * 20, *range(-9, 9), *(3**power for power in range(39))])
+    rows = local_frame(spark, [(value,) for value in [*values[::-1], None]], "value bigint")
+    assert values_at_ranks(rows, "value", range(1, len(values) + 1)) == values
+    assert values_at_ranks(rows, "value", [70, 25]) == [values[69], values[24]]
+
+
 def test_percentiles_match_numpy(spark, either_size):
     shares = [0, 0.05, 0.3, 0.5, 0.995, 1]
     found = distribution(grouped(spark, SAMPLES), "x", ["g"]).groupBy("g").agg(*map(percentile, shares))
