@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 return the columns they were given. Nulls, repeats and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.llm.decontamination import drop_contaminated
@@ -12,8 +15,10 @@ from farelens.llm.language_model import fit_language_model
 from farelens.llm.mixing import mix_documents
 from farelens.llm.queries import stored_token_index
 from farelens.llm.simhash import drop_near_duplicates
+from farelens.llm.stages import run_stages
 from farelens.llm.tables import read_table
 from farelens.scratch import scratch_table
+from farelens.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +37,17 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones, keeping the number of tokens."""
-    return mix_documents(docs)
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Thin out large sources and repeat documents of small ones, keeping the number of tokens.
+
+    `output_dir` gets the plan, whose `step` and `slot` give the order in which to read the documents.
+    """
+    return mix_documents(docs, plan_dir=output_dir)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token files, and return each stored document's file, start, length and checksum."""
-    return stored_token_index(docs)
+    return stored_token_index(docs, output_dir)
 
 
 STAGES = [
@@ -57,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keeps all results in `output_dir` and skips the stages that finished there. A row per stage."""
+    return run_stages(spark, STAGES, sf_dir, output_dir, inputs=("documents", "benchmark"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the results, or that of a run to go on with")
+    options = parser.parse_args(argv)
+    build_corpus(build_session(), options.data, options.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

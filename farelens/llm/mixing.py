@@ -154,15 +154,19 @@ def mix_documents(
     text: str = "text",
     source: str = "source",
     order: str | None = None,
+    plan_dir: str | None = None,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """The rows themselves, unchanged, each as often as `plan_mixture` reads it when sizes are counted in tokens.
 
-    `order` names a column to add, or replace, that sorts the rows as the run reads them. A null text is one token
-    long. Repeated rows are read together.
+    `order` names a column to add, or replace, that sorts the rows as the run reads them, and `plan_dir` a new
+    folder in which to keep the plan. A null text is one token long. Repeated rows are read together.
     """
     identity, origin = row_identity(key, text).alias("doc_id"), column(source).alias("source")
     plan = plan_mixture(count_tokens(docs, [identity, origin], text, tokenizer_path), mixture)
+    if plan_dir:
+        plan = scratch_table(plan)
+        plan.withColumn("doc_id", F.col("doc_id.id")).write.parquet(plan_dir)
     wanted, place = unique_name("wanted"), unique_name("place")
     readings = plan.select(F.struct("doc_id", "source").alias(wanted), F.struct("step", "slot").alias(place))
     # Hashing the plan's short rows spares the texts a sort.

@@ -35,6 +35,18 @@ def test_every_stages_decisions_reach_the_token_files(spark, medium):
     assert bag(corpus_pipeline.run(spark, medium).drop("file")) == bag(index.drop("file"))
 
 
+def test_a_built_corpus_keeps_its_token_files_and_their_reading_order(spark, small, tmp_path, capsys):
+    report = corpus_pipeline.build_corpus(spark, small, str(tmp_path)).collect()
+    assert [(row.stage, row.reused) for row in report] == [(name, False) for name in STAGES]
+    plan = spark.read.parquet(f"{tmp_path}/source_mixing/1/files")
+    stored = store.read_token_files(spark, f"{tmp_path}/token_output/1/files")
+    assert bag(plan.select("doc_id", "n_tokens")) == bag(stored.select("doc_id", "n_tokens"))
+    assert plan.select("step", "slot").distinct().count() == report[-1].n_rows > 0
+
+    corpus_pipeline.main(["--data", small, "--output", str(tmp_path)])
+    assert capsys.readouterr().out.count("|true") == len(STAGES)
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [("language_id", 2), ("near_dedup", 7), ("decontamination", 13), ("source_mixing", None), ("token_output", 13)],
