@@ -10,8 +10,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Element kinds of the HTML standard: those that break the line, only format, have no content, or hold no markup.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    footer form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th
+    thead tr ul""".split()
 )
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?![^\s/>])", re.IGNORECASE)
 _LINE_BREAK = re.compile(r"\s*+<br\b", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
@@ -59,6 +60,28 @@ class Run:
     in_link: bool
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, and not in that of a value without quotes."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
+def _script_end(html: str, place: int) -> int:
+    """Where a script's end tag begins. A script that it writes out within a comment has an end tag of its own."""
+    in_comment = in_written_script = False
+    for mark in _SCRIPT_MARK.finditer(html, place):
+        if mark[0] == "<!":
+            in_comment = True
+        elif mark[0] == "-->":
+            in_comment = in_written_script = False
+        elif not mark[0].startswith("</"):
+            in_written_script = in_comment
+        elif in_written_script:
+            in_written_script = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 class Page:
     """Element 0 is the page itself. An element's `block` is itself or the nearest block element around it."""
 
@@ -73,8 +96,8 @@ class Page:
                 continue
             if markup["end"]:
                 self._end(tag)
-            elif tag in _RAW_TEXT_ENDS and not markup["attributes"].endswith("/"):
-                place = _RAW_TEXT_ENDS[tag].search(html, place).end()
+            elif tag in _RAW_TEXT_ENDS and not _closes_itself(markup["attributes"]):
+                place = _RAW_TEXT_ENDS[tag].search(html, _script_end(html, place) if tag == "script" else place).end()
             else:
                 self._start(tag, markup["attributes"])
                 # One line break is white space, and two in a row end a block.
@@ -100,7 +123,7 @@ class Page:
             self._text(" ")
         elif tag == "a":
             self._end(tag)
-        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
+        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and _closes_itself(attributes)):
             return
         number = len(self.elements)
         named = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}

@@ -76,6 +76,8 @@ def test_the_article_is_found_in_any_layout(page):
         (f"<div><h1>A</h1><div>{BODY}</div><section>{THREAD}</section></div>", "\n".join(["A", *PARAGRAPHS])),
         ("<article><h1>A</h1><p>B.<ol><li>First<p>C.<li>Then<p>D.</ol></article>", "A\nB.\nFirst\nC.\nThen\nD."),
         ("<form><h2>Sign in</h2><p>Your name, please.<button>Go</button></form>", ""),
+        ("<p>A<script><!-- write('<script>x</script>'); run() --></script>B<script src=/js/>run()</script>", "AB"),
+        ("<p>A<script><!-- run()</script>B<script src='x'/>C<script>never ended", "ABC"),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
