@@ -10,7 +10,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, groupby, pairwise
+from functools import lru_cache
+from itertools import compress, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,29 @@ from farelens.llm.batches import map_texts
 from farelens.llm.html_tree import HEADINGS, Element, Page
 
 # Tags, ARIA roles and words in classes and ids that mark something as not being the article.
-FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog button select template svg audio video".split())
-FURNITURE_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search dialog alert".split())
+FURNITURE_TAGS = frozenset(
+    """nav menu header footer aside form fieldset search dialog button select datalist template svg canvas object audio
+    video""".split()
+)
+FURNITURE_ROLES = frozenset(
+    "navigation menu menubar toolbar banner contentinfo complementary form search dialog alert alertdialog".split()
+)
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar footer sidebar aside
     widget related recommended share sharing social cookie cookies consent gdpr notice banner popup modal newsletter
     subscribe signup login ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments
-    reply replies discussion disqus copyright""".split()
+    reply replies discussion disqus copyright notification paywall""".split()
 )
 # These count even inside a longer word, as in "sitefooter".
-FURNITURE_STEMS = re.compile("sidebar|footer|navbar|breadcrumb|cookie|advert|newsletter|comment(?!ary|at)")
+FURNITURE_STEMS = re.compile(
+    """sidebar | footer | navbar | breadcrumb | cookie | advert | newsletter | comment(?!ary|at)
+    | ^ads?(?=by|slot|unit|box|banner|container|wrap) | (?:(?<=top|sub)|(?<=main|side|site))(?:nav|menu)""",
+    re.VERBOSE,
+)
+ADVERT_ATTRIBUTES = frozenset("data-ad-slot data-ad-unit data-ad-client".split())
+# With these, a name tells an element's topic or state and not its role: "tag-social-media", "comments-open".
+STATE_PREFIXES = frozenset("has with no tag category topic".split())
+STATE_SUFFIXES = frozenset("free open closed enabled disabled allowed".split())
 # A box that opens with one of these lines says what it is, whatever its name.
 FURNITURE_LABEL = re.compile(
     r"""(?: [0-9]+\ (?:comments?|repl(?:y|ies)|responses?) | (?:(?:reader|user)s?'?\ )?comments(?:\ ?\([0-9]+\))?
@@ -73,18 +87,23 @@ class _Block:
         return is_sentence and self.link_chars < MAX_LINK_DENSITY * len(self.text)
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's class and id, but for those like the second of "has-sidebar"."""
-    if not element.attributes:
-        return set()
-    # A heading's id is usually made from its text, so it says nothing about its role.
-    named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(attribute, "") for attribute in named_by)
-    in_order = pairwise(["", *map(str.lower, _NAME_WORD.findall(names))])
-    words = {word for before, word in in_order if before not in ("has", "with", "no", "tag", "category")}
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+@lru_cache(maxsize=256)
+def _role_words(names: str) -> frozenset[str]:
+    roles = (words for words in map(_words, names.split()) if words and words[-1] not in STATE_SUFFIXES)
+    words = frozenset(word for role in roles for word in takewhile(lambda word: word not in STATE_PREFIXES, role))
     return words.union(*map(FURNITURE_STEMS.findall, words))
 
 
+def _name_words(element: Element, with_id: bool = True) -> frozenset[str]:
+    """The words of an element's classes and id that may tell its role."""
+    words = _role_words(element.attributes.get("class", ""))
+    return words | _role_words(element.attributes.get("id", "")) if with_id else words
+
+
 def _is_article(element: Element) -> bool:
     return "article" in (element.tag, element.attributes.get("role"))
 
@@ -116,15 +135,37 @@ def _tag_counts(page: Page, tag: str) -> list[int]:
     return _subtree_sums(page, [(number, 1) for number, element in enumerate(page.elements) if element.tag == tag])
 
 
+def _titled_sections(page: Page) -> set[int]:
+    """The sections whose id only repeats their heading, unless that consists of words for furniture."""
+    elements, sections = page.elements, set()
+    for number, runs in groupby(page.runs, key=lambda run: elements[run.element].block):
+        if elements[number].tag in HEADINGS and (section := elements[elements[number].parent]).tag == "section":
+            title = _words("".join(run.text for run in runs))
+            if title == _words(section.attributes.get("id", "")) and not FURNITURE_WORDS.issuperset(title):
+                sections.add(elements[number].parent)
+    return sections
+
+
+def _declared_signs(attributes: dict[str, str]) -> frozenset[str]:
+    roles = FURNITURE_ROLES.intersection(attributes.get("role", "").lower().split())
+    is_labelled = FURNITURE_LABEL.fullmatch(attributes.get("aria-label", "")) or attributes.keys() & ADVERT_ATTRIBUTES
+    return roles | {"label"} if is_labelled else roles
+
+
 def _furniture_signs(page: Page) -> list[set[str]]:
-    """Per element, what marks it as furniture. Inside code, names such as "comment" only colour the syntax."""
-    in_code, all_signs = [False] * len(page.elements), []
+    """Per element, what marks it as furniture.
+
+    Inside code, names such as "comment" only colour the syntax. An id made from a heading's text tells no role.
+    """
+    in_code, titled, all_signs = [False] * len(page.elements), _titled_sections(page), []
     for number, element in enumerate(page.elements):
         is_inline = element.block != number
         in_code[number] = element.tag in ("pre", "code") or (in_code[element.parent] and is_inline)
-        names = set() if in_code[number] else _name_words(element) & FURNITURE_WORDS
-        role = {element.attributes.get("role")} & FURNITURE_ROLES
-        all_signs.append(names | role | ({element.tag} & FURNITURE_TAGS))
+        signs = {element.tag} & FURNITURE_TAGS
+        if element.attributes and not in_code[number]:
+            is_anchor = number in titled or page.elements[element.block].tag in HEADINGS
+            signs |= _name_words(element, with_id=not is_anchor) & FURNITURE_WORDS | _declared_signs(element.attributes)
+        all_signs.append(signs)
     return all_signs
 
 

@@ -49,6 +49,8 @@ def test_the_query_returns_each_pages_article(spark, medium):
         f"<div class=a1>{BODY}</div><div class=b7><div><h3>9 Comments</h3></div><div>{CHATTER}</div></div>",
         f"<article>{BODY}<section><h2>Comments (9)</h2><article>{CHATTER}</article></section></article>",
         f"<article>{FIRST}<div class=z9><span>Advertisement</span><p>Buy now, cheap.</div>{SECOND}</article>",
+        f"<nav>Home</nav><article class='post comments-open tag-cookie-notice'>{BODY}</article><footer>Us</footer>",
+        f"<div class='post ad-free category-social-sharing'>{BODY}</div><div class='tag sidebar'>{CHATTER}</div>",
         f"<form id=page><div class=nav><a href=/>Home</a></div><div>{BODY}</div></form>",
         f"<div class='page sidebar-left'><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
     ],
@@ -57,6 +59,20 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == "\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        *(f"<div class={name}>Buy now.</div>" for name in ("adslot", "adsbynet", "topnav", "paywall", "notification")),
+        *(f"<div {mark}>Buy now.</div>" for mark in ("role=Form", "data-ad-slot=3", "aria-label=Advertisement")),
+        *(f"<{tag}>Not shown here.</{tag}>" for tag in ("canvas", "object", "search", "datalist", "fieldset")),
+        "<section id=cookie-notice><h2>Cookie notice</h2><p>We use them.</section>",
+        f"<section id=reader-comments><h2>Reader comments</h2>{CHATTER}</section>",
+    ],
+)
+def test_furniture_inside_the_article_goes(furniture):
+    assert main_text(f"<article>{FIRST}{furniture}{SECOND}</article>") == "\n".join(PARAGRAPHS)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -78,6 +94,8 @@ def test_the_article_is_found_in_any_layout(page):
         ("<form><h2>Sign in</h2><p>Your name, please.<button>Go</button></form>", ""),
         ("<p>A<script><!-- write('<script>x</script>'); run() --></script>B<script src=/js/>run()</script>", "AB"),
         ("<p>A<script><!-- run()</script>B<script src='x'/>C<script>never ended", "ABC"),
+        ("<article><p>A<section id=social-life><h2>Social life</h2><p>B</section></article>", "A\nSocial life\nB"),
+        ("<article><p>A<h2><span id=Social_life>Social life</span></h2><p class=address>B", "A\nSocial life\nB"),
         ("bare text", "bare text"),
         (f"<nav>Home</nav>{LINKS}<footer>Imprint</footer>", ""),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
