@@ -13,12 +13,14 @@ from functools import cache
 from html import unescape
 from itertools import pairwise
 
-# Cyrillic and Greek letters, and punctuation, with the ASCII characters that they pass for.
+# Cyrillic, Greek, Armenian and phonetic letters, and punctuation, with the ASCII characters that they pass for.
 LOOK_ALIKES = {
     "авеіјкмнорстухѕԁԛԝһӏ": "abeijkmhopctyxsdqwhl",
     "АВЕІЈКМНОРСТУХЅ": "ABEIJKMHOPCTYXS",
     "αικνορτυχ": "aikvoptux",
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
+    "հոսօ": "hnuo",
+    "ɑɡıȷ": "agij",
     "‐‑‒–−。｡": "-----..",
 }
 # The digits 0 to 9 in English, German, French and Spanish.
@@ -34,7 +36,8 @@ EVERYDAY_NAMES = frozenset("oh null acht un neuf sept uno dos".split())
 REPEATS = {"double": 2, "triple": 3}
 # "at" is a word of prose too, so without brackets it needs a domain with one of these endings, and a further sign:
 # the domain is disguised as well, or "AT" stands between small letters.
-COMMON_ENDINGS = "com org net edu gov mil int info biz io co me eu us uk de fr es it nl ch ru cn jp in au ca br".split()
+COMMON_ENDINGS = """com org net edu gov mil int info biz xyz dev io ai co me eu us uk de fr es it nl ch pl pt se dk fi
+    cz ru cn jp kr in au nz ca mx br""".split()
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(_DIGITS)
@@ -43,7 +46,7 @@ _LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
 _REPEAT = rf"(?:{'|'.join(REPEATS)})[ -]"
 _SPELLED_DIGIT = rf"(?:{_REPEAT})?(?:{_DIGIT_NAME})\b"
 _OPEN, _CLOSE = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
-_DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}| dot |_dot_|-dot-)"
+_DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}| {{1,3}}dot {{1,3}}|_dot_|-dot-)"
 _AT = rf"(?:{_OPEN}(?:at|arroba|@){_CLOSE}|%40)"
 _LABEL = r"[a-z0-9-]{1,63}+"
 _ENDING = rf"(?:{'|'.join(COMMON_ENDINGS)})\b"
@@ -128,7 +131,7 @@ TRANSDUCERS = (
     Transducer(
         rf"(?i:{_AT}|{_DOT}| @|@ )|[ _-]AT[ _-][a-z]",
         rf"(?i){_AT}|(?: @ ?|@ )(?={_LABEL}(?:\.|{_DOT}|{_SPACED_DOT}))"
-        rf"|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}{_DOT}){{1,8}}{_ENDING})"
+        rf"|(?: {{1,3}}|[_-])at(?: {{1,3}}|[_-])(?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}{_DOT}){{1,8}}{_ENDING})"
         rf"|(?-i:(?<=[a-z0-9])[ _-]AT[ _-](?=[a-z]))(?=(?:{_LABEL}\.){{1,8}}{_ENDING})",
         lambda _: "@",
     ),

@@ -81,6 +81,9 @@ def test_the_cue_misses_no_text_that_would_change(texts):
         ("email", "jo  [at]  example  [dot]  org"),
         ("email", "jo @ example . org"),
         ("email", "jo AT example.org"),
+        ("email", "jo  at  example  dot  org"),
+        ("email", "jo dot doe at example dot xyz"),
+        ("email", "jo@ex\N{LATIN SMALL LETTER ALPHA}mple.or\N{LATIN SMALL LETTER SCRIPT G}"),
         ("email", "j o @ e x a m p l e . o r g"),
         ("ip", "192 . 0 . 2 . 17"),
         ("phone", "plus one two oh two triple five oh one double four"),
