@@ -66,3 +66,18 @@ def test_binning_refuses_a_feature_that_is_not_a_number(spark, monkeypatch):
     rows = made_up_trips(spark, 200).selectExpr("*", "IF(row_id = 7, double('nan'), miles) AS broken")
     with pytest.raises(Exception, match="must be finite"):
         Trainer(rows, ["broken"]).fit(ModelSpec.of("gradient_boosting"))
+
+
+def test_boosted_trials_share_their_passes_and_keep_their_scores(spark, monkeypatch):
+    rows, grow, rounds = made_up_trips(spark, 30_000), boosting._grow, []
+    settings = [(2, 3, 0.2), (3, 2, 0.3), (2, 2, 0.3)]
+    specs = [
+        ModelSpec.of("gradient_boosting", n_estimators=n_trees, max_depth=depth, learning_rate=rate)
+        for n_trees, depth, rate in settings
+    ]
+    expected = Trainer(rows, FEATURES).cross_validate(specs)
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(boosting, "_grow", lambda running, *rest: rounds.append(len(running)) or grow(running, *rest))
+    scores = Trainer(rows, FEATURES).cross_validate(specs)
+    assert [scores[spec].mae for spec in specs] == pytest.approx([expected[spec].mae for spec in specs], rel=1e-9)
+    assert sorted(rounds) == [1] * 3 + [2] * 6
