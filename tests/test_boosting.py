@@ -2,7 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from farelens.models import binning, boosting
 from farelens.models.specs import ModelSpec
@@ -81,3 +82,16 @@ def test_boosted_trials_share_their_passes_and_keep_their_scores(spark, monkeypa
     scores = Trainer(rows, FEATURES).cross_validate(specs)
     assert [scores[spec].mae for spec in specs] == pytest.approx([expected[spec].mae for spec in specs], rel=1e-9)
     assert sorted(rounds) == [1] * 3 + [2] * 6
+
+
+@pytest.mark.parametrize(("max_features", "weight"), [("sqrt", "1"), ("0.4", "weight"), ("all", "1")])
+def test_a_large_table_gets_the_decision_tree_of_mllib(spark, workspace, monkeypatch, max_features, weight):
+    rows = made_up_trips(spark, 20_000).withColumn(TARGET, F.expr(f"IF(is_airport = 1, 70D, {TARGET})"))
+    spec = ModelSpec.of("decision_tree", max_depth=8, min_samples_leaf=40, max_features=max_features)
+    expected = Trainer(rows, FEATURES, weight).fit(spec)
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("A large table went to MLlib's tree"))
+    save_model(workspace, "model", Trainer(rows.repartition(5), FEATURES, weight).fit(spec))
+    model = load_model(workspace, "model")
+    np.testing.assert_allclose(fares(model, rows), fares(expected, rows), rtol=1e-9)
+    assert model.importances() == pytest.approx(expected.importances())
