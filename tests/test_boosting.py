@@ -1,5 +1,8 @@
 """Boosting on binned rows against MLlib's booster."""
 
+import weakref
+from itertools import chain
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -95,3 +98,24 @@ def test_a_large_table_gets_the_decision_tree_of_mllib(spark, workspace, monkeyp
     model = load_model(workspace, "model")
     np.testing.assert_allclose(fares(model, rows), fares(expected, rows), rtol=1e-9)
     assert model.importances() == pytest.approx(expected.importances())
+
+
+def count_two_bins(chunks, n_chunks, n_fits=1):
+    """The root histograms of a block whose only feature has two bins."""
+    parts = chain([([([0], np.array([[0, 1]]))], n_chunks)], chunks)
+    boxes = dict.fromkeys(range(n_fits), np.array([[[0], [1]]]))
+    (histograms,) = boosting._all_histograms(boxes, np.array([0, 2]), parts)
+    return histograms.tolist()
+
+
+def test_a_pass_lets_go_of_the_chunks_that_it_has_counted():
+    sent = []
+
+    def chunks():
+        for _ in range(10):
+            assert sum(earlier() is not None for earlier in sent) <= 1
+            residuals = np.array([1.0, 2.0, 4.0])
+            sent.append(weakref.ref(residuals))
+            yield [np.array([0, 1, 1], np.uint8)], {0: residuals, 1: -residuals}, None
+
+    assert count_two_bins(chunks(), 10, 2) == [[[10, 20], [10, 20], [10, 60]], [[10, 20], [10, 20], [-10, -60]]]
