@@ -119,3 +119,15 @@ def test_a_pass_lets_go_of_the_chunks_that_it_has_counted():
             yield [np.array([0, 1, 1], np.uint8)], {0: residuals, 1: -residuals}, None
 
     assert count_two_bins(chunks(), 10, 2) == [[[10, 20], [10, 20], [10, 60]], [[10, 20], [10, 20], [-10, -60]]]
+
+
+def test_only_whole_weights_other_than_one_are_added_up():
+    tally = boosting._Tally(np.array([[[0], [1]]]), [([0], np.array([[0, 1]]))])
+    tally.add([np.array([0, 0, 1, 1, 1], np.uint8)], np.ones(5), np.array([1, 1, 3, 0, 1], np.uint8))
+    assert tally.surpluses[0].tolist() == [0, 1]
+    assert tally.histograms(np.array([0, 2])).tolist() == [[[2, 3], [2, 4], [2, 3]]]
+
+
+def test_tiny_weights_keep_their_digits():
+    chunk = [np.array([0, 1, 1], np.uint8)], {0: np.ones(3)}, np.array([1e-30, 1.0, 0.5])
+    assert count_two_bins([chunk], 1) == [[[1, 2], [1e-30, 1.5], [1, 2]]]
