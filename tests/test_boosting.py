@@ -1,5 +1,6 @@
 """Boosting on binned rows against MLlib's booster."""
 
+import gc
 import weakref
 from itertools import chain
 
@@ -17,6 +18,13 @@ from farelens.schema import TARGET
 FEATURES = ["miles", "zone", "is_airport", "hour", "constant"]
 
 
+@pytest.fixture(autouse=True)
+def thawed_afterwards():
+    """Some tests run a task's code in this process."""
+    yield
+    gc.unfreeze()
+
+
 def made_up_trips(spark, n_rows):
     """Made-up trips, no two alike, with a flag that follows from the zone and some missing hours."""
     rows = spark.range(n_rows).selectExpr(
@@ -131,3 +139,12 @@ def test_only_whole_weights_other_than_one_are_added_up():
 def test_tiny_weights_keep_their_digits():
     chunk = [np.array([0, 1, 1], np.uint8)], {0: np.ones(3)}, np.array([1e-30, 1.0, 0.5])
     assert count_two_bins([chunk], 1) == [[[1, 2], [1e-30, 1.5], [1, 2]]]
+
+
+def test_a_pass_leaves_the_collector_only_new_objects_to_search():
+    chunk = [np.array([0, 1], np.uint8)], {0: np.ones(2)}, None
+    count_two_bins([chunk], 1)
+    newer = [chunk]
+    count_two_bins([chunk], 1)
+    searched = gc.get_objects()
+    assert len(searched) < 5000 and any(each is newer for each in searched)
