@@ -1,9 +1,12 @@
 """What fitting reads and stores."""
 
+from pathlib import Path
+
 import numpy as np
 
 from farelens.models.specs import ModelSpec
 from farelens.models.trainer import Trainer
+from farelens.plans import training
 from tests.test_boosting import made_up_trips
 
 FEATURES = ["miles", "zone", "is_airport"]
@@ -16,3 +19,20 @@ def test_a_network_stores_no_copy_of_its_rows_and_ignores_their_layout(spark, mo
     first, second = (Trainer(each, FEATURES).fit(spec) for each in (rows, rows.repartition(3)))
     assert stored.isdisjoint(FEATURES)
     np.testing.assert_allclose(first.parameters, second.parameters, rtol=1e-9)
+
+
+def test_linear_candidates_read_their_rows_once_between_them(spark, workspace, monkeypatch):
+    rows, read, saved = made_up_trips(spark, 1000), spark.sparkContext.accumulator(0), []
+    specs = {family: ModelSpec.of(family) for family in ("linear_regression", "svm")}
+    monkeypatch.setattr(training, "CANDIDATES", specs)
+    monkeypatch.setattr(training, "save_trained", lambda _, location, *rest: saved.append(Path(location).name))
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    models = training.fit_candidates(workspace, Trainer(rows.mapInArrow(counted, rows.schema), FEATURES))
+    assert (read.value, saved) == (1000, list(specs))
+    for model, spec in zip(models, specs.values(), strict=True):
+        np.testing.assert_allclose(model.weights, Trainer(rows, FEATURES).fit(spec).weights, rtol=1e-9)
