@@ -148,3 +148,21 @@ def test_a_pass_leaves_the_collector_only_new_objects_to_search():
     count_two_bins([chunk], 1)
     searched = gc.get_objects()
     assert len(searched) < 5000 and any(each is newer for each in searched)
+
+
+@pytest.mark.parametrize("weight", ["1", "weight", "1 + row_id % 3"])
+def test_rows_that_share_all_bins_travel_as_one_and_still_get_the_trees_of_mllib(spark, monkeypatch, weight):
+    rows, features = made_up_trips(spark, 30_000), ["is_airport", "hour"]
+    spec = ModelSpec.of("gradient_boosting", n_estimators=3, max_depth=3, min_samples_leaf=400)
+    expected = Trainer(rows, features, weight).fit(spec)
+    count_as_large(monkeypatch)
+    trainer = Trainer(rows.repartition(5), features, weight)
+    assert trainer._binned(None).blocks.map(lambda block: len(block[1])).sum() == 2 * 24
+    np.testing.assert_allclose(fares(trainer.fit(spec), rows), fares(expected, rows), rtol=1e-9)
+
+
+def test_merging_keeps_rows_apart_whose_bundles_have_more_combinations_than_a_number_holds():
+    keys = [np.array([0, 1, 0, 0])] + [np.array([0, 0, 1, 0])] * 70
+    ones = np.ones(4, np.uint8)
+    _, targets, _, counts = binning._merged([(list(map(binning._coded, keys)), np.array([1.0, 2, 4, 8]), ones, ones)])
+    assert sorted(zip(targets, counts)) == [(2, 1), (4, 1), (9, 2)]
