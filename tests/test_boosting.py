@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from farelens.models import binning, boosting
+from farelens.models import binning, boosting, trees
 from farelens.models.specs import ModelSpec
 from farelens.models.store import load_model, save_model
 from farelens.models.trainer import Trainer
@@ -166,3 +166,16 @@ def test_merging_keeps_rows_apart_whose_bundles_have_more_combinations_than_a_nu
     ones = np.ones(4, np.uint8)
     _, targets, _, counts = binning._merged([(list(map(binning._coded, keys)), np.array([1.0, 2, 4, 8]), ones, ones)])
     assert sorted(zip(targets, counts)) == [(2, 1), (4, 1), (9, 2)]
+
+
+@pytest.mark.parametrize(("features", "depth"), [(FEATURES, 3), (FEATURES, 7), (["is_airport"], 2), (["zero"], 2)])
+def test_boosted_fares_are_looked_up_and_equal_those_of_walking_the_trees(spark, monkeypatch, features, depth):
+    rows = made_up_trips(spark, 3000).withColumn("zero", F.lit(0))
+    spec = ModelSpec.of("gradient_boosting", n_estimators=3, max_depth=depth, min_samples_leaf=5)
+    model = Trainer(rows, features).fit(spec)
+    odd = "array(double('nan'), double('inf'), double('-inf'), NULL, miles, miles, miles, miles)[row_id % 8]"
+    rows = rows.withColumn("miles", F.expr(odd))
+    walked = model.predict(rows, leaves="leaves").orderBy("row_id").select("predicted").toPandas().predicted
+    monkeypatch.setattr(trees.TreeModel, "_transform", lambda *_: pytest.fail("The trees were walked row by row"))
+    np.testing.assert_allclose(fares(model, rows), walked, rtol=1e-13)
+    np.testing.assert_array_equal(fares(model, rows.repartition(3)), fares(model, rows))
