@@ -179,3 +179,21 @@ def test_boosted_fares_are_looked_up_and_equal_those_of_walking_the_trees(spark,
     monkeypatch.setattr(trees.TreeModel, "_transform", lambda *_: pytest.fail("The trees were walked row by row"))
     np.testing.assert_allclose(fares(model, rows), walked, rtol=1e-13)
     np.testing.assert_array_equal(fares(model, rows.repartition(3)), fares(model, rows))
+
+
+def test_flags_reach_the_binning_tasks_as_the_bits_of_one_number(spark, monkeypatch):
+    flags = {f"flag_{number}": F.expr(f"pmod(hash(row_id, {number}), 2)") for number in range(55)}
+    rows = made_up_trips(spark, 2000).withColumns(flags)
+    rows = rows.withColumn(TARGET, F.expr(f"{TARGET} + 30 * flag_0 + 40 * flag_51 + 50 * flag_54"))
+    spec, features = ModelSpec.of("gradient_boosting", n_estimators=2, max_depth=4), ["miles", *flags]
+    expected = Trainer(rows, features).fit(spec)
+    count_as_large(monkeypatch)
+    send, widths = type(rows).mapInArrow, []
+
+    def measured(sent, *arguments):
+        widths.append(len(sent.first().cells))
+        return send(sent, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", measured)
+    np.testing.assert_allclose(fares(Trainer(rows, features).fit(spec), rows), fares(expected, rows), rtol=1e-9)
+    assert widths == [len(["first 52 flags", "miles", "flag_52", "flag_53", "flag_54", "target", "weight"])]
