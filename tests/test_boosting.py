@@ -197,3 +197,13 @@ def test_flags_reach_the_binning_tasks_as_the_bits_of_one_number(spark, monkeypa
     monkeypatch.setattr(type(rows), "mapInArrow", measured)
     np.testing.assert_allclose(fares(Trainer(rows, features).fit(spec), rows), fares(expected, rows), rtol=1e-9)
     assert widths == [len(["first 52 flags", "miles", "flag_52", "flag_53", "flag_54", "target", "weight"])]
+
+
+def test_a_long_fit_builds_its_blocks_once_and_leaves_nothing_cached(spark, monkeypatch):
+    count_as_large(monkeypatch)
+    binned, built = Trainer(made_up_trips(spark, 1000), FEATURES)._binned(None), spark.sparkContext.accumulator(0)
+    counted = binning.BinnedRows(binned.thresholds, binned.blocks.map(lambda block: built.add(1) or block))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    boosting.boost([ModelSpec.of("gradient_boosting", n_estimators=7, max_depth=1)], counted)
+    assert built.value == binned.blocks.count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
