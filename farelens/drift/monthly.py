@@ -30,7 +30,12 @@ RECORDED_MEASURES = ("psi", "ks_pvalue", "drifted")
 
 # The two ways to tell months apart: by number, so that years merge, or as YYYY-MM.
 MONTH_NUMBER, CALENDAR_MONTH = "month_num", "pickup_month"
-_PERIODS = {MONTH_NUMBER: f"month({PICKUP})", CALENDAR_MONTH: f"date_format({PICKUP}, 'yyyy-MM')"}
+# Trips are grouped by a number, and only the groups get their month's name.
+_PERIODS = {MONTH_NUMBER: f"month({PICKUP})", CALENDAR_MONTH: f"unix_date(trunc(CAST({PICKUP} AS DATE), 'month'))"}
+_PERIOD_NAMES = {
+    MONTH_NUMBER: MONTH_NUMBER,
+    CALENDAR_MONTH: f"date_format(CAST(date_from_unix_date({CALENDAR_MONTH}) AS TIMESTAMP_NTZ), 'yyyy-MM')",
+}
 
 _COUNT_DRIFTED = "CAST(count_if(drifted) AS INT) AS n_drifted_features"
 
@@ -42,7 +47,7 @@ def _reference_trips(trips: DataFrame, reference_month: str) -> DataFrame:
 def month_sides(
     trips: DataFrame, reference_month: str = REFERENCE_MONTH, period: str = MONTH_NUMBER
 ) -> tuple[DataFrame, DataFrame]:
-    """The reference trips, and all monitored trips with the month of their pickup in the column `period`."""
+    """The reference trips, and all monitored trips with a number for their pickup month in the column `period`."""
     current = clean_for_monitoring(trips).withColumn(period, F.expr(_PERIODS[period]))
     return _reference_trips(trips, reference_month), current
 
@@ -69,8 +74,10 @@ class MonthlyAnalysis:
         reference, current = month_sides(trips, reference_month, period)
         # The reference's own error is that of the trips without a month.
         errors = with_errors(union_all([reference, current])).groupBy(period).avg("abs_error")
-        passes = [partial(count_sides, reference, current, month=period), lambda: dict(errors.collect())]
-        counts, maes = run_concurrently(trips.sparkSession, passes)
+        named = {period: F.expr(_PERIOD_NAMES[period])}
+        passes = [partial(count_sides, reference, current, month=period), errors.withColumns(named).collect]
+        numbered, mean_errors = run_concurrently(trips.sparkSession, passes)
+        counts, maes = numbered.withColumns(named), dict(mean_errors)
         reference_mae = maes.pop(None, None)
         return cls(period, counts, checkpoint(judge_drift(counts, period)), reference_mae, maes)
 
