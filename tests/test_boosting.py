@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -207,3 +208,28 @@ def test_a_long_fit_builds_its_blocks_once_and_leaves_nothing_cached(spark, monk
     boosting.boost([ModelSpec.of("gradient_boosting", n_estimators=7, max_depth=1)], counted)
     assert built.value == binned.blocks.count()
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_fit_copies_its_rows_only_every_few_trees(spark, monkeypatch):
+    count_as_large(monkeypatch)
+    binned, persist, stored = Trainer(made_up_trips(spark, 1000), FEATURES)._binned(None), RDD.persist, []
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: stored.append(rows) or persist(rows, level))
+    (ensemble,) = boosting.boost([ModelSpec.of("gradient_boosting", n_estimators=17, max_depth=1)], binned)
+    assert ensemble.getNumTrees == 17
+    assert len(stored) == len(["targets", "after one tree", "after nine trees"])
+
+
+@pytest.mark.parametrize(("weight", "trees_per_store"), [("1", 8), ("weight", 3), ("1 + row_id % 3", 3)])
+def test_trees_between_stores_are_those_of_residuals_stored_every_time(spark, monkeypatch, weight, trees_per_store):
+    count_as_large(monkeypatch)
+    rows = made_up_trips(spark, 1000)
+    trainer = Trainer(rows.union(rows.limit(300).withColumn("row_id", F.col("row_id") + 1000)), FEATURES, weight)
+    specs = [
+        ModelSpec.of("gradient_boosting", n_estimators=n_trees, max_depth=depth, learning_rate=rate, min_samples_leaf=8)
+        for n_trees, depth, rate in [(4, 8, 0.1), (12, 2, 1.0), (5, 7, 0.3)]
+    ]
+    monkeypatch.setattr(boosting, "TREES_PER_STORE", 1)
+    expected = trainer._boost_binned(specs, None)
+    monkeypatch.setattr(boosting, "TREES_PER_STORE", trees_per_store)
+    for model, stored_every_time in zip(trainer._boost_binned(specs, None), expected, strict=True):
+        np.testing.assert_allclose(fares(model, rows), fares(stored_every_time, rows), rtol=1e-9)
